@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.columns import quoted, total
 from listwright.functions.ratios import pct
-from listwright.operators.shape import counts
+from listwright.operators.shape import counts, named
+from listwright.sources.workspace import stage
 
 # Categories are hashed into this many features, so garbage values cannot make the model grow.
 HASHED_FEATURES = 4096
@@ -28,20 +28,25 @@ def with_split(df: DataFrame, actual: Column, held_out: Column) -> DataFrame:
     return df.withColumn("actual", actual).withColumn("split", split)
 
 
-def predict_from_flags(df: DataFrame, flags: Sequence[str], fallback: str) -> DataFrame:
-    """Replace the flags with the label `predicted` from which of them are 'Y'; `fallback` without 'train' rows."""
-    is_set = ", ".join(f"double({quoted(flag)} <=> 'Y')" for flag in flags)
-    featured = df.select("*", array_to_vector(F.expr(f"array({is_set})")).alias("features")).drop(*flags)
-    return _predict(featured, NaiveBayes(modelType="bernoulli"), fallback)
+def predict_from_flags(df: DataFrame, key: str, flags: Sequence[str], fallback: str) -> DataFrame:
+    """Each row's key, split, actual label and the label `predicted` from which flag columns are exactly 'Y'.
 
+    The wide table is read once, into a list of the few flags that each row has. Without 'train'
+    rows the prediction is `fallback`.
+    """
+    names = ", ".join(f"if({quoted(flag)} = 'Y', '{place}', NULL)" for place, flag in enumerate(flags))
+    listed = stage(df.select(key, "split", "actual", F.expr(f"split(concat_ws(',', {names}), ',') AS flags")), "flags")
+    encoder = CountVectorizerModel.from_vocabulary([str(place) for place in range(len(flags))], "flags", "features")
+    return _predict(encoder.transform(listed).drop("flags"), NaiveBayes(modelType="bernoulli"), fallback)
 
-def predict_from_categories(df: DataFrame, categories: Mapping[str, Column], fallback: str) -> DataFrame:
-    """Add the label `predicted` from named categories, of which nulls say nothing; `fallback` without 'train' rows."""
-    texts = {f"_{name}": category.cast("string") for name, category in categories.items()}
+
+def predict_from_categories(df: DataFrame, key: str, categories: Mapping[str, Column], fallback: str) -> DataFrame:
+    """Like `predict_from_flags`, from named categories. A null category is no evidence."""
+    texts = {name: category.cast("string") for name, category in categories.items()}
     hasher = FeatureHasher(inputCols=list(texts), outputCol="features", numFeatures=HASHED_FEATURES)
+    featured = hasher.transform(df.select(key, "split", "actual", *named(texts))).drop(*texts)
     # Most hashed features never occur, so full smoothing would count against the rare labels.
-    learner = NaiveBayes(modelType="multinomial", smoothing=0.1)
-    return _predict(hasher.transform(df.withColumns(texts)).drop(*texts), learner, fallback)
+    return _predict(featured, NaiveBayes(modelType="multinomial", smoothing=0.1), fallback)
 
 
 def _predict(df: DataFrame, learner: NaiveBayes, fallback: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,20 +52,19 @@ def dry_run(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         lines.append({**described, "rows_seen": rows_seen, "affected_rows": _hit(number)})
         if rule.action == "delete":
             rows_seen = rows_seen - F.col(_hit(number))
-    return _trace(df, rules).agg(*_hit_counts(rules)).select(fan_out(lines))
+    return _count_hits(df, rules).select(fan_out(lines))
 
 
 def clean_with_audit(df: DataFrame, rules: Sequence[Rule], path: str) -> Cleaned:
     """Write the cleaned table and prove the result.
 
-    The affected rows are counted ahead of each rule in the same pass that writes. The written table
-    is then recounted, and `AuditError` is raised if a defect remains or a row is unaccounted for.
+    The affected rows are counted first and again on the written table; both counts read only the
+    columns that the rules look at. `AuditError` is raised if a defect remains or a row is unaccounted for.
     """
     hits = [_hit(number) for number in range(1, len(rules) + 1)]
-    observation = Observation()
-    traced = _trace(df, rules).observe(observation, *_hit_counts(rules))
-    table = create_table(traced.where("_kept").drop("_kept", *hits), path)
-    before, after = observation.get, _recount(table, rules)
+    before = _count_hits(df, rules).collect()[0]
+    table = create_table(apply_rules(df, rules), path)
+    after = _recount(table, rules)
 
     lines = []
     for number, (hit, rule) in enumerate(zip(hits, rules), 1):
@@ -120,21 +119,17 @@ def _hit(number: int) -> str:
     return f"_hit_{number}"
 
 
-def _hit_counts(rules: Sequence[Rule]) -> list[Column]:
-    return counts({_hit(number): F.col(_hit(number)) for number in range(1, len(rules) + 1)})
-
-
-def _trace(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Apply the rules but keep every row, noting which rules hit it and whether it is `_kept`."""
-    kept = F.lit(True)
+def _count_hits(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row with the hits of each rule. Deleted rows stay in the scan, but later rules no longer see them."""
+    kept, hits = F.lit(True), {}
     for number, rule in enumerate(rules, 1):
         df = df.withColumn(_hit(number), kept & holds(rule.matches))
-        hit = F.col(_hit(number))
+        hit = hits[_hit(number)] = F.col(_hit(number))
         if rule.action == "delete":
             kept = kept & ~hit
         else:
             df = replace(rule, matches=hit)(df)
-    return df.withColumn("_kept", kept)
+    return df.agg(*counts(hits))
 
 
 def _recount(table: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:

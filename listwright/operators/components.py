@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.operators.joins import balanced_join, sized
@@ -55,11 +55,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each `node`, the `leader` that ranks first among the nodes at most two steps away."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
     steps = edges.select(fan_out([{"node": "a", "neighbour": "b"}, {"node": "b", "neighbour": "a"}]))
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in steps.columns]
-    one_step = steps.groupBy("neighbour").agg(F.min(F.least(*ranked)).alias("first"))
+    better_end = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    one_step = steps.withColumn("end", better_end).groupBy("neighbour").agg(F.min_by("end", rank("end")).alias("near"))
     two_steps = balanced_join(steps, one_step, "neighbour", "inner").groupBy("node")
-    return two_steps.agg(F.min("first")["id"].alias("leader"))
+    return two_steps.agg(F.min_by("near", rank("near")).alias("leader"))
 
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:

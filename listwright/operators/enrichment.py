@@ -12,59 +12,62 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwright.functions import defects, values
-from listwright.functions.columns import constant, quoted, total
+from listwright.functions.columns import constant, holds, quoted, total
 from listwright.functions.contacts import linking_phone
 from listwright.functions.ratios import pct, rounded_ratio, wide
 from listwright.operators import identity
 from listwright.operators.identity import FIRST_NAME, IDENTITY, LAST_NAME, ZIP, matchable, with_identity
-from listwright.operators.joins import balanced_join, pair_join, sized
+from listwright.operators.joins import balanced_join, pair_join
 from listwright.operators.shape import Tables, counts, fan_out, named, one_per_key, per_table
 
 # The stand-ins that contaminate the usual join columns.
 JOIN_PLACEHOLDERS = {"phone_number": (*values.PLACEHOLDER_PHONES, ""), "zip5": (values.ZERO_ZIP, "")}
 
 
-def _profile_columns(profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    return matchable(profiles).selectExpr(*IDENTITY, *map(quoted, attributes))
-
-
 def _without_identity(enriched: DataFrame, contacts: DataFrame) -> DataFrame:
     return enriched.drop(*(name for name in IDENTITY if name not in contacts.columns))
 
 
+def _least(attributes: Sequence[str]) -> Column:
+    return F.expr(f"min(struct({', '.join(map(quoted, attributes))}))")
+
+
 def enrich(contacts: DataFrame, profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """One row per contact and profile of equal identity: the contact's columns and the profile's attributes."""
-    pairs = pair_join(matchable(contacts), _profile_columns(profiles, attributes), IDENTITY)
-    return _without_identity(pairs, contacts)
+    chosen = matchable(profiles).selectExpr(*IDENTITY, *map(quoted, attributes))
+    return _without_identity(pair_join(matchable(contacts), chosen, IDENTITY), contacts)
 
 
 def best_profiles(profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """One profile per identity: the least by the attributes in the order given, nulls first."""
-    return one_per_key(_profile_columns(profiles, attributes), IDENTITY, []).withColumn("matched", F.lit(True))
+    """Per identity, the struct `profile` that is least by the attributes in the order given, nulls first.
+
+    As one struct, hundreds of attributes pass through joins and shuffles as a single block of bytes.
+    """
+    return matchable(profiles).groupBy(*IDENTITY).agg(_least(attributes).alias("profile"))
+
 
+def enrich_once(contacts: DataFrame, best: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    """Every contact row exactly once, with its `profile` out of `best_profiles`, or null.
 
-def enrich_once(contacts: DataFrame, profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Every contact row exactly once, with the attributes of its best profile and whether it `matched`."""
-    joined = balanced_join(with_identity(contacts), best_profiles(profiles, attributes), IDENTITY)
-    return _without_identity(joined, contacts).fillna({"matched": False})
+    A stream of contacts needs `keys_like`, a table at rest in which to look for hot identities.
+    """
+    keyed = with_identity(contacts)
+    measured = keyed if keys_like is None else with_identity(keys_like)
+    return _without_identity(balanced_join(keyed, best, IDENTITY, keys_like=measured), contacts)
 
 
 def enrich_with_fallback(contacts: DataFrame, profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """`enrich_once`, trying `phone_number` where the identity finds nothing. `match_type` says which worked.
+    """Every contact row once, with the attributes found by identity or else by `phone_number`, and the `match_type`.
 
     Placeholder numbers take no part, as each would match every profile that has the same placeholder.
     """
-    best = F.min(F.struct(*attributes))
-    by_identity = matchable(profiles).groupBy(*IDENTITY).agg(best.alias("_by_identity"))
-    by_phone = profiles.withColumn("_phone", linking_phone()).dropna(subset="_phone").groupBy("_phone")
-    keyed = with_identity(contacts).withColumn("_phone", linking_phone())
-    joined = balanced_join(keyed, by_identity, IDENTITY)
-    joined = balanced_join(joined, by_phone.agg(best.alias("_by_phone")), "_phone", keys_like=keyed)
-    match_type = (
-        F.when(F.col("_by_identity").isNotNull(), "identity").when(F.col("_by_phone").isNotNull(), "phone")
-    ).otherwise("none")
-    chosen = joined.withColumn("_profile", F.coalesce("_by_identity", "_by_phone"))
-    return chosen.select(*contacts.columns, match_type.alias("match_type"), "_profile.*")
+    numbered = profiles.withColumn("_phone", linking_phone()).dropna(subset="_phone")
+    by_phone = numbered.groupBy("_phone").agg(_least(attributes).alias("_fallback"))
+    keyed = contacts.withColumn("_phone", linking_phone())
+    joined = balanced_join(enrich_once(keyed, best_profiles(profiles, attributes)), by_phone, "_phone", keys_like=keyed)
+    match_type = F.when(F.isnotnull("profile"), "identity").when(F.isnotnull("_fallback"), "phone").otherwise("none")
+    chosen = joined.withColumn("_chosen", F.coalesce("profile", "_fallback"))
+    return chosen.select(*contacts.columns, match_type.alias("match_type"), "_chosen.*")
 
 
 def identity_defects(tables: Tables) -> DataFrame:
@@ -191,7 +194,7 @@ def _flag_words(flags: Sequence[str]) -> list[Column]:
 
 def flag_count(flags: Sequence[str]) -> Column:
     """How many of the flag columns are exactly 'Y'."""
-    return sum(map(F.bit_count, _flag_words(flags)), F.lit(0))
+    return F.expr(f"size(filter(array({', '.join(map(quoted, flags))}), flag -> flag = 'Y'))")
 
 
 def interest_audiences(contacts: DataFrame, profiles: DataFrame, flags: Sequence[str], marketable: Column) -> DataFrame:
@@ -199,10 +202,20 @@ def interest_audiences(contacts: DataFrame, profiles: DataFrame, flags: Sequence
 
     Hundreds of flags cross the shuffle as a few packed words and are unpacked inside the final count.
     """
-    words = F.array(*map(F.bit_or, _flag_words(flags)))
-    interests = matchable(profiles).groupBy(*IDENTITY).agg(words.alias("words"))
-    reach = matchable(contacts).groupBy(*IDENTITY).agg(*counts({"marketable_rows": marketable}))
-    matched = reach.join(sized(interests), list(IDENTITY)).select("total_rows", "marketable_rows", "words")
+    words = {f"word_{number}": word for number, word in enumerate(_flag_words(flags))}
+    interests = matchable(profiles).select(*IDENTITY, *named(words))
+    reach = matchable(contacts).select(*IDENTITY, holds(marketable).alias("marketable"))
+    people = interests.unionByName(reach, allowMissingColumns=True).groupBy(*IDENTITY)
+    matched = (
+        people.agg(
+            F.count("marketable").alias("total_rows"),
+            F.count_if("marketable").alias("marketable_rows"),
+            F.array(*map(F.bit_or, words)).alias("words"),
+        )
+        .where((F.col("total_rows") > 0) & F.get("words", 0).isNotNull())
+        .drop(*IDENTITY)
+    )
+    # One row that counts for nothing keeps every flag in the report when no contact matches.
     nobody = contacts.sparkSession.range(1, numPartitions=1).select(F.lit(0), F.lit(0), F.lit(None))
 
     place = F.col("place")

@@ -18,8 +18,9 @@ from listwright.functions.hashing import hash_bucket
 # Keys are counted in hashed slots, so that the count stays small however many keys there are.
 SLOTS_PER_PARTITION = 16
 MAX_SLOTS = 32_768
-# A slot is cut into pieces of twice the average slot's size, but no smaller than this.
+# A slot is cut into pieces of twice the average slot's size, but no smaller than this, in a join and in a write.
 MIN_PIECE_ROWS = 200
+MIN_FILE_ROWS = 10_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -78,6 +79,19 @@ def pair_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     return left.join(sized(right), [*keys, *salts]).drop(*salts)
 
 
+def spread_by(rows: DataFrame, on: Names, *, keys_like: DataFrame | None = None) -> DataFrame:
+    """Repartition for a write with one folder per key: a small key makes one file, a large one fills many tasks."""
+    keys, partitions = as_names(on), _shuffle_partitions(rows)
+    pieces = _pieces_per_key(rows if keys_like is None else keys_like, keys, MIN_FILE_ROWS)
+    if pieces is None:
+        return rows.repartition(partitions, *keys)
+    return _scatter(rows, pieces, "_salt").repartition(partitions, *keys, "_salt").drop("_salt")
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _sizes(df: DataFrame) -> tuple[int, int, int]:
     """Bytes: Spark's estimate of the result, all inputs as stored, and the broadcast threshold."""
     plan = df._jdf.queryExecution().optimizedPlan()
@@ -94,12 +108,12 @@ def _checked_keys(left: DataFrame, right: DataFrame, on: Names) -> list[str]:
     return keys
 
 
-def _pieces_per_key(rows: DataFrame, keys: list[str]) -> Column | None:
+def _pieces_per_key(rows: DataFrame, keys: list[str], min_rows: int = MIN_PIECE_ROWS) -> Column | None:
     """Into how many pieces each key's rows are cut; None if no key needs cutting."""
-    slots = min(SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLOTS)
+    slots = min(SLOTS_PER_PARTITION * _shuffle_partitions(rows), MAX_SLOTS)
     slot = hash_bucket(slots, *keys)
     counts = dict(rows.groupBy(slot).count().collect())
-    piece_rows = max(2 * sum(counts.values()) / slots, MIN_PIECE_ROWS)
+    piece_rows = max(2 * sum(counts.values()) / slots, min_rows)
     pieces = [math.ceil(counts.get(number, 1) / piece_rows) for number in range(slots)]
     return F.get(constant(pieces, "array<int>"), slot) if max(pieces) > 1 else None
 

@@ -87,7 +87,9 @@ def ledger(spark: SparkSession, target: str) -> list[Row]:
     """One entry for each finished batch of a target."""
     if not is_migrated(spark, target):
         return []
-    return sorted(spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/ledger").collect())
+    # Should the entries of a run that died while committing them surface later, one run still counts per batch.
+    entries = sorted(spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/ledger").collect())
+    return list({entry.batch: entry for entry in entries}.values())
 
 
 def read_migrated(spark: SparkSession, target: str) -> DataFrame:

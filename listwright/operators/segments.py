@@ -28,6 +28,12 @@ class Fence(NamedTuple):
     longitude: float
     radius_km: float
 
+    @classmethod
+    def parse(cls, text: str) -> Fence:
+        """Read `name,latitude,longitude,radius_km`."""
+        name, *numbers = text.split(",")
+        return cls(name, *map(float, numbers))
+
 
 def channel_reach(tables: Tables, channels: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per table and for 'all': the suppressed rows and, in `<channel>_rows`, the allowed rows that a channel reaches.

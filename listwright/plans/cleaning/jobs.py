@@ -17,6 +17,7 @@ from listwright.operators.cleaning import Cleaned
 from listwright.operators.rules import Rule
 from listwright.operators.shape import stack
 from listwright.plans.cleaning import rulebooks
+from listwright.session import side_by_side
 from listwright.sources.contact_tables import CONSUMER_LISTS, PROFILES, SCHEMAS, SNAPSHOT_DAY, load, load_as_stored
 from listwright.sources.tables import create_table
 from listwright.sources.workspace import output_folder
@@ -89,8 +90,8 @@ def clean_phone_versions(
 ) -> DataFrame:
     """Clean both versions of the phone list by the same rules, and the old one of malformed numbers too."""
     folder, shared = output_folder(spark, output), rulebooks.phone_lines(today)
-    current = _clean(spark, data_dir, folder, "consumer_phones", shared)
-    old = _clean(spark, data_dir, folder, "consumer_phones_v0", [*shared, rulebooks.old_phone_numbers()])
+    plans = {"consumer_phones": shared, "consumer_phones_v0": [*shared, rulebooks.old_phone_numbers()]}
+    current, old = side_by_side(spark, lambda name: _clean(spark, data_dir, folder, name, plans[name]), plans).values()
     return stack({"current": current.table, "old": old.table}, "list_version")
 
 
@@ -131,12 +132,14 @@ def standardize_demographics(
     spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Write every consumer table with birth date, gender and home ownership in one coding."""
-    folder, shown = output_folder(spark, output), {}
-    for name in (*CONSUMER_LISTS, PROFILES):
+    folder = output_folder(spark, output)
+
+    def standardize(name: str) -> DataFrame:
         standard = cleaning.standardize_demographics(load_as_stored(spark, data_dir, name), today)
         table = create_table(standard, f"{folder}/{name}")
-        shown[name] = table.select(table[0].cast("string").alias("source_id"), "date_of_birth", "gender", "ownrent")
-    return stack(shown)
+        return table.select(table[0].cast("string").alias("source_id"), "date_of_birth", "gender", "ownrent")
+
+    return stack(side_by_side(spark, standardize, [*CONSUMER_LISTS, PROFILES]))
 
 
 def repair_phone_coordinates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

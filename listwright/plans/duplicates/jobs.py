@@ -14,6 +14,7 @@ from listwright.functions.columns import total
 from listwright.operators import components, duplicates, linkage, overlap, versions
 from listwright.operators.compliance import compliance_filter
 from listwright.operators.shape import latest_first, per_table, pool, stack
+from listwright.session import side_by_side
 from listwright.sources.contact_tables import (
     BUSINESS_LISTS,
     CONSUMER_LISTS,
@@ -63,10 +64,12 @@ def duplicate_send_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_consumer_emails(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each email list with only the latest registration of each id, keeping every opt-out."""
     folder = output_folder(spark, output)
-    tables = {
-        name: create_table(duplicates.deduplicate(df, "record_id", [latest_first("registration_date")]), f"{folder}/{name}")
-        for name, df in load_all(spark, data_dir, *EMAIL_LISTS).items()
-    }
+
+    def dedupe(name: str) -> DataFrame:
+        survivors = duplicates.deduplicate(load(spark, data_dir, name), "record_id", [latest_first("registration_date")])
+        return create_table(survivors, f"{folder}/{name}")
+
+    tables = side_by_side(spark, dedupe, EMAIL_LISTS)
     recount = [
         F.count("*").alias("rows_kept"),
         (total("occurrences") - F.count("*")).alias("rows_removed"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from listwright.audit import require_rows
 from listwright.functions import contacts, defects, demographics
 from listwright.operators import classifiers, enrichment, near_names, profile
+from listwright.operators.joins import spread_by
 from listwright.operators.shape import pool
 from listwright.sources.contact_tables import INTERESTS, PROFILES, SNAPSHOT_DAY, WEALTH_ATTRIBUTES, load, load_all
 from listwright.sources.tables import create_table, literal_table
@@ -57,16 +58,17 @@ def enrich_postal_national(spark: SparkSession, data_dir: str, output: str | Non
     Malformed states share one folder, and `state` itself stays in the rows as it came.
     """
     postal, profiles = _with_profiles(spark, data_dir, "postal_consumers")
+    postal = postal.withColumn("state_code", contacts.state_code())
     profiles = profiles.withColumns(
         {"interest_count": enrichment.flag_count(INTERESTS), "profile_home_owner_flag": F.col("home_owner_flag")}
     )
     headline = ["person_id", "net_worth_segment", "credit_rating", "hhincome", "interest_count"]
-    attributes = [*headline, "profile_home_owner_flag", *HOUSEHOLD_ATTRIBUTES, *INTERESTS]
-    enriched = enrichment.enrich_once(postal.withColumn("state_code", contacts.state_code()), profiles, attributes)
+    best = enrichment.best_profiles(profiles, [*headline, "profile_home_owner_flag", *HOUSEHOLD_ATTRIBUTES, *INTERESTS])
+    enriched = spread_by(enrichment.enrich_once(postal, best), "state_code", keys_like=postal)
+    unpacked = enriched.select(*postal.columns, F.isnotnull("profile").alias("matched"), "profile.*")
 
     path = f"{output_folder(spark, output)}/enriched_postal"
-    # Rebalancing gathers each state into files of a useful size and splits a large state over many tasks.
-    table = create_table(enriched.hint("rebalance", "state_code"), path, partition_by=["state_code"])
+    table = create_table(unpacked, path, partition_by=["state_code"])
     require_rows(path, table.count(), postal.count())
     return table.select("postal_id", "state", "matched", *headline)
 
@@ -117,16 +119,16 @@ def enriched_attribute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each financial attribute is empty for matched postal contacts: a match is not yet a value."""
     attributes = ["net_worth_segment", "credit_rating", "hhincome", *HOUSEHOLD_ATTRIBUTES]
     postal, profiles = _with_profiles(spark, data_dir, "postal_consumers")
-    enriched = enrichment.enrich_once(postal.select("first_name", "last_name", "zip5"), profiles, ["person_id", *attributes])
-    return profile.profile_empty(enriched.where("matched"), attributes)
+    best = enrichment.best_profiles(profiles, ["person_id", *attributes])
+    enriched = enrichment.enrich_once(postal.select("first_name", "last_name", "zip5"), best)
+    return profile.profile_empty(enriched.dropna(subset="profile").select("profile.*"), attributes)
 
 
-def _store_predictions(spark: SparkSession, predictions: DataFrame, key: str, label: str, output: str | None) -> DataFrame:
-    folder = output_folder(spark, output)
-    stored = create_table(predictions.select(key, "split", "actual", "predicted"), f"{folder}/{label}_predictions")
+def _store_predictions(predictions: DataFrame, label: str, folder: str) -> DataFrame:
+    stored = create_table(predictions, f"{folder}/{label}_predictions")
     for line in create_table(classifiers.held_out_accuracy(stored), f"{folder}/{label}_accuracy").collect():
         log.info("test accuracy %s%%, against %s%% for the commonest %s", line.accuracy_pct, line.baseline_pct, label)
-    return stored.toDF(key, "split", f"actual_{label}", f"predicted_{label}")
+    return stored.withColumnsRenamed({"actual": f"actual_{label}", "predicted": f"predicted_{label}"})
 
 
 def predict_revenue_band(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -139,8 +141,8 @@ def predict_revenue_band(spark: SparkSession, data_dir: str, output: str | None
     categories = {"staff_scale": F.floor(F.log2(demographics.known_employees()))}
     categories |= {name: F.col(name) for name in ("industry", "state", "source")}
     rows = classifiers.with_split(firms, demographics.revenue_band(), held_out)
-    predictions = classifiers.predict_from_categories(rows, categories, fallback="mid_market")
-    return _store_predictions(spark, predictions, "record_id", "band", output)
+    predictions = classifiers.predict_from_categories(rows, "record_id", categories, fallback="mid_market")
+    return _store_predictions(predictions, "band", output_folder(spark, output))
 
 
 def predict_age_cohort(
@@ -152,5 +154,5 @@ def predict_age_cohort(
     """
     held_out = F.col("person_id") % 5 == 0
     rows = classifiers.with_split(load(spark, data_dir, PROFILES), demographics.age_cohort(today=today), held_out)
-    predictions = classifiers.predict_from_flags(rows, INTERESTS, fallback="senior")
-    return _store_predictions(spark, predictions, "person_id", "cohort", output)
+    predictions = classifiers.predict_from_flags(rows, "person_id", INTERESTS, fallback="senior")
+    return _store_predictions(predictions, "cohort", output_folder(spark, output))

@@ -21,6 +21,7 @@ from listwright.sources.contact_tables import (
     SNAPSHOT_DAY,
     load,
     load_all,
+    load_all_as_stored,
     load_as_stored,
 )
 from listwright.sources.jdbc import scan_jdbc
@@ -75,7 +76,7 @@ def quality_checklist_run(
 
 def profile_all_tables(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Ask the seven profiling questions of every column of every narrow table."""
-    tables = {name: load_as_stored(spark, data_dir, name) for name in SCHEMAS if name != PROFILES}
+    tables = load_all_as_stored(spark, data_dir, *[name for name in SCHEMAS if name != PROFILES])
     return column_profile.profile_tables(tables, FORMATS, today=today)
 
 
@@ -86,12 +87,12 @@ def profile_wide_reference(spark: SparkSession, data_dir: str, today: date = SNA
 
 def dead_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that nobody can target on because they are empty, placeholders or constant."""
-    return column_profile.dead_columns({name: load_as_stored(spark, data_dir, name) for name in SCHEMAS})
+    return column_profile.dead_columns(load_all_as_stored(spark, data_dir, *SCHEMAS))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tables with their sizes and the grand total."""
-    return profile.table_inventory({name: load_as_stored(spark, data_dir, name) for name in SCHEMAS})
+    return profile.table_inventory(load_all_as_stored(spark, data_dir, *SCHEMAS))
 
 
 def fill_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

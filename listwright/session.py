@@ -1,9 +1,11 @@
-"""Session settings that suit the jobs. No result depends on them."""
+"""The Spark session: settings that suit the jobs, though no result depends on them, and sharing it between threads."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +22,10 @@ SETTINGS = {
 def build_session(name: str = "listwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Master, memory and partition counts are left to `spark-submit`."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side[T](spark: SparkSession, work: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+    """Do independent work on several tables at once, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=8) as threads:
+        running = {name: threads.submit(inheritable_thread_target(spark)(work), name) for name in names}
+        return {name: result.result() for name, result in running.items()}

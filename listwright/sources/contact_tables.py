@@ -6,6 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listwright.session import side_by_side
+
 # The day on which the tables were taken. Jobs use it as `today` unless told otherwise.
 SNAPSHOT_DAY = date(2026, 6, 1)
 
@@ -79,3 +81,8 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataF
 def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under the schema in its files, for jobs that must not overlook an undeclared column."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def load_all_as_stored(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """`load_as_stored` several tables, keyed by name."""
+    return side_by_side(spark, lambda name: load_as_stored(spark, data_dir, name), names)

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listwright.functions import contacts
 from listwright.operators import enrichment, ingest, verification
-from listwright.operators.identity import IDENTITY, with_identity
-from listwright.operators.joins import sized
 from listwright.operators.lookups import LOOKUP_KEY
 from listwright.operators.shape import one_per_key
 from listwright.sources.contact_tables import PROFILES, SNAPSHOT_DAY, WEALTH_ATTRIBUTES, load
@@ -54,14 +52,13 @@ def stream_drop_duplicates(spark: SparkSession, data_dir: str, output: str | Non
 def stream_enrich_contacts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append sign-ups with the net worth, credit rating and home ownership of their profile.
 
-    The profiles are reduced to one per identity and stored once, not in every micro-batch. Both
-    sides of the join are then plain scans, so adaptive execution can split a hot identity.
+    The profiles are reduced to one per identity and stored by the first run, not in every micro-batch.
     """
     folder = output_folder(spark, output)
-    profiles = enrichment.best_profiles(load(spark, data_dir, PROFILES), WEALTH_ATTRIBUTES).drop("matched")
-    lookup = create_table(profiles, f"{folder}/profile_lookup", if_not_exists=True)
-    signups = with_identity(read_stream(spark, data_dir, "consumer_emails"))
-    enriched = signups.join(sized(lookup), list(IDENTITY), "left").drop(*IDENTITY)
+    best = enrichment.best_profiles(load(spark, data_dir, PROFILES), WEALTH_ATTRIBUTES)
+    lookup = create_table(best, f"{folder}/profile_lookup", if_not_exists=True)
+    signups, arrived = read_stream(spark, data_dir, "consumer_emails"), load(spark, data_dir, "consumer_emails")
+    enriched = enrichment.enrich_once(signups, lookup, keys_like=arrived).select(*signups.columns, "profile.*")
     return append_to_table(enriched, f"{folder}/enriched_signups").select("record_id", "loaded_at", *WEALTH_ATTRIBUTES)
 
 
