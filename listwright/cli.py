@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from types import UnionType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import listwright
 from listwright.operators.segments import Fence
@@ -74,14 +74,20 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
             command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, then save or print its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    name, save, show = arguments.pop("job"), arguments.pop("save"), arguments.pop("show")
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger(listwright.__name__).setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"listwright {name}"), **arguments)
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run the job that the parsed arguments name, then save or print its result."""
+    parameters = dict(vars(arguments))
+    name, save, show = parameters.pop("job"), parameters.pop("save"), parameters.pop("show")
+    result = jobs()[name](spark, **parameters)
     if save:
         result = create_table(result, save)
     if show:
         result.show(show, truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line and run its job, logging progress and audits to standard error."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(listwright.__name__).setLevel(logging.INFO)
+    run(build_session(f"listwright {arguments.job}"), arguments)

@@ -87,7 +87,7 @@ def profile_table(
 def dead_columns(tables: Tables) -> DataFrame:
     """The columns that carry no information, as 'empty', 'placeholder' or 'constant'.
 
-    Sameness is judged by 64-bit hashes, because the least and greatest text would need a sort of all cells.
+    Sameness is decided by 64-bit hashes, because the least and greatest text would need a sort of all cells.
     """
     digest = F.coalesce("digest", F.xxhash64("text"))
     measures = {"placeholder_count": F.count_if(_is_placeholder()), "uniform": F.min(digest) == F.max(digest)}

@@ -18,7 +18,7 @@ from listwright.functions.ratios import pct, rounded_ratio, wide
 from listwright.operators import identity
 from listwright.operators.identity import FIRST_NAME, IDENTITY, LAST_NAME, ZIP, matchable, with_identity
 from listwright.operators.joins import balanced_join, pair_join
-from listwright.operators.shape import Tables, counts, fan_out, named, one_per_key, per_table
+from listwright.operators.shape import Tables, counts, fan_out, named, per_table, single_row
 
 # The stand-ins that contaminate the usual join columns.
 JOIN_PLACEHOLDERS = {"phone_number": (*values.PLACEHOLDER_PHONES, ""), "zip5": (values.ZERO_ZIP, "")}
@@ -215,13 +215,12 @@ def interest_audiences(contacts: DataFrame, profiles: DataFrame, flags: Sequence
         .where((F.col("total_rows") > 0) & F.get("words", 0).isNotNull())
         .drop(*IDENTITY)
     )
-    # One row that counts for nothing keeps every flag in the report when no contact matches.
-    nobody = contacts.sparkSession.range(1, numPartitions=1).select(F.lit(0), F.lit(0), F.lit(None))
+    nobody = single_row(contacts.sparkSession, {"total_rows": 0})
 
     place = F.col("place")
     has_flag = F.getbit(F.get("words", F.shiftright(place, 6)), place % 64) == 1
     return (
-        matched.union(nobody)
+        matched.unionByName(nobody, allowMissingColumns=True)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(len(flags) - 1))))
         .groupBy("place")
         .agg(

@@ -56,7 +56,7 @@ def balanced_join(
     keys = _checked_keys(rows, lookup, on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    pieces = _pieces_per_key(rows if keys_like is None else keys_like, keys)
+    pieces = _pieces_per_key(rows if keys_like is None else keys_like, keys, MIN_PIECE_ROWS)
     if pieces is None:
         return rows.join(sized(lookup), keys, how)
     copies = sized(_copy(lookup, pieces, "_salt"))
@@ -68,7 +68,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     keys = _checked_keys(left, right, on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys)
-    left_pieces, right_pieces = _pieces_per_key(left, keys), _pieces_per_key(right, keys)
+    left_pieces, right_pieces = (_pieces_per_key(side, keys, MIN_PIECE_ROWS) for side in (left, right))
     salts = []
     if left_pieces is not None:
         left, right = _scatter(left, left_pieces, "_row"), _copy(right, left_pieces, "_row")
@@ -108,7 +108,7 @@ def _checked_keys(left: DataFrame, right: DataFrame, on: Names) -> list[str]:
     return keys
 
 
-def _pieces_per_key(rows: DataFrame, keys: list[str], min_rows: int = MIN_PIECE_ROWS) -> Column | None:
+def _pieces_per_key(rows: DataFrame, keys: list[str], min_rows: int) -> Column | None:
     """Into how many pieces each key's rows are cut; None if no key needs cutting."""
     slots = min(SLOTS_PER_PARTITION * _shuffle_partitions(rows), MAX_SLOTS)
     slot = hash_bucket(slots, *keys)

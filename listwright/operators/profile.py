@@ -63,7 +63,9 @@ def contact_coverage(tables: Tables) -> DataFrame:
     return per_table(tables, DataFrame.agg, *counts(tests)).select("table_name", "total_rows", *columns)
 
 
-def profile_min_max(df: DataFrame, columns: Mapping[str, str], also_count: Mapping[str, Column] | None = None) -> DataFrame:
+def profile_min_max(
+    df: DataFrame, columns: Mapping[str, str], also_count: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One row: `total_rows`, `min_<label>` and `max_<label>` without NaN, and further counts from the same scan."""
     extremes = []
     for label, name in columns.items():

@@ -113,7 +113,9 @@ def null_future_dates(column: str, today: date | None = None) -> Rule:
     return _update("future", column, defects.is_future(column, today), None)
 
 
-def reset_numeric_sentinels(column: str, sentinels: Iterable[int] = values.OVERFLOW_NUMBERS, to: int | None = 0) -> Rule:
+def reset_numeric_sentinels(
+    column: str, sentinels: Iterable[int] = values.OVERFLOW_NUMBERS, to: int | None = 0
+) -> Rule:
     """Reset numbers that stand for an overflow or a missing value."""
     return _update("sentinel", column, F.col(column).isin(*sentinels), to)
 

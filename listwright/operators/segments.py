@@ -17,7 +17,7 @@ from listwright.functions.ratios import pct
 from listwright.operators.compliance import flags_of
 from listwright.operators.identity import IDENTITY, matchable
 from listwright.operators.joins import balanced_join
-from listwright.operators.shape import Tables, counts, fan_out, named, per_table, pool, with_total
+from listwright.operators.shape import Tables, counts, fan_out, named, per_table, pool, single_row, with_total
 
 
 class Fence(NamedTuple):
@@ -86,9 +86,11 @@ def recipient_cube(df: DataFrame, recipient: Column, dimensions: Mapping[str, Co
     recipients = cell_sets.groupBy("_cells").agg(F.count("*").alias("recipients"))
     sizes = rows.groupBy("_cell").count().select(F.array("_cell").alias("_cells"), F.col("count").alias("contact_rows"))
     covered = F.array_distinct(F.flatten(F.transform("_cells", with_subtotals)))
+    grand_total = single_row(df.sparkSession, dict.fromkeys(names, values.ALL))
     return (
         sizes.unionByName(recipients, allowMissingColumns=True)
         .select(F.inline(covered), "contact_rows", "recipients")
+        .unionByName(grand_total, allowMissingColumns=True)
         .groupBy(*names)
         .agg(total("contact_rows").alias("contact_rows"), total("recipients").alias("recipients"))
     )
@@ -105,6 +107,7 @@ def approximate_reach(df: DataFrame, by: str, uniques: Mapping[str, Column]) ->
         df.groupBy(by)
         .agg(F.count("*").alias("contact_rows"), *named(sketches))
         .withColumn(by, F.explode(F.array(by, F.lit(values.ALL))))
+        .unionByName(single_row(df.sparkSession, {by: values.ALL}), allowMissingColumns=True)
         .groupBy(by)
         .agg(total("contact_rows").alias("contact_rows"), *named(estimates))
     )

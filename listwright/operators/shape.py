@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.functions import values
@@ -56,6 +56,11 @@ def with_total(report: DataFrame, label: str = "table_name") -> DataFrame:
     return report.withColumn(label, labels).groupBy(label).agg(*sums)
 
 
+def single_row(spark: SparkSession, cells: Mapping[str, object]) -> DataFrame:
+    """One row of constants. Added before a grouped sum, it keeps a report line that no data falls into."""
+    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in cells.items()])
+
+
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """The expressions of a mapping, each under its key."""
     return [as_column(column).alias(name) for name, column in columns.items()]

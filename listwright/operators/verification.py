@@ -69,7 +69,10 @@ def segment_high_confidence(contacts: DataFrame, threshold: float = HIGH_CONFIDE
 
 
 def segment_premium(
-    contacts: DataFrame, as_of: date | datetime | None = None, threshold: float = HIGH_CONFIDENCE, days: int = FRESH_DAYS
+    contacts: DataFrame,
+    as_of: date | datetime | None = None,
+    threshold: float = HIGH_CONFIDENCE,
+    days: int = FRESH_DAYS,
 ) -> DataFrame:
     """Contacts with a working mail server and high confidence, checked at most `days` before `as_of` or now."""
     moment = F.current_timestamp() if as_of is None else F.lit(as_of.isoformat())

@@ -152,7 +152,8 @@ def geofence_sms_audience(spark: SparkSession, data_dir: str, fences: Sequence[F
 
 def premium_campaign_audience(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one call list each of wealthy people, card holders and home owners, starting from compliance."""
-    postal = load(spark, data_dir, "postal_consumers").drop("address", "city", "state", "email_address", "home_owner_flag")
+    needed = ["postal_id", "first_name", "last_name", "zip5", "phone_number", *contacts.CALL_ALLOWED]
+    postal = load(spark, data_dir, "postal_consumers").select(*needed)
     premium = {
         "high_net_worth": F.col("net_worth_segment").isin("G", "H", "I"),
         "card_holder": F.col("credit_card") == "Y",

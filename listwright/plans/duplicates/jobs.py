@@ -66,7 +66,8 @@ def dedupe_consumer_emails(spark: SparkSession, data_dir: str, output: str | Non
     folder = output_folder(spark, output)
 
     def dedupe(name: str) -> DataFrame:
-        survivors = duplicates.deduplicate(load(spark, data_dir, name), "record_id", [latest_first("registration_date")])
+        signups = load(spark, data_dir, name)
+        survivors = duplicates.deduplicate(signups, "record_id", [latest_first("registration_date")])
         return create_table(survivors, f"{folder}/{name}")
 
     tables = side_by_side(spark, dedupe, EMAIL_LISTS)
@@ -119,9 +120,12 @@ def email_overlap_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(overlaps, "pair_name").withColumnsRenamed(names)
 
 
-def aligned_email_sample(spark: SparkSession, data_dir: str, key: str = "email_address", one_in: int = 100) -> DataFrame:
+def aligned_email_sample(
+    spark: SparkSession, data_dir: str, key: str = "email_address", one_in: int = 100
+) -> DataFrame:
     """Sample both email lists so that the same addresses are picked in each, in every run."""
-    samples = {name: overlap.hash_sample(df, key, one_in) for name, df in load_all(spark, data_dir, *EMAIL_LISTS).items()}
+    lists = load_all(spark, data_dir, *EMAIL_LISTS)
+    samples = {name: overlap.hash_sample(df, key, one_in) for name, df in lists.items()}
     return pool(samples, "record_id", "email_address")
 
 
@@ -163,7 +167,8 @@ def restore_lost_phone_rows(spark: SparkSession, data_dir: str, output: str | No
     usable = old.where(contacts.is_usable_phone())
     path = f"{output_folder(spark, output)}/consumer_phones"
     stored = create_table(current.withColumn("restored", F.lit(False)), path, if_not_exists=True)
-    merged = insert_select(versions.lost_rows(usable, stored, "phone_number").distinct(), path, {"restored": F.lit(True)})
+    lost = versions.lost_rows(usable, stored, "phone_number").distinct()
+    merged = insert_select(lost, path, {"restored": F.lit(True)})
     require(versions.lost_rows(usable, merged, "phone_number").count() == 0, f"{path} still lacks usable old numbers")
     return merged
 

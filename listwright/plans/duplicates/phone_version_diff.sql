@@ -4,7 +4,10 @@ WITH lines AS (
     UNION ALL SELECT false, * FROM consumer_phones
 ), texts AS (
     SELECT is_old, phone_id, COLUMNS(* EXCLUDE (is_old, phone_id))::VARCHAR
-    FROM (SELECT * REPLACE (if(latitude = 0, 0, latitude) AS latitude, if(longitude = 0, 0, longitude) AS longitude) FROM lines)
+    FROM (
+        SELECT * REPLACE (if(latitude = 0, 0, latitude) AS latitude, if(longitude = 0, 0, longitude) AS longitude)
+        FROM lines
+    )
 ), one_sided AS (
     SELECT DISTINCT phone_id, column_name
     FROM texts UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (is_old, phone_id))))

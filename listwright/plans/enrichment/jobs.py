@@ -94,7 +94,8 @@ def match_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up enrichment per list: its rates, best and worst states and projected number of profiles."""
-    summary = enrichment.match_rate_summary(_enriched_lists(spark, data_dir), load(spark, data_dir, PROFILES), "table_name")
+    lists, profiles = _enriched_lists(spark, data_dir), load(spark, data_dir, PROFILES)
+    summary = enrichment.match_rate_summary(lists, profiles, "table_name")
     every_list = literal_table(spark, [[name] for name in ENRICHED_LISTS], "table_name string")
     return every_list.join(summary, "table_name", "left")
 

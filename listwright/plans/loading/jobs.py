@@ -22,10 +22,11 @@ SUPPLEMENTAL_COLUMNS = (NewColumn("main_interest", "string", "''"), NewColumn("l
 
 
 def ingest_delivery(
-    spark: SparkSession, delivery: str, output: str | None = None, expected_rows: int | None = None
+    spark: SparkSession, delivery: str, output: str | None = None, expected_rows: int | None = None, crlf: bool = False
 ) -> DataFrame:
     """Load a vendor's CSV files of sign-ups, sending leaked headers and malformed addresses to quarantine."""
-    screened = ingest.screen(read_delivery(spark, delivery, SCHEMAS["consumer_emails"]), contacts.is_well_formed_email())
+    signups = read_delivery(spark, delivery, SCHEMAS["consumer_emails"], crlf)
+    screened = ingest.screen(signups, contacts.is_well_formed_email())
     stored = ingest.store_screened(screened, f"{output_folder(spark, output)}/signups", expected_rows)
     return stored.drop(ingest.DESTINATION)
 

@@ -156,7 +156,9 @@ def record_freshness(
         "verified_domains": "last_verified_at",
     }
     tables = load_all(spark, data_dir, *dated_by)
-    return stack({name: profile.profile_freshness(tables[name], by, today, max_age_days) for name, by in dated_by.items()})
+    return stack(
+        {name: profile.profile_freshness(df, dated_by[name], today, max_age_days) for name, df in tables.items()}
+    )
 
 
 def defects_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +226,9 @@ def sort_key_defects(
     return checks.key_column_defects(spark, path, column_checks)
 
 
-def profile_crm_database(spark: SparkSession, url: str, tables: Sequence[str], split_by: str | None = None) -> DataFrame:
+def profile_crm_database(
+    spark: SparkSession, url: str, tables: Sequence[str], split_by: str | None = None
+) -> DataFrame:
     """Read customer tables over JDBC and say whether each is empty or just one test load."""
     findings = {"active_rows": F.col("is_active"), "blank_email_rows": defects.is_blank("email_address")}
     measures = [

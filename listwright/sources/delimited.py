@@ -27,15 +27,21 @@ def write_delivery(df: DataFrame, path: str, rows_per_file: int = 500_000) -> No
     df.write.options(**_DIALECT, lineSep="\n", quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def read_delivery(spark: SparkSession, path: str, schema: StructType | str, line_end: str = "\n") -> DataFrame:
+def read_delivery(spark: SparkSession, path: str, schema: StructType | str, crlf: bool = False) -> DataFrame:
     """Read CSV files under a declared schema, failing if a header line disagrees with it.
 
     CSV cannot tell null text from '', so both load as ''. A record that does not fit the schema is
-    kept, with its raw text in the extra column `unreadable_record`.
+    kept, with its raw text in the extra column `unreadable_record`. `crlf` is for Windows line ends.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.schema(StructType([*schema, StructField(UNREADABLE_RECORD, StringType())]))
     rows = reader.options(
-        **_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=UNREADABLE_RECORD
+        **_DIALECT,
+        lineSep="\r\n" if crlf else "\n",
+        multiLine=True,
+        # The parser's default is the NUL character, which it would then drop from fields with quotes.
+        charToEscapeQuoteEscaping='"',
+        enforceSchema=False,
+        columnNameOfCorruptRecord=UNREADABLE_RECORD,
     ).csv(path)
     return rows.fillna("", schema.names)

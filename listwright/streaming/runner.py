@@ -6,7 +6,6 @@ Its checkpoint lies beside its output: another run with the same output goes on
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ MAX_BYTES_PER_TRIGGER = 256 * 2**30
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A contact table under its declared schema, where each new file is a delivery."""
     # The file source refuses a single file unless it is named by a glob; `{name}` matches just that name.
-    pattern = table_path(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", data_dir), f"{{{name}}}")
+    pattern = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(pattern)
 
 
