@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listwright.functions import values
 from listwright.functions.columns import ColumnOrName, as_column
-from listwright.functions.defects import known_date
+from listwright.functions.defects import known_date, matches_whole
 
 # Each standard code with the ways in which vendors spell it.
 GENDER_SPELLINGS = {"F": ("f", "female"), "M": ("m", "male")}
@@ -21,6 +21,23 @@ MID_MARKET_REVENUE = (10**6, 10**8)
 ENTERPRISE_REVENUE = 10**9
 ENTERPRISE_EMPLOYEES = 1000
 
+# Household income brackets, each with the dollars at which it starts.
+INCOME_BRACKETS = {"under_35k": 1, "35k_to_75k": 35_000, "75k_to_150k": 75_000, "150k_and_over": 150_000}
+
+# The divisions of the Standard Industrial Classification, by the first two digits of the code.
+SIC_DIVISIONS = {
+    "agriculture": (1, 9),
+    "mining": (10, 14),
+    "construction": (15, 17),
+    "manufacturing": (20, 39),
+    "transport_and_utilities": (40, 49),
+    "wholesale": (50, 51),
+    "retail": (52, 59),
+    "finance": (60, 67),
+    "services": (70, 89),
+    "public_administration": (91, 97),
+}
+
 
 def standard_code(column: ColumnOrName, spellings: Mapping[str, Sequence[str]]) -> Column:
     """The code that the text spells, ignoring case and outer spaces; '' if it spells none."""
@@ -62,3 +79,15 @@ def company_band(revenue: ColumnOrName = "annual_revenue", employees: ColumnOrNa
     """`revenue_band`, with 'enterprise' for the firms that are large in both revenue and staff."""
     enterprise = (known_revenue(revenue) > ENTERPRISE_REVENUE) & (known_employees(employees) >= ENTERPRISE_EMPLOYEES)
     return F.when(enterprise, "enterprise").otherwise(revenue_band(revenue))
+
+
+def income_bracket(column: ColumnOrName = "hhincome") -> Column:
+    """The bracket of a household income; null where it is unknown or overflowed, which is not the same as rich."""
+    income = F.nullif(as_column(column), F.lit(values.INT_MAX))
+    return F.coalesce(*[F.when(income >= start, name) for name, start in reversed(INCOME_BRACKETS.items())])
+
+
+def industry_division(column: ColumnOrName = "sic_code") -> Column:
+    """The division of a four-digit industry code; null for a malformed or unassigned one."""
+    group = F.when(matches_whole(column, values.SIC_FORMAT), F.floor(as_column(column).try_cast("int") / 100))
+    return F.coalesce(*[F.when(group.between(*groups), name) for name, groups in SIC_DIVISIONS.items()])

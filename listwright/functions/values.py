@@ -40,6 +40,10 @@ MAX_EMPLOYEES = 10**6
 GENDERS = ("F", "M")
 TENURES = ("O", "R")
 
+# Results of the mail-server check in `mxcheck`.
+MX_DELIVERABLE = 1
+MX_DOUBTFUL = 6
+
 # Labels of the catch-all and total rows in reports.
 UNKNOWN = "unknown"
 ALL = "all"

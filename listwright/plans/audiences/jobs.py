@@ -13,7 +13,7 @@ from listwright.functions.ratios import pct
 from listwright.operators import attribution, compliance, lookups, segments, verification
 from listwright.operators.joins import sized
 from listwright.operators.segments import Fence
-from listwright.operators.shape import pool, stack
+from listwright.operators.shape import Tables, pool, stack
 from listwright.sources.contact_tables import (
     BUSINESS_LISTS,
     CONSUMER_LISTS,
@@ -82,11 +82,14 @@ def channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.channel_reach(tables, CHANNELS).withColumns(coverage)
 
 
+def _contactable(lists: Tables) -> Tables:
+    return {name: compliance.compliance_filter(df, compliance.flags_of(df)) for name, df in lists.items()}
+
+
 def unique_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different addresses and numbers the consumer lists reach, by state and in all."""
     lists = load_all(spark, data_dir, *CONSUMER_LISTS)
-    allowed = {name: compliance.compliance_filter(df, compliance.flags_of(df)) for name, df in lists.items()}
-    rows = pool(allowed, contacts.state_code().alias("state"), "email_address", "phone_number")
+    rows = pool(_contactable(lists), contacts.state_code().alias("state"), "email_address", "phone_number")
     uniques = {"unique_emails": contacts.email_key(), "unique_phones": contacts.usable_phone()}
     return segments.approximate_reach(rows, "state", uniques)
 
@@ -102,6 +105,18 @@ def age_cohorts(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY)
     return segments.segment_bands(tables, demographics.age_cohort(today=today), "cohort")
 
 
+def income_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the household income brackets of the tables with incomes, counting overflows as unknown."""
+    tables = load_all(spark, data_dir, "consumer_phones", PROFILES)
+    return segments.segment_bands(tables, demographics.income_bracket(), "bracket")
+
+
+def industry_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the contactable audience of each industry division, counting malformed codes as unknown."""
+    lists = load_all(spark, data_dir, "business_contacts", "seniority_contacts", "fax_contacts")
+    return segments.segment_bands(_contactable(lists), demographics.industry_division(), "division")
+
+
 def segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count contacts, and those reachable by both email and phone, by seniority and by home ownership."""
     professionals, postal = load_all(spark, data_dir, "seniority_contacts", "postal_consumers").values()

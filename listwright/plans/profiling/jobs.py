@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.functions import contacts, defects, geo, values
+from listwright.functions.columns import holds
+from listwright.functions.ratios import pct
 from listwright.operators import checks, column_profile, locations, profile
 from listwright.operators.checks import Check
 from listwright.operators.shape import counts, per_table, stack
@@ -25,7 +27,7 @@ from listwright.sources.contact_tables import (
     load_as_stored,
 )
 from listwright.sources.jdbc import scan_jdbc
-from listwright.sources.tables import create_table
+from listwright.sources.tables import create_table, read_table
 from listwright.sources.workspace import output_folder
 
 # The format that a column of this name must have, in any table.
@@ -85,6 +87,11 @@ def profile_wide_reference(spark: SparkSession, data_dir: str, today: date = SNA
     return column_profile.profile_table(load_as_stored(spark, data_dir, PROFILES), FORMATS, PROFILE_HEADERS, today)
 
 
+def profile_any_table(spark: SparkSession, table: str, today: date | None = None) -> DataFrame:
+    """Ask the seven profiling questions of any table, given by path or catalog name."""
+    return column_profile.profile_table(read_table(spark, table), FORMATS, today=today)
+
+
 def dead_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that nobody can target on because they are empty, placeholders or constant."""
     return column_profile.dead_columns(load_all_as_stored(spark, data_dir, *SCHEMAS))
@@ -101,6 +108,18 @@ def fill_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.fill_rate_by_source(load(spark, data_dir, "business_contacts_supp"), "source", columns)
 
 
+def deliverability_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the vendors of business contacts by how many of their addresses can be mailed without bouncing."""
+    usable, result = holds(contacts.is_usable_email()), F.col("mxcheck")
+    outcomes = {
+        "unusable_rows": ~usable,
+        "doubtful_rows": usable & (result == values.MX_DOUBTFUL),
+        "deliverable_rows": usable & (result == values.MX_DELIVERABLE),
+    }
+    vendors = load(spark, data_dir, "business_contacts_supp").groupBy(defects.or_empty("source").alias("source"))
+    return vendors.agg(*counts(outcomes)).withColumn("deliverable_pct", pct("deliverable_rows", "total_rows"))
+
+
 def _columns_of(spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
     return {name: load(spark, data_dir, name).select(*chosen) for name, chosen in columns.items()}
 

@@ -10,12 +10,13 @@ from listwright.functions import contacts
 from listwright.operators import enrichment, ingest, verification
 from listwright.operators.lookups import LOOKUP_KEY
 from listwright.operators.shape import one_per_key
+from listwright.session import configured
 from listwright.sources.contact_tables import PROFILES, SNAPSHOT_DAY, WEALTH_ATTRIBUTES, load
 from listwright.sources.snapshots import read_current
 from listwright.sources.tables import create_table
 from listwright.sources.workspace import output_folder
 from listwright.streaming import transforms
-from listwright.streaming.runner import append_to_table, keep_current, read_stream
+from listwright.streaming.runner import LARGE_STATE, SMALL_STATE, append_to_table, keep_current, read_stream
 
 
 def stream_quality_monitor(
@@ -24,7 +25,8 @@ def stream_quality_monitor(
     """Keep a table of defect counts and alerts per vendor and capture day current."""
     path = f"{output_folder(spark, output)}/quality_metrics"
     metrics = transforms.quality_metrics(read_stream(spark, data_dir, "consumer_emails"), today)
-    keep_current(metrics, path, mode="complete")
+    with configured(spark, SMALL_STATE):
+        keep_current(metrics, path, mode="complete")
     return read_current(spark, path, metrics.schema)
 
 
@@ -45,7 +47,8 @@ def stream_clean_ingest(
 def stream_drop_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append only the sign-ups whose record id has never been seen before."""
     fresh = transforms.first_arrivals(read_stream(spark, data_dir, "consumer_emails"), "record_id")
-    stored = append_to_table(fresh, f"{output_folder(spark, output)}/unique_signups")
+    with configured(spark, LARGE_STATE):
+        stored = append_to_table(fresh, f"{output_folder(spark, output)}/unique_signups")
     return stored.select("record_id", "email_address", "phone_number", "loaded_at")
 
 

@@ -16,6 +16,17 @@ from listwright.sources.snapshots import publish
 
 MAX_BYTES_PER_TRIGGER = 256 * 2**30
 
+# A stream's first run fixes these settings in its checkpoint.
+# State that grows with the data must not live on the heap.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Every state partition writes a file per micro-batch, so a few thousand counters need few partitions.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A contact table under its declared schema, where each new file is a delivery."""

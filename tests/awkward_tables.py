@@ -69,7 +69,7 @@ VALUES = {
     "source": (["vendor_a", "vendor_a", "vendor_b"], ["", "Vendor_A"]),
     "domain": ([f"firm{n}.example" for n in range(90)], ["", " ", "FIRM1.EXAMPLE", "firm1.example "]),
     "company_name": (["Elm Co", "elm co", "Zeta"], [*JUNK, "0x4A6f", "a\\xc2\\xa0", "0X4A", "0x4", "\uffff", "😀"]),
-    "sic_code": (["0111", "7372"], ["", "111", "111111", "12A4", "1234\n", "SIC_CODE", " "]),
+    "sic_code": (["0099", "0111", "1799", "1800", "7372", "9999"], ["", "111", "111111", "12A4", "1234\n", "SIC_CODE", " "]),
     "title_level": (
         ["C-Level", "C-Level", "VP", "Staff"],
         ["", "c-level", "HTTP://x\ny", "https://", "WWW.x", " www.x"],
@@ -86,7 +86,7 @@ VALUES = {
     "longitude": ([-119.0, -118.5, -76.0, -76.25], [0.0, 0.0, 180.0, -180.0, 241.0, math.nan, -math.inf]),
     "annual_revenue": (AMOUNTS, [10**12, 10**12 + 1]),
     "employee_count": (AMOUNTS, AMOUNTS),
-    "hhincome": (AMOUNTS, AMOUNTS),
+    "hhincome": ([34_999, 35_000, 74_999, 75_000, 149_999, 150_000], AMOUNTS),
     "mortgage_amount": ([2147483647], [-2147483648]),
     "confidence_score": ([0.5, 0.8, 0.8, 0.9], [0.0, 0.49999, 0.79999, 1.0, math.nan]),
     "is_valid": ([1], [0, 2]),

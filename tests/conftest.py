@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from listwright.operators import joins
-from listwright.session import build_session
+from listwright.session import build_session, configured
 from listwright.sources.tables import literal_table
 from tests import awkward_tables
 
@@ -66,19 +65,6 @@ def table(spark):
     return build
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths that large tables take: nothing is broadcast, and even small groups are salted."""

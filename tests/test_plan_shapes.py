@@ -5,8 +5,8 @@ import re
 import pytest
 
 from listwright.cli import jobs
+from listwright.session import configured
 from listwright.sources.contact_tables import PROFILES, load
-from tests.conftest import configured
 
 
 def plan_of(df):

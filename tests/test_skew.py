@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from listwright.operators import joins
 from listwright.operators.medians import exact_medians
+from listwright.session import configured
 from listwright.sources.tables import create_table
 from tests.comparison import rows
-from tests.conftest import configured
 
 ROWS = 60_000
 
