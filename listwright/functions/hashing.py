@@ -1,11 +1,13 @@
-"""Repeatable hashes for samples, batches and distinct counts."""
+"""Repeatable hashes for samples, batches, row comparison and distinct counts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listwright.functions.columns import ColumnOrName, as_column
+from listwright.functions.columns import ColumnOrName, as_column, quoted
 
 # A sketch has 2**16 registers: about 32 KB, with a standard error of 0.4%.
 SKETCH_BITS = 16
@@ -27,6 +29,16 @@ def hash_bucket(buckets: int, *parts: ColumnOrName) -> Column:
     return F.pmod(key_hash(*parts), F.lit(buckets)).cast("int")
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a whole row, so that comparing rows shuffles 16 bytes of each.
+
+    Null equals null and differs from every value, and NaN equals NaN. Two different rows have about
+    one chance in 10**38 of sharing both hashes.
+    """
+    cells = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
+    return [F.expr(f"xxhash64({seed}, {cells})").alias(f"_digest_{seed}") for seed in (1, 2)]
+
+
 def distinct_sketch(column: ColumnOrName, bits: int = SKETCH_BITS) -> Column:
     """Aggregate the non-empty values into a HyperLogLog sketch of fixed size."""
     return F.hll_sketch_agg(as_column(column).cast("string"), bits)

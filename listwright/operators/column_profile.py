@@ -53,11 +53,13 @@ def profile_tables(
     files where that differs from its name.
     """
     cells = _filled_cells(tables)
-    names = constant([(name or "").lower() for _, name in cells.positions], "array<string>")
-    own_name = F.lower("text") == F.get(names, "position")
+    names = [(name or "").lower() for _, name in cells.positions]
+    number, length = defects.without_nan("number"), F.length("text")
+    # Comparing lengths first spares nearly all cells the conversion to lower case.
+    as_long_as_name = length == F.get(constant(list(map(len, names)), "array<int>"), "position")
+    own_name = as_long_as_name & (F.lower("text") == F.get(constant(names, "array<string>"), "position"))
     other_header = any_of(cells.of(name) & defects.is_header("text", [h]) for name, h in (headers or {}).items())
     bad_format = any_of(cells.of(name) & ~defects.matches_whole("text", p) for name, p in (formats or {}).items())
-    number, length = defects.without_nan("number"), F.length("text")
     measures = {
         "bad_format_count": F.count_if(bad_format),
         "min_number": F.min(number),

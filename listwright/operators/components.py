@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listwright.operators.joins import balanced_join, sized
 from listwright.operators.shape import fan_out
-from listwright.sources.workspace import stage, stage_counted
+from listwright.sources.workspace import stage
 
 
 def link_by_shared_values(holdings: DataFrame) -> DataFrame:
@@ -30,11 +30,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     handles fewer edges than the one before. Every pass ends in a written table.
     """
     merges = []
-    edges, remaining = stage_counted(_simplified(edges), "edges")
-    while remaining:
+    edges = stage(_simplified(edges), "edges")
+    while not edges.isEmpty():
         leaders = stage(_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
-        edges, remaining = stage_counted(_simplified(_between_leaders(edges, leaders)), "edges")
+        edges = stage(_simplified(_between_leaders(edges, leaders)), "edges")
 
     roots = merges.pop() if merges else edges.toDF("node", "leader")
     for earlier in reversed(merges):

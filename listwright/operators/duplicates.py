@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listwright.functions import contacts, values
 from listwright.functions.columns import ColumnOrName, all_of, total
-from listwright.functions.hashing import SKETCH_BITS, distinct_sketch, sketch_count
+from listwright.functions.hashing import SKETCH_BITS, distinct_sketch, row_digest, sketch_count
 from listwright.functions.ratios import pct
 from listwright.operators.shape import Tables, fan_out, named, one_per_key, pool, stack
 
@@ -59,11 +59,11 @@ def id_conflicts(df: DataFrame, key: str, names: Sequence[str] = ("first_name",
     """
     parts = [F.lower(F.trim(name)) for name in names]
     full_name = F.when(all_of(part != "" for part in parts), F.struct(*parts))
-    versions = df.groupBy(*df.columns).agg(F.count("*").alias("_rows"))
-    per_name = versions.groupBy(key, full_name.alias("_name")).agg(
-        F.sum("_rows").alias("_rows"),
-        F.count("*").alias("_versions"),
-        total("_rows", where=contacts.is_allowed()).alias("_allowed"),
+    versions = df.groupBy(key, full_name.alias("_name"), *row_digest(df.columns)).agg(
+        F.count("*").alias("_rows"), F.count_if(contacts.is_allowed()).alias("_allowed")
+    )
+    per_name = versions.groupBy(key, "_name").agg(
+        F.sum("_rows").alias("_rows"), F.count("*").alias("_versions"), F.sum("_allowed").alias("_allowed")
     )
     kind = F.when(F.sum("_versions") == 1, "copy").when(F.count("_name") > 1, "collision").otherwise("update")
     per_key = per_name.groupBy(key).agg(

@@ -162,7 +162,10 @@ def unmatched_reasons(contacts: DataFrame, profiles: DataFrame, by: str = "state
 
 
 def key_contamination(profiles: DataFrame, contacts: DataFrame, placeholders: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per join column and placeholder: its rows on each side and the `false_pairs` a join would make of them."""
+    """Per join column and placeholder: its rows on each side and the `false_pairs` a join would make of them.
+
+    The pairs are null if they are too many for 64 bits.
+    """
     suspects = [(column, value) for column, stand_ins in placeholders.items() for value in stand_ins]
     tally = counts({f"_{place}": F.col(column) == value for place, (column, value) in enumerate(suspects)})
     sides = profiles.agg(F.lit(True).alias("_profiles"), *tally).union(contacts.agg(F.lit(False), *tally))
@@ -179,7 +182,7 @@ def key_contamination(profiles: DataFrame, contacts: DataFrame, placeholders: Ma
             profile_rows.alias("reference_rows"),
             pct(profile_rows, total("total_rows", where=in_profiles)).alias("reference_pct"),
             contact_rows.alias("contact_rows"),
-            (profile_rows * contact_rows).alias("false_pairs"),
+            (wide(profile_rows) * contact_rows).try_cast("bigint").alias("false_pairs"),
         )
     )
 

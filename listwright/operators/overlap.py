@@ -1,7 +1,7 @@
 """How far two tables share a key.
 
 Pairs of rows are counted as products of per-key counts and never produced, so a key with a billion
-rows on each side costs no more than any other.
+rows on each side costs no more than any other. A number of pairs beyond 64 bits is shown as null.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listwright.functions.columns import ColumnOrName, as_column, total
 from listwright.functions.defects import is_filled
 from listwright.functions.hashing import hash_bucket
-from listwright.functions.ratios import pct
+from listwright.functions.ratios import pct, wide
 
 
 def count_both(main: DataFrame, other: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -44,7 +44,7 @@ def exact_overlap(main: DataFrame, other: DataFrame, key: ColumnOrName) -> DataF
         F.count_if(in_main).alias("main_keys"),
         F.count_if(in_other).alias("other_keys"),
         F.count_if(in_main & in_other).alias("shared_keys"),
-        total(F.col("main_rows") * F.col("other_rows")).alias("row_pairs"),
+        total(wide("main_rows") * F.col("other_rows")).try_cast("bigint").alias("row_pairs"),
     )
     return overlap.withColumn("overlap_pct", pct("shared_keys", "other_keys"))
 
@@ -59,10 +59,10 @@ def sampled_overlap(
     """
     counted = as_column(key).isNotNull() if match_blank else is_filled(key)
     sampled_key = F.when(is_sampled(key, one_in), as_column(key)).alias("key")
-    pairs = total(F.col("main_rows") * F.col("other_rows"), where=F.col("key").isNotNull())
+    pairs = total(wide("main_rows") * F.col("other_rows"), where=F.col("key").isNotNull())
     return count_both(main.where(counted), other.where(counted), sampled_key).agg(
         total("main_rows").alias("main_rows"),
         total("other_rows").alias("other_rows"),
-        pairs.alias("sample_pairs"),
-        (pairs * one_in).alias("overlap_estimate"),
+        pairs.try_cast("bigint").alias("sample_pairs"),
+        (pairs * one_in).try_cast("bigint").alias("overlap_estimate"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listwright.audit import require
 from listwright.functions.columns import total
+from listwright.functions.hashing import row_digest
 from listwright.operators.joins import balanced_join
 from listwright.operators.overlap import count_both
 from listwright.operators.shape import named, stack
@@ -19,7 +20,7 @@ def compare_counts(source: DataFrame, target: DataFrame, key: str | None = None)
         return stack({side: df.agg(F.count("*").alias("row_count")) for side, df in sides.items()}, "side")
 
     def census(df: DataFrame) -> DataFrame:
-        versions = df.groupBy(*df.columns).agg(F.count("*").alias("_rows"))
+        versions = df.groupBy(key, *row_digest(df.columns)).agg(F.count("*").alias("_rows"))
         keys = versions.groupBy(key).agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_versions"))
         return keys.agg(
             total("_rows").alias("row_count"),
@@ -58,8 +59,8 @@ def require_valid_migration(source: DataFrame, target: DataFrame, unique_key: st
 def row_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """One row per key whose rows differ in any column or in number.
 
-    The `problem` is 'missing', 'unexpected', 'duplicated' or 'changed'. Values are compared
-    themselves, not by hash; null equals null and differs from ''.
+    The `problem` is 'missing', 'unexpected', 'duplicated' or 'changed'. Only keys and digests are
+    shuffled. Columns must have the same types on both sides; null equals null and differs from ''.
     """
     in_source, in_target = F.col("source_rows"), F.col("target_rows")
     problem = (
@@ -69,7 +70,7 @@ def row_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame
         .otherwise("changed")
     )
     return (
-        count_both(source, target, *source.columns)
+        count_both(source, target, key, *row_digest(source.columns))
         .groupBy(key)
         .agg(
             F.sum("main_rows").alias("source_rows"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from listwright.functions.columns import quoted, total
+from listwright.functions.hashing import row_digest
 from listwright.functions.ratios import pct
 from listwright.operators.joins import balanced_join
 from listwright.operators.overlap import count_both, is_sampled
@@ -69,13 +70,13 @@ def loss_rate_by(old: DataFrame, current: DataFrame, key: str, group: Column) ->
 def version_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """One row per key that was 'removed', 'added' or 'changed', with the `changed_columns`.
 
-    Keys may repeat: a column changed when its set of values under the key differs. Whole rows are
-    compared first, and only the keys that differ there are taken apart cell by cell.
+    Keys may repeat: a column changed when its set of values under the key differs. Rows are
+    compared by digest first, and only the keys that differ there are taken apart cell by cell.
     """
     in_one_version = (F.col("main_rows") == 0) | (F.col("other_rows") == 0)
     in_both = (F.col("old_rows") > 0) & (F.col("new_rows") > 0)
     per_key = (
-        count_both(old, new, *old.columns)
+        count_both(old, new, key, *row_digest(old.columns))
         .groupBy(key)
         .agg(
             F.sum("main_rows").alias("old_rows"),

@@ -169,7 +169,8 @@ def restore_lost_phone_rows(spark: SparkSession, data_dir: str, output: str | No
     stored = create_table(current.withColumn("restored", F.lit(False)), path, if_not_exists=True)
     lost = versions.lost_rows(usable, stored, "phone_number").distinct()
     merged = insert_select(lost, path, {"restored": F.lit(True)})
-    require(versions.lost_rows(usable, merged, "phone_number").count() == 0, f"{path} still lacks usable old numbers")
+    [numbers] = overlap.exact_overlap(merged, usable, "phone_number").collect()
+    require(numbers.shared_keys == numbers.other_keys, f"{path} still lacks usable old numbers")
     return merged
 
 

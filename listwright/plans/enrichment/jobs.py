@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from listwright.audit import require_rows
 from listwright.functions import contacts, defects, demographics
-from listwright.operators import classifiers, enrichment, near_names, profile
+from listwright.operators import classifiers, enrichment, identity, near_names, profile
 from listwright.operators.joins import spread_by
 from listwright.operators.shape import pool
+from listwright.sources.catalog import create_bucketed_table
 from listwright.sources.contact_tables import INTERESTS, PROFILES, SNAPSHOT_DAY, WEALTH_ATTRIBUTES, load, load_all
-from listwright.sources.tables import create_table, literal_table
+from listwright.sources.tables import create_table, literal_table, read_table
 from listwright.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,18 @@ def _enriched_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return pool(load_all(spark, data_dir, *ENRICHED_LISTS), "first_name", "last_name", "zip5", "state")
 
 
+def store_by_identity(spark: SparkSession, source: str, name: str, path: str, buckets: int) -> DataFrame:
+    """Store any table of people in the catalog with its identity columns, bucketed by them.
+
+    This pays for profiles that are matched again and again: tables with as many buckets are enriched
+    without normalizing or shuffling anything, unless a hot identity has to be salted.
+    """
+    keyed = identity.with_identity(read_table(spark, source))
+    # Spark's own bucket number, so that each task writes few buckets.
+    bucketed = keyed.withColumn("_bucket", F.pmod(F.hash(*identity.IDENTITY), F.lit(buckets)))
+    return create_bucketed_table(spread_by(bucketed, "_bucket").drop("_bucket"), name, path, identity.IDENTITY, buckets)
+
+
 def join_key_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the false matches that placeholders would cause in a join on phone number or ZIP."""
     signups, profiles = _with_profiles(spark, data_dir, "consumer_emails")

@@ -14,7 +14,8 @@ from listwright.operators import lookups, verification
 from listwright.operators.shape import stack
 from listwright.sources.catalog import create_view
 from listwright.sources.contact_tables import SNAPSHOT_DAY, load, load_as_stored
-from listwright.sources.snapshots import publish
+from listwright.sources.snapshots import publish, read_current
+from listwright.sources.tables import read_table
 from listwright.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -67,24 +68,35 @@ def verify_business_contacts(
     return verified.select("contact_id", "domain", *verification.CHECK_COLUMNS)
 
 
-def verification_refresh_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, since: date = LAST_REFRESH
-) -> DataFrame:
-    """Store the state before `since`, then upsert the later checks and refresh the contacts they affect.
-
-    A new check replaces the old one even if its score is lower, since it describes the domain as it is now.
-    """
-    folder = output_folder(spark, output)
+def _refresh(checks: DataFrame, folder: str) -> DataFrame:
     lookup_path, contacts_path = f"{folder}/domain_lookup", f"{folder}/business_contacts"
-    checks = load(spark, data_dir, "verified_domains")
-    is_new = holds(F.col("last_verified_at") >= F.lit(since))
-    lookup = publish(verification.domain_lookup(checks.where(~is_new)), lookup_path)
-    contacts = load_as_stored(spark, data_dir, "business_contacts")
-    contacts = publish(verification.verify_contacts(contacts, lookup), contacts_path)
+    stored = read_current(checks.sparkSession, lookup_path).drop("action")
+    lookup = publish(lookups.upsert(stored, verification.domain_lookup(checks)), lookup_path)
 
-    lookup = publish(lookups.upsert(lookup, verification.domain_lookup(checks.where(is_new))), lookup_path)
     changed = F.col("action") != "kept"
+    contacts = read_current(checks.sparkSession, contacts_path)
     contacts = publish(verification.verify_contacts(contacts, lookup.where(changed).drop("action")), contacts_path)
 
     counted = lookups.with_row_counts(lookup.drop("verified_city", "verified_phone"), contacts, "domain", "contacts")
     return counted.withColumn("contacts_refreshed", F.when(changed, F.col("contacts")).otherwise(0)).drop("contacts")
+
+
+def refresh_verification(spark: SparkSession, checks: str, output: str) -> DataFrame:
+    """Upsert a table of new checks into the output of `verify_business_contacts`, and refresh the contacts.
+
+    A new check replaces the old one even if its score is lower, since it describes the domain as it
+    is now. Contacts of other domains stay as they are. After a failure, run it again with the same checks.
+    """
+    return _refresh(read_table(spark, checks), output)
+
+
+def verification_refresh_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, since: date = LAST_REFRESH
+) -> DataFrame:
+    """Store the lookup and contacts as they were before `since`, then `refresh_verification` with the later checks."""
+    folder = output_folder(spark, output)
+    checks, contacts = load(spark, data_dir, "verified_domains"), load_as_stored(spark, data_dir, "business_contacts")
+    is_new = holds(F.col("last_verified_at") >= F.lit(since))
+    lookup = publish(verification.domain_lookup(checks.where(~is_new)), f"{folder}/domain_lookup")
+    publish(verification.verify_contacts(contacts, lookup), f"{folder}/business_contacts")
+    return _refresh(checks.where(is_new), folder)

@@ -29,7 +29,7 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A contact table under its declared schema, where each new file is a delivery."""
+    """A contact table under its declared schema, where the new files of a micro-batch are one delivery."""
     # The file source refuses a single file unless it is named by a glob; `{name}` matches just that name.
     pattern = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(pattern)

@@ -69,7 +69,10 @@ VALUES = {
     "source": (["vendor_a", "vendor_a", "vendor_b"], ["", "Vendor_A"]),
     "domain": ([f"firm{n}.example" for n in range(90)], ["", " ", "FIRM1.EXAMPLE", "firm1.example "]),
     "company_name": (["Elm Co", "elm co", "Zeta"], [*JUNK, "0x4A6f", "a\\xc2\\xa0", "0X4A", "0x4", "\uffff", "😀"]),
-    "sic_code": (["0099", "0111", "1799", "1800", "7372", "9999"], ["", "111", "111111", "12A4", "1234\n", "SIC_CODE", " "]),
+    "sic_code": (
+        ["0099", "0111", "1799", "1800", "7372", "9999"],
+        ["", "111", "111111", "12A4", "1234\n", "SIC_CODE", " "],
+    ),
     "title_level": (
         ["C-Level", "C-Level", "VP", "Staff"],
         ["", "c-level", "HTTP://x\ny", "https://", "WWW.x", " www.x"],

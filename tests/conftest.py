@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -65,10 +66,17 @@ def table(spark):
     return build
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
+@contextmanager
+def large_table_paths(spark):
     """Take the paths that large tables take: nothing is broadcast, and even small groups are salted."""
-    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 1)
-    monkeypatch.setattr(joins, "MIN_FILE_ROWS", 50)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with pytest.MonkeyPatch.context() as patch, configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(joins, "MIN_PIECE_ROWS", 1)
+        patch.setattr(joins, "MIN_FILE_ROWS", 50)
+        yield
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """`large_table_paths` for one test."""
+    with large_table_paths(spark):
         yield

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from listwright.operators import enrichment, identity, lookups, verification
 from listwright.plans.enrichment import jobs
 from listwright.plans.verification import jobs as verification_jobs
+from listwright.session import configured
 from listwright.sources.contact_tables import INTERESTS, PROFILES, SCHEMAS, load, table_path
 from listwright.sources.snapshots import read_current
+from listwright.sources.tables import create_table
 from tests import awkward_tables
-from tests.comparison import rows
+from tests.comparison import in_order, rows
 
 NAMES = "first_name string, last_name string, zip5 string"
+SHOWN = ("contact_id", "domain", "verified_name")
 
 
 @pytest.fixture
@@ -129,6 +132,28 @@ def test_refresh_leaves_contacts_as_a_full_update_would(spark, awkward_dir, tmp_
     assert rows(read_current(spark, f"{tmp_path}/business_contacts")) == rows(expected)
 
 
+def test_refresh_changes_only_the_contacts_of_the_checked_domain(spark, table, awkward_dir, tmp_path):
+    before = rows(verification_jobs.verify_business_contacts(spark, awkward_dir, str(tmp_path)).select(*SHOWN))
+    create_table(table(SCHEMAS["verified_domains"], check("firm1.example", 0.5, "Renamed")), f"{tmp_path}/checks")
+    expected = in_order((key, domain, "Renamed" if domain == "firm1.example" else name) for key, domain, name in before)
+    for _ in range(2):
+        verification_jobs.refresh_verification(spark, f"{tmp_path}/checks", str(tmp_path))
+        assert rows(read_current(spark, f"{tmp_path}/business_contacts").select(*SHOWN)) == expected != before
+
+
+def test_tables_bucketed_by_identity_are_enriched_without_a_shuffle(spark, sample_dir, tmp_path):
+    raw = {name: load(spark, sample_dir, name) for name in ("postal_consumers", PROFILES)}
+    postal, profiles = (
+        jobs.store_by_identity(spark, table_path(sample_dir, name), f"bucketed_{name}", f"{tmp_path}/{name}", 4)
+        for name in raw
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        enriched = enrichment.enrich_once(postal, enrichment.best_profiles(profiles, ["person_id"]))
+        assert "Exchange" not in enriched._jdf.queryExecution().executedPlan().toString()
+        plain = enrichment.enrich_once(raw["postal_consumers"], enrichment.best_profiles(raw[PROFILES], ["person_id"]))
+        assert rows(enriched.select("postal_id", "profile")) == rows(plain.select("postal_id", "profile"))
+
+
 @pytest.mark.parametrize(
     ("job", "label", "lift"), [(jobs.predict_revenue_band, "band", 10), (jobs.predict_age_cohort, "cohort", 15)]
 )

@@ -1,5 +1,6 @@
 """Column expressions. All contact details are made up for the tests."""
 
+import itertools
 import math
 from datetime import date
 from fractions import Fraction
@@ -35,6 +36,13 @@ def test_key_hash_keeps_parts_apart(table):
     assert len(set(evaluate(table("x string, y string, z string", *parts), hashing.key_hash("x", "y", "z")))) == 5
 
 
+def test_row_digest_tells_rows_apart_exactly_where_grouping_does(table):
+    texts, numbers = [None, "", "a", "aa"], [None, 0.0, -0.0, 1.0, math.nan]
+    df = table("x string, y string, z double", *itertools.product(texts, texts, numbers))
+    for half in hashing.row_digest(df.columns):
+        assert df.select(half).distinct().count() == df.distinct().count() == 64
+
+
 def test_buckets_depend_on_text_alone_and_are_all_used(spark):
     ids = spark.range(-500, 500)
     buckets = [evaluate(ids, hashing.hash_bucket(10, F.col("id").cast(kind))) for kind in ("int", "bigint", "string")]

@@ -1,6 +1,7 @@
 """Every job that has SQL beside it must return what DuckDB makes of that SQL."""
 
-from functools import cache
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -8,27 +9,31 @@ import pytest
 import listwright
 from listwright.cli import jobs
 from tests.comparison import assert_matches_sql, connect
+from tests.conftest import large_table_paths
 
 # One file states what a job only estimates, and is compared with a tolerance among the audience tests.
 SQL_FILES = sorted(f for f in Path(listwright.__file__).parent.rglob("*.sql") if f.stem != "unique_reach_exact")
-each_job = pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
-database = cache(connect)
+CASES = {
+    "sample_tables": ("sample_dir", nullcontext),
+    "awkward_tables_with_salted_joins": ("awkward_dir", large_table_paths),
+    "empty_tables": ("empty_dir", nullcontext),
+}
 
 
-def compare(spark, sql_file, data_dir):
-    assert_matches_sql(jobs()[sql_file.stem](spark, data_dir), database(data_dir), sql_file.read_text(encoding="utf-8"))
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(spark, request):
+    """The finished comparison of each job on one folder. Jobs this small leave most cores idle, so they overlap."""
+    folder, conditions = CASES[request.param]
+    data_dir = request.getfixturevalue(folder)
+    database = connect(data_dir)
 
+    def compare(sql_file, cursor):
+        assert_matches_sql(jobs()[sql_file.stem](spark, data_dir), cursor, sql_file.read_text(encoding="utf-8"))
 
-@each_job
-def test_on_sample_tables(spark, sql_file, sample_dir):
-    compare(spark, sql_file, sample_dir)
+    with conditions(spark), ThreadPoolExecutor(4) as threads:
+        return {sql_file: threads.submit(compare, sql_file, database.cursor()) for sql_file in SQL_FILES}
 
 
-@each_job
-def test_on_awkward_tables_with_salted_joins(spark, sql_file, awkward_dir, as_if_large):
-    compare(spark, sql_file, awkward_dir)
-
-
-@each_job
-def test_on_empty_tables(spark, sql_file, empty_dir):
-    compare(spark, sql_file, empty_dir)
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
+def test_job_matches_its_sql(comparisons, sql_file):
+    comparisons[sql_file].result()

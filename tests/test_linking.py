@@ -114,7 +114,8 @@ def test_linkage_recovers_people_it_was_never_told_about(table):
     right = pairs_within(zip(truth, found, strict=True))
     assert right / pairs_within(found) > 0.98
     assert right / pairs_within(truth) > 0.93
-    assert all(weights[0] < 0 < weights[-1] for weights in result.model.evidence.values())
+    for comparison, weights in result.model.evidence.items():
+        assert weights["different"] < 0 < weights[linkage.LEVELS[comparison][-1]]
     assert rows(link(df.orderBy(F.desc("id")).repartition(5)).people) == people
 
 

@@ -62,6 +62,16 @@ def test_pair_join_splits_hot_keys_on_either_side(spark, as_if_large):
     assert largest_task(joined) < ROWS / 5
 
 
+def test_a_task_that_runs_again_in_another_order_sends_each_row_to_the_same_place(spark, as_if_large):
+    one_key = spark.range(ROWS, numPartitions=4).withColumn("key", F.lit("hot"))
+    placed = [
+        joins.spread_by(one_key.sortWithinPartitions(order).checkpoint(), "key").select("id", F.spark_partition_id())
+        for order in (F.asc("id"), F.desc("id"))
+    ]
+    assert largest_task(placed[0]) < ROWS / 8
+    assert_same_rows(*placed)
+
+
 def test_even_keys_are_not_salted(spark):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = joins.balanced_join(spark.range(ROWS), spark.range(ROWS), "id")

@@ -80,8 +80,8 @@ def test_unfinished_snapshot_is_never_read(spark, table, tmp_path):
 
 
 def test_staged_results_lie_in_the_configured_folder(spark):
-    staged, count = workspace.stage_counted(spark.range(5), "numbers")
-    assert count == staged.count() == 5
+    staged = workspace.stage(spark.range(5), "numbers")
+    assert staged.count() == 5
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in staged.inputFiles())
 
 
