@@ -13,6 +13,7 @@ from types import UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 import listwright
+from listwright.audit import AuditError
 from listwright.operators.segments import Fence
 from listwright.plans.audiences import jobs as audiences
 from listwright.plans.cleaning import jobs as cleaning
@@ -90,4 +91,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(listwright.__name__).setLevel(logging.INFO)
-    run(build_session(f"listwright {arguments.job}"), arguments)
+    try:
+        run(build_session(f"listwright {arguments.job}"), arguments)
+    except AuditError as failure:
+        raise SystemExit(f"{arguments.job} failed its audit: {failure}") from failure

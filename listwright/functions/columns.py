@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 Names = str | Sequence[str]
@@ -44,7 +45,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def constant(value: list | dict, data_type: str) -> Column:
+def constant(value: list | dict, data_type: DataType | str) -> Column:
     """A list or mapping as one literal; `lit` would make a JVM call for every element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwright.functions import values
@@ -52,7 +52,7 @@ def campaign_roi(
     Sales that no send explains form a group labelled 'unattributed', so revenue adds up to that of all sales.
     """
 
-    def labels(prefix: str) -> list:
+    def labels(prefix: str) -> list[Column]:
         return [F.coalesce(F.col(prefix + name).cast("string"), F.lit(values.UNKNOWN)) for name in by]
 
     spending = sends.select(*labels(""), F.lit(1), "cost_cents").toDF(*by, "sends", "cost_cents")

@@ -1,6 +1,6 @@
 """Previewing, applying and auditing an ordered list of cleaning rules.
 
-Each rule sees the result of those before it. However many there are, they cost one scan and no shuffle.
+Each rule sees the result of those before it. However many there are, they share each scan and need no shuffle.
 """
 
 from __future__ import annotations

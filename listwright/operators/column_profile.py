@@ -7,7 +7,7 @@ once, and each task sends one row per column to the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 from itertools import batched
 from typing import NamedTuple
@@ -29,10 +29,11 @@ TYPED_COLUMNS_PER_SCAN = 16
 class _Cells(NamedTuple):
     """Filled cells as `position`, `text`, `number`, `day` and `digest`, and what each position means.
 
+    The cells come in parts with disjoint positions, which are aggregated separately.
     Every table has one position without a column name that is filled in all rows and so counts them.
     """
 
-    rows: DataFrame
+    parts: list[DataFrame]
     positions: list[tuple[str, str | None]]
 
     def of(self, column: str) -> Column:
@@ -113,9 +114,10 @@ def _is_placeholder() -> Column:
 
 def _measure(cells: _Cells, measures: Mapping[str, Column]) -> DataFrame:
     """One row per column, with or without cells. Measures named `..._count` start from 0."""
-    measured = cells.rows.groupBy("position").agg(F.count("*").alias("filled_count"), *named(measures))
+    aggregates = named({"filled_count": F.count("*"), **measures})
+    measured = union_all(part.groupBy("position").agg(*aggregates) for part in cells.parts)
     positions = [(position, *owner) for position, owner in enumerate(cells.positions)]
-    columns = literal_table(cells.rows.sparkSession, positions, "position int, table_name string, column_name string")
+    columns = literal_table(measured.sparkSession, positions, "position int, table_name string, column_name string")
     return (
         columns.join(measured, "position", "left")
         .fillna(0, [name for name in measured.columns if name.endswith("_count")])
@@ -127,32 +129,41 @@ def _measure(cells: _Cells, measures: Mapping[str, Column]) -> DataFrame:
 
 
 def _filled_cells(tables: Tables) -> _Cells:
-    scans, positions = [], []
-    for table, df in tables.items():
-        for names, scan in (*_text_scans(df), *_typed_scans(df)):
-            scans.append(scan.selectExpr(f"pos + {len(positions)} AS position", "text", "number", "day", "digest"))
-            positions += [(table, name) for name in names]
-    return _Cells(union_all(scans), positions)
+    """Narrow tables share their parts, which saves compiling one for each.
+
+    Each scan of a wide table is a part of its own, so that its many blank cells are dropped where they are read.
+    """
+    positions = []
 
+    def scans_of(table: str, cells: Mapping[str | None, str], width: int) -> list[DataFrame]:
+        scans = []
+        for names in batched(cells, width):
+            row = f"array({', '.join(cells[name] for name in names)})"
+            scans.append(tables[table].selectExpr(f"{len(positions)} AS first", f"{row} AS cells"))
+            positions.extend((table, name) for name in names)
+        return scans
+
+    narrow_texts, wide_texts, typed = [], [], []
+    for table, df in tables.items():
+        texts = {field.name: quoted(field.name) for field in df.schema if isinstance(field.dataType, T.StringType)}
+        others = {f.name: _typed_cell(quoted(f.name), f.dataType) for f in df.schema if f.name not in texts}
+        text_scans = scans_of(table, texts, TEXT_COLUMNS_PER_SCAN)
+        (wide_texts if len(text_scans) > 1 else narrow_texts).extend(text_scans)
+        typed += scans_of(table, {**others, None: _typed_cell("true", T.BooleanType())}, TYPED_COLUMNS_PER_SCAN)
 
-def _text_scans(df: DataFrame) -> Iterator[tuple[Sequence[str], DataFrame]]:
-    text_columns = [field.name for field in df.schema if isinstance(field.dataType, T.StringType)]
-    for names in batched(text_columns, TEXT_COLUMNS_PER_SCAN):
-        cells = f"posexplode(array({', '.join(map(quoted, names))})) AS (pos, text)"
-        unused = ["double(NULL) AS number", "date(NULL) AS day", "bigint(NULL) AS digest"]
-        yield names, df.selectExpr(cells, *unused).where("text <> ''")
+    text_rows = [*wide_texts, union_all(narrow_texts)] if narrow_texts else wide_texts
+    unused = ["double(NULL) AS number", "date(NULL) AS day", "bigint(NULL) AS digest"]
+    parts = [_one_row_per_cell(rows, "col AS text", *unused) for rows in text_rows]
+    return _Cells([*parts, _one_row_per_cell(union_all(typed), "string(NULL) AS text", "col.*")], positions)
 
 
-def _typed_scans(df: DataFrame) -> Iterator[tuple[Sequence[str | None], DataFrame]]:
-    typed = {f.name: _typed_cell(quoted(f.name), f.dataType) for f in df.schema if f.dataType.typeName() != "string"}
-    typed[None] = _typed_cell("true", T.BooleanType())
-    for names in batched(typed, TYPED_COLUMNS_PER_SCAN):
-        cells = ", ".join(f"struct({place} AS pos, {typed[name]})" for place, name in enumerate(names))
-        yield names, df.selectExpr(f"inline(array({cells}))", "string(NULL) AS text").where("digest IS NOT NULL")
+def _one_row_per_cell(rows: DataFrame, *slots: str) -> DataFrame:
+    cells = rows.selectExpr("first", "posexplode(cells)").selectExpr("first + pos AS position", *slots)
+    return cells.where("text <> '' OR digest IS NOT NULL")
 
 
 def _typed_cell(value: str, data_type: T.DataType) -> str:
     number = value if isinstance(data_type, T.NumericType) else "NULL"
     day = value if isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType) else "NULL"
     digest = f"if({value} IS NULL, NULL, xxhash64({value}))"
-    return f"double({number}) AS number, date({day}) AS day, {digest} AS digest"
+    return f"struct(double({number}) AS number, date({day}) AS day, {digest} AS digest)"

@@ -21,24 +21,22 @@ MAX_SLOTS = 32_768
 # A slot is cut into pieces of twice the average slot's size, but no smaller than this, in a join and in a write.
 MIN_PIECE_ROWS = 200
 MIN_FILE_ROWS = 10_000
+# The nominal width of a row of about ten columns.
+NARROW_ROW_BYTES = 200
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether both Spark's size estimate and the whole inputs are within the broadcast threshold."""
-    estimate, inputs, threshold = _sizes(df)
-    return max(estimate, inputs) <= threshold
+    """Whether both Spark's size estimate and a cautious one are within the broadcast threshold."""
+    estimate, cautious, threshold = _sizes(df)
+    return max(estimate, cautious) <= threshold
 
 
 def sized(df: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it fits, and keep it from a broadcast that rests on a guess.
-
-    Spark assumes that all columns take equal space, so it takes the name columns of a table with
-    hundreds of one-letter flags to be tiny.
-    """
-    estimate, inputs, threshold = _sizes(df)
+    """Mark a join side for broadcast if it fits, and keep it from a broadcast that rests on Spark's guess alone."""
+    estimate, cautious, threshold = _sizes(df)
     if estimate > threshold:
         return df
-    return df.hint("broadcast" if inputs <= threshold else "merge")
+    return df.hint("broadcast" if cautious <= threshold else "merge")
 
 
 def balanced_join(
@@ -89,15 +87,23 @@ def spread_by(rows: DataFrame, on: Names, *, keys_like: DataFrame | None = None)
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = df.sparkSession.conf
+    before_coalescing = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or settings.get("spark.sql.shuffle.partitions"))
 
 
 def _sizes(df: DataFrame) -> tuple[int, int, int]:
-    """Bytes: Spark's estimate of the result, all inputs as stored, and the broadcast threshold."""
+    """In bytes: Spark's estimate of the result, a cautious estimate, and the broadcast threshold.
+
+    Hundreds of one-letter flags mislead Spark twice. It assumes that all columns take equal space,
+    so the few others seem tiny, and it overlooks that flags which vanish in Parquet take kilobytes
+    per row in memory. The cautious estimate counts the input files whole and scales with row width.
+    """
     plan = df._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
     inputs = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return plan.stats().sizeInBytes(), inputs, plan.conf().autoBroadcastJoinThreshold()
+    widening = math.ceil(plan.schema().defaultSize() / NARROW_ROW_BYTES)
+    return plan.stats().sizeInBytes(), inputs * widening, plan.conf().autoBroadcastJoinThreshold()
 
 
 def _checked_keys(left: DataFrame, right: DataFrame, on: Names) -> list[str]:

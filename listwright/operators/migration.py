@@ -45,20 +45,31 @@ class BatchCopy:
         self.spark, self.target, self.key, self.batches = source.sparkSession, target, key, batches
         self.rows = assign_batches(source, key, batches)
         self.layout = json.dumps(self.rows.dtypes)
-        self.run = max(files.numbered_folders(self.spark, f"{target}/rows", RUN), default=0) + 1
+        self.earlier_runs = files.numbered_folders(self.spark, f"{target}/rows", RUN)
+        self.run = max(self.earlier_runs, default=0) + 1
         self.folder = f"{target}/rows/{RUN}={self.run}"
         entries = ledger(self.spark, target)
         if any((entry.key, entry.batches, entry.layout) != (key, batches, self.layout) for entry in entries):
             raise ValueError(f"{target} was started with another key, batch count or set of columns")
-        self.finished = {entry.batch for entry in entries}
+        self.finished_by = {entry[BATCH]: entry[RUN] for entry in entries}
+
+    def leftovers(self) -> list[str]:
+        """The folders that earlier runs left unfinished. They are no part of the target, and safe to remove."""
+        folders = {run: f"{self.target}/rows/{RUN}={run}" for run in self.earlier_runs}
+        return [
+            f"{folder}/{BATCH}={batch}"
+            for run, folder in folders.items()
+            for batch in files.numbered_folders(self.spark, folder, BATCH)
+            if self.finished_by.get(batch) != run
+        ]
 
     def pending(self) -> list[int]:
         """The batches that are still to be copied."""
-        return [batch for batch in range(self.batches) if batch not in self.finished]
+        return [batch for batch in range(self.batches) if batch not in self.finished_by]
 
     def copy(self, wanted: Iterable[int]) -> None:
         """Copy those of the batches that are not finished, all in one scan of the source and without a shuffle."""
-        wanted = sorted(set(wanted) - self.finished)
+        wanted = sorted(set(wanted) - set(self.finished_by))
         if not all(0 <= batch < self.batches for batch in wanted):
             raise ValueError(f"batches run from 0 to {self.batches - 1}, got {wanted}")
         if not wanted:
@@ -73,7 +84,7 @@ class BatchCopy:
         entries = [(batch, self.run, sizes.get(batch, 0), self.key, self.batches, self.layout) for batch in wanted]
         # One small file, so that the entries appear together or not at all.
         literal_table(self.spark, entries, LEDGER_SCHEMA).coalesce(1).write.parquet(f"{self.target}/ledger", "append")
-        self.finished.update(wanted)
+        self.finished_by |= dict.fromkeys(wanted, self.run)
         for batch in wanted:
             log.info("finished batch %d of 0..%d with %d rows", batch, self.batches - 1, sizes.get(batch, 0))
 
@@ -127,6 +138,8 @@ def migrate_table(
     `unique_key`, if the target holds a key twice.
     """
     run = BatchCopy(source, target, key, batches)
+    for folder in run.leftovers():
+        log.warning("discarding the unfinished batch in %s; the folder can be removed", folder)
     for group in batched(run.pending(), batches_per_scan or batches):
         run.copy(group)
     migrated = read_migrated(source.sparkSession, target)

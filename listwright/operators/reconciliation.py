@@ -53,7 +53,7 @@ def require_valid_migration(source: DataFrame, target: DataFrame, unique_key: st
     else:
         verdict = validate_migration(source, target, unique_key).collect()[0].asDict()
         passed = verdict.pop("passed")
-    require(passed, f"the migration lost or repeated rows: {verdict}")
+    require(passed, f"the copy must have as many rows as its source and no unique key twice: {verdict}")
 
 
 def row_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame:

@@ -116,11 +116,15 @@ def approximate_reach(df: DataFrame, by: str, uniques: Mapping[str, Column]) ->
 def profile_segments(
     df: DataFrame, profiles: DataFrame, segments: Mapping[str, Column], keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Each contact once per `segment` whose condition any profile of equal identity meets."""
+    """Each contact once per `segment` whose condition any profile of equal identity meets.
+
+    `keys_like` is the table that `df` was selected from, if that is cheaper to search for hot identities.
+    """
     qualified = F.array_compact(F.array(*[F.when(F.bool_or(test), name) for name, test in segments.items()]))
     members = matchable(profiles.where(any_of(segments.values()))).groupBy(*IDENTITY).agg(qualified.alias("_segments"))
     keyed = matchable(df)
-    joined = balanced_join(keyed, members, IDENTITY, "inner", keys_like=keys_like and matchable(keys_like))
+    measured = keyed if keys_like is None else matchable(keys_like)
+    joined = balanced_join(keyed, members, IDENTITY, "inner", keys_like=measured)
     return joined.select(F.explode("_segments").alias("segment"), *df.columns)
 
 

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from listwright.functions.columns import quoted
+from listwright.functions.columns import constant, quoted
 from listwright.sources import files
 
 SORT_POSITION = "listwright.sort_position"
@@ -39,10 +37,10 @@ def scan_table(
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows, such as table names or an audit, as a table that is part of the plan itself."""
+    """A few rows of text and numbers, such as table names or an audit, as a constant in the plan."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.range(1, numPartitions=1).select(F.inline(constant(records, ArrayType(schema))))
 
 
 def create_table(

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB's, by column names, types and rows in any order."""
+"""Building small tables, and comparing a Spark result with DuckDB's by columns, types and rows in any order."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from listwright.sources.contact_tables import SCHEMAS, table_path
 
@@ -22,6 +25,13 @@ DUCKDB_TYPES = {
 }
 
 
+def frame(spark: SparkSession, records, schema: str) -> DataFrame:
+    """A table of tuples. Going through Arrow needs no Python workers."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the contact tables of a folder."""
     connection = duckdb.connect()

@@ -9,8 +9,8 @@ import pytest
 
 from listwright.operators import joins
 from listwright.session import build_session, configured
-from listwright.sources.tables import literal_table
 from tests import awkward_tables
+from tests.comparison import frame
 
 
 @pytest.fixture(scope="session")
@@ -61,7 +61,7 @@ def table(spark):
     """Build a table from a schema and rows; a row of one column may be given as the bare value."""
 
     def build(schema, *rows):
-        return literal_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+        return frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
 
     return build
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listwright.functions import contacts, defects, demographics, geo, hashing
 from listwright.functions.ratios import pct
-from listwright.sources.tables import literal_table
+from tests.comparison import frame
 
 
 def evaluate(df, expression):
@@ -27,7 +27,7 @@ def test_percentages_are_exact_with_halves_away_from_zero(spark, ratios):
         hundredths = math.floor(Fraction(abs(part) * 10_000, whole) + Fraction(1, 2))
         return math.copysign(hundredths / 100, part)
 
-    found = evaluate(literal_table(spark, ratios, "part bigint, whole bigint"), pct("part", "whole"))
+    found = evaluate(frame(spark, ratios, "part bigint, whole bigint"), pct("part", "whole"))
     assert found == [exact(part, whole) if whole else None for part, whole in ratios]
 
 

@@ -52,6 +52,7 @@ def test_restart_ignores_the_leftovers_of_a_run_that_died_before_its_ledger_entr
     assert list(tmp_path.glob("rows/written_by_run=1/batch=4/*.parquet"))
     with pytest.raises(RuntimeError, match="new run"):
         first_run.copy([4])
+    assert migration.BatchCopy(source, target, "id").leftovers() == [f"{target}/rows/written_by_run=1/batch=4"]
     after_first = files_of(tmp_path / "rows")
 
     copy = migration.migrate_table(source, target, "id", batches_per_scan=4, unique_key=False)

@@ -97,6 +97,13 @@ def test_narrow_slice_of_a_large_wide_table_is_not_broadcast(spark, tmp_path):
     assert joins.fits_broadcast(names)
 
 
+def test_wide_rows_that_compress_to_nothing_are_not_broadcast(spark, tmp_path):
+    flags = [f"'' AS flag_{n}" for n in range(300)]
+    wide = create_table(spark.range(ROWS).selectExpr("md5(string(id)) AS key", *flags), f"{tmp_path}/wide")
+    assert joins.fits_broadcast(wide.select("key"))
+    assert not joins.fits_broadcast(wide)
+
+
 def test_spreading_for_a_write_splits_only_the_hot_key(spark, as_if_large):
     spread = joins.spread_by(skewed(spark), "key")
     assert_same_rows(spread, skewed(spark))

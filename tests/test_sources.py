@@ -16,7 +16,13 @@ from listwright.sources import catalog, delimited, snapshots, tables, workspace
 from listwright.sources.catalog import NewColumn
 from listwright.sources.contact_tables import load
 from listwright.sources.jdbc import scan_jdbc
-from tests.comparison import in_order, rows
+from tests.comparison import frame, in_order, rows
+
+
+def test_literal_table_keeps_awkward_values_and_may_be_empty(spark):
+    records = [('"é😀\\\n', 2**63 - 1, 0.1), ("", None, -1e300), (None, 0, None)]
+    for chosen in (records, []):
+        assert rows(tables.literal_table(spark, chosen, "s string, n bigint, x double")) == in_order(chosen)
 
 
 def test_existing_table_is_kept_on_request(table, tmp_path):
@@ -100,7 +106,7 @@ TEXT = st.none() | st.text(SPECIAL + "\té😀0", max_size=6) | st.sampled_from(
 @example([(None, None, None, None), ('""', date(1582, 10, 10), datetime(1, 1, 1, 0, 0, 0, 1), '\r\n"\\')])
 def test_delivery_files_give_back_every_value(spark, tmp_path_factory, records):
     schema, path = "a string, day date, at timestamp_ntz, b string", f"{tmp_path_factory.mktemp('csv')}/delivery"
-    delimited.write_delivery(tables.literal_table(spark, records, schema), path, rows_per_file=3)
+    delimited.write_delivery(frame(spark, records, schema), path, rows_per_file=3)
     expected = in_order((a or "", day, at, b or "", None) for a, day, at, b in records)
     assert rows(delimited.read_delivery(spark, path, schema)) == expected
 
