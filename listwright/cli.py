@@ -72,7 +72,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **reading)
         else:
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
+            # A scheduled run must not take new dates for future ones, so here "today" follows the clock.
+            default = date.today() if parameter.name == "today" else parameter.default
+            command.add_argument(option, default=default, help="default: %(default)s", **reading)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,6 +1,6 @@
 """Statistics for every column of tables of any width.
 
-A dozen aggregates for each of several hundred columns make a plan that Spark cannot compile. Here
+A dozen aggregates for each of several hundred columns make a plan too large to run fast. Here
 the filled cells become rows instead and a dozen aggregates serve all columns. Each column is read
 once, and each task sends one row per column to the shuffle.
 """
@@ -165,5 +165,7 @@ def _one_row_per_cell(rows: DataFrame, *slots: str) -> DataFrame:
 def _typed_cell(value: str, data_type: T.DataType) -> str:
     number = value if isinstance(data_type, T.NumericType) else "NULL"
     day = value if isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType) else "NULL"
-    digest = f"if({value} IS NULL, NULL, xxhash64({value}))"
+    # Maps cannot be hashed, but the text of any value can.
+    hashed = value if value in (number, day) else f"string({value})"
+    digest = f"if({value} IS NULL, NULL, xxhash64({hashed}))"
     return f"struct(double({number}) AS number, date({day}) AS day, {digest} AS digest)"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from listwright.functions import contacts, values
 from listwright.functions.columns import ColumnOrName, all_of, total
-from listwright.functions.hashing import SKETCH_BITS, distinct_sketch, row_digest, sketch_count
+from listwright.functions.hashing import SKETCH_BITS, row_digest
 from listwright.functions.ratios import pct
+from listwright.operators.estimates import distinct_estimate, distinct_sketches
 from listwright.operators.shape import Tables, fan_out, named, one_per_key, pool, stack
 
 
@@ -20,9 +21,9 @@ def duplicates_approx(df: DataFrame, key: str, sketch_bits: int = SKETCH_BITS) -
     On a table without duplicates the estimate falls on either side of zero. The sign is left
     visible; use `duplicates_exact` for decisions.
     """
-    sketched = df.agg(F.count("*").alias("total_rows"), distinct_sketch(key, sketch_bits).alias("sketch"))
     return (
-        sketched.select("total_rows", sketch_count("sketch").alias("unique_ids"))
+        distinct_sketches(df, {"ids": key}, bits=sketch_bits)
+        .agg(total("row_count").alias("total_rows"), distinct_estimate("ids").alias("unique_ids"))
         .withColumn("duplicate_count", F.col("total_rows") - F.col("unique_ids"))
         .withColumn("duplicate_pct", pct("duplicate_count", "total_rows"))
     )

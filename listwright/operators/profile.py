@@ -14,7 +14,9 @@ from listwright.functions.columns import holds
 from listwright.functions.hashing import hash_bucket
 from listwright.functions.ratios import pct, wide
 from listwright.operators.checks import check_empty, run_checks
-from listwright.operators.shape import Tables, counts, fan_out, named, per_table, with_total
+from listwright.operators.estimates import approximate_quantiles
+from listwright.operators.shape import Tables, counts, named, per_table, with_total
+from listwright.sources.tables import literal_table
 
 COLUMN = ("table_name", "column_name")
 
@@ -23,11 +25,12 @@ def table_inventory(tables: Tables) -> DataFrame:
     """Rows, columns and share of each table and of all together. Parquet answers from its footers."""
     rows = F.count("*").alias("row_count")
     sizes = per_table(tables, lambda df: df.agg(rows, F.lit(len(df.columns)).alias("column_count")))
-    return with_total(sizes).select(
+    listed = with_total(sizes).withColumn("all_rows", sizes.agg(F.sum("row_count")).scalar())
+    return listed.select(
         "table_name",
         "row_count",
         F.col("column_count").cast("int"),
-        pct("row_count", sizes.agg(F.sum("row_count")).scalar()).alias("share_pct"),
+        pct("row_count", "all_rows").alias("share_pct"),
         (F.col("row_count") == 0).alias("is_empty"),
     )
 
@@ -142,28 +145,16 @@ def frequent_values(tables: Tables, one_in: int = 1000, min_rows: int = 10) -> D
     )
 
 
-def amount_quantiles(tables: Tables, percentiles: Sequence[int], accuracy: int = 10_000) -> DataFrame:
-    """Approximate percentiles of whole-number columns, off by at most one rank in `accuracy`.
+def amount_quantiles(tables: Tables, percentiles: Sequence[int]) -> DataFrame:
+    """Approximate percentiles of every whole-number column; null for a column without amounts.
 
     Zero, negative and overflowed amounts mean "unknown" and are left out.
     """
-    fractions = [percentile / 100 for percentile in percentiles]
-
-    def summarize(df: DataFrame) -> DataFrame:
-        summaries = []
-        for name in df.columns:
-            known = F.when((df[name] > 0) & (df[name] != values.INT_MAX), df[name].cast("bigint"))
-            summary = {
-                "column_name": F.lit(name),
-                "value_count": F.count(known),
-                "quantiles": F.percentile_approx(known, fractions, accuracy),
-            }
-            summaries.append(F.struct(*named(summary)))
-        return df.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
-
-    lines = [{"percentile": F.lit(p), "value": F.get("quantiles", place)} for place, p in enumerate(percentiles)]
-    quantiles = per_table(tables, summarize).select("*", fan_out(lines))
-    return quantiles.select(*COLUMN, "percentile", "value_count", "value")
+    amounts = _values(tables, "bigint").where((F.col("value") > 0) & (F.col("value") != values.INT_MAX))
+    wanted = [(table, name, level) for table, df in tables.items() for name in df.columns for level in percentiles]
+    lines = literal_table(amounts.sparkSession, wanted, "table_name string, column_name string, percentile int")
+    quantiles = approximate_quantiles(amounts, COLUMN, "value", percentiles)
+    return lines.join(quantiles, lines.columns, "left").fillna({"value_count": 0})
 
 
 def defect_drift(

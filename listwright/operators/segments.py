@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from listwright.functions import contacts, geo, values
 from listwright.functions.columns import all_of, any_of, total
 from listwright.functions.defects import is_filled
-from listwright.functions.hashing import distinct_sketch, sketch_count
 from listwright.functions.ratios import pct
 from listwright.operators.compliance import flags_of
+from listwright.operators.estimates import distinct_estimate, distinct_sketches
 from listwright.operators.identity import IDENTITY, matchable
 from listwright.operators.joins import balanced_join
 from listwright.operators.shape import Tables, counts, fan_out, named, per_table, pool, single_row, with_total
@@ -64,7 +64,8 @@ def segment_sizes(df: DataFrame, attribute: str, segments: Sequence[str], reacha
     """Per listed value of an attribute, and for the 'unknown' rest: total rows, reachable rows and share."""
     segment = F.when(F.col(attribute).isin(*segments), F.col(attribute)).otherwise(values.UNKNOWN)
     sizes = df.groupBy(segment.alias("segment")).agg(*counts({"reachable_rows": reachable}))
-    return sizes.withColumn("share_pct", pct("total_rows", df.agg(F.count("*")).scalar()))
+    with_all = sizes.withColumn("all_rows", df.agg(F.count("*")).scalar())
+    return with_all.select(*sizes.columns, pct("total_rows", "all_rows").alias("share_pct"))
 
 
 def recipient_cube(df: DataFrame, recipient: Column, dimensions: Mapping[str, Column]) -> DataFrame:
@@ -96,20 +97,19 @@ def recipient_cube(df: DataFrame, recipient: Column, dimensions: Mapping[str, Co
     )
 
 
-def approximate_reach(df: DataFrame, by: str, uniques: Mapping[str, Column]) -> DataFrame:
+def approximate_reach(df: DataFrame, by: str, uniques: Mapping[str, Column], sketch_bits: int = 14) -> DataFrame:
     """Per group and for 'all': `contact_rows` and an estimate of each named number of distinct values.
 
     The total is the union of the groups' sketches, so the rows are read once and only sketches are shuffled.
+    Each task makes one per group, hence the small default size, with a standard error of 0.8%.
     """
-    sketches = {name: distinct_sketch(value) for name, value in uniques.items()}
-    estimates = {name: sketch_count(F.hll_union_agg(name)) for name in uniques}
+    estimates = {name: distinct_estimate(name) for name in uniques}
     return (
-        df.groupBy(by)
-        .agg(F.count("*").alias("contact_rows"), *named(sketches))
+        distinct_sketches(df, uniques, [by], sketch_bits)
         .withColumn(by, F.explode(F.array(by, F.lit(values.ALL))))
         .unionByName(single_row(df.sparkSession, {by: values.ALL}), allowMissingColumns=True)
         .groupBy(by)
-        .agg(total("contact_rows").alias("contact_rows"), *named(estimates))
+        .agg(total("row_count").alias("contact_rows"), *named(estimates))
     )
 
 

@@ -19,6 +19,14 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return create_table(rows, f"{path}/version={version}")
 
 
+def publish_once(rows: DataFrame, path: str) -> DataFrame:
+    """The table's current rows, which are first set to `rows` if it has no complete version."""
+    try:
+        return read_current(rows.sparkSession, path)
+    except FileNotFoundError:
+        return publish(rows, path)
+
+
 def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The table's current rows. Given a schema, a table that was never published is empty."""
     for version in reversed(files.numbered_folders(spark, path, "version")):

@@ -117,5 +117,6 @@ def insert_select(df: DataFrame, table: str, mapping: Mapping[str, Column] | Non
 
 
 def _partition_columns(table: DataFrame) -> list[str]:
-    any_file = "".join(table.inputFiles()[:1])
-    return [name for name in table.columns if f"/{name}=" in any_file]
+    """The columns that are folder names, as the path of any one file shows."""
+    located = table.select(F.input_file_name()).first()
+    return [name for name in table.columns if located and f"/{name}=" in located[0]]

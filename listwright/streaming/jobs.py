@@ -12,8 +12,7 @@ from listwright.operators.lookups import LOOKUP_KEY
 from listwright.operators.shape import one_per_key
 from listwright.session import configured
 from listwright.sources.contact_tables import PROFILES, SNAPSHOT_DAY, WEALTH_ATTRIBUTES, load
-from listwright.sources.snapshots import read_current
-from listwright.sources.tables import create_table
+from listwright.sources.snapshots import publish_once, read_current
 from listwright.sources.workspace import output_folder
 from listwright.streaming import transforms
 from listwright.streaming.runner import LARGE_STATE, SMALL_STATE, append_to_table, keep_current, read_stream
@@ -35,7 +34,8 @@ def stream_clean_ingest(
 ) -> DataFrame:
     """Append cleaned sign-ups to the contact table and the unusable ones, untouched, to quarantine.
 
-    Both are partitions of one sink, so a delivery lands in both or in neither.
+    Both are partitions of one sink, so a delivery lands in both or in neither. Read them from
+    the table's root with a filter on `destination`, which is what consults the sink's log.
     """
     screened = ingest.screen(read_stream(spark, data_dir, "consumer_emails"), contacts.is_usable_email())
     path = f"{output_folder(spark, output)}/signups"
@@ -59,7 +59,7 @@ def stream_enrich_contacts(spark: SparkSession, data_dir: str, output: str | Non
     """
     folder = output_folder(spark, output)
     best = enrichment.best_profiles(load(spark, data_dir, PROFILES), WEALTH_ATTRIBUTES)
-    lookup = create_table(best, f"{folder}/profile_lookup", if_not_exists=True)
+    lookup = publish_once(best, f"{folder}/profile_lookup")
     signups, arrived = read_stream(spark, data_dir, "consumer_emails"), load(spark, data_dir, "consumer_emails")
     enriched = enrichment.enrich_once(signups, lookup, keys_like=arrived).select(*signups.columns, "profile.*")
     return append_to_table(enriched, f"{folder}/enriched_signups").select("record_id", "loaded_at", *WEALTH_ATTRIBUTES)

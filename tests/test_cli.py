@@ -8,9 +8,11 @@ from listwright.sources.contact_tables import load, table_path
 
 
 def test_parameters_become_typed_options():
+    started_on = date.today()
     parse = cli.build_parser().parse_args
     freshness = parse(["record_freshness", "/data", "--today", "2027-01-31", "--max-age-days", "7"])
     assert (freshness.data_dir, freshness.today, freshness.max_age_days) == ("/data", date(2027, 1, 31), 7)
+    assert parse(["record_freshness", "/data"]).today >= started_on
     assert parse(["geofence_sms_audience", "/data", "--fences", "a,1,-2,3"]).fences == [Fence("a", 1, -2, 3)]
     assert parse(["placeholder_cleanup_audit", "/data", "--dry-run"]).dry_run
 

@@ -90,6 +90,11 @@ def test_dead_columns_need_every_row_to_agree(table):
     ]
 
 
+def test_nested_columns_can_be_dead_too(spark):
+    nested = spark.range(3).selectExpr("map('a', 1) AS same", "array(id) AS varied", "id = 1 AS flag")
+    assert rows(column_profile.dead_columns({"t": nested})) == [("t", "same", "constant", 3)]
+
+
 def test_frequent_values_are_cut_at_the_exact_share(spark):
     value = F.when(F.col("id") < 20, " AT limit").when(F.col("id") < 39, "below").otherwise(F.col("id").cast("string"))
     found = profile.frequent_values({"t": spark.range(20_000).select(value.alias("v"))})

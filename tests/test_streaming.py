@@ -51,6 +51,14 @@ def test_restarts_and_replays_lose_and_double_nothing(spark, awkward_dir, tmp_pa
     assert rows(job(spark, inbox.data_dir, inbox.output)) == rows(job(spark, awkward_dir))
 
 
+def test_enrichment_goes_on_after_a_stop_while_it_stored_the_profiles(spark, awkward_dir, tmp_path):
+    unfinished = tmp_path / "profile_lookup" / "version=1"
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-0.parquet").write_text("cut off")
+    enriched = jobs.stream_enrich_contacts(spark, awkward_dir, str(tmp_path))
+    assert rows(enriched) == rows(jobs.stream_enrich_contacts(spark, awkward_dir))
+
+
 def test_checks_delivered_again_change_nothing(spark, awkward_dir, tmp_path):
     inbox = Inbox(tmp_path, awkward_dir, "verified_domains")
     inbox.deliver(0)
