@@ -22,27 +22,30 @@ SYMBOL = r"[#*$%&|<>]"
 
 
 def fit_log_ratios(
-    docs: DataFrame, trusted_ids: DataFrame, *, buckets: int = 1 << 14, smoothing: float = 1.0, text: str = "text"
+    docs: DataFrame, trusted_ids: DataFrame, *, buckets: int = 1 << 14, smoothing: float = 2.0, text: str = "text"
 ) -> list[float]:
     """For each bucket, the log of its probability in the trusted documents over that in all of `docs`.
 
-    Both are counted in one pass over every word, and `buckets` rows are collected. The trusted counts get
-    `smoothing` extra n-grams per bucket, spread as in the raw corpus, so that without trusted text every
+    Both are counted in one pass over every word, and `buckets` rows are collected. Each trusted count is
+    moved up to `smoothing` standard deviations towards what a random part of the corpus would give.
+    Otherwise a small trusted set would reject good text merely for being new. Without trusted text every
     ratio is 0. Null texts have no n-grams, and a repeated trusted id counts once.
     """
+    if smoothing <= 0:
+        raise ValueError(f"smoothing must be positive so that no probability is zero, got {smoothing}")
     marks = counted_broadcast(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct())
     marked = docs.select("doc_id", text_of(text).alias("text")).join(marks, "doc_id", "left")
-    hashed = _let(_words(F.col("text")), lambda words: _ngram_hashes(words))
-    ngrams = marked.select("trusted", F.explode(hashed).alias("hash"))
-    raw, trusted = np.ones(buckets), np.zeros(buckets)
-    for bucket, n_raw, n_trusted in (
-        ngrams.groupBy(F.pmod("hash", F.lit(buckets))).agg(F.count("*"), F.count("trusted")).collect()
-    ):
-        raw[bucket] += n_raw
-        trusted[bucket] = n_trusted
-    raw /= raw.sum()
-    trusted += smoothing * buckets * raw
-    return np.log(trusted / trusted.sum() / raw).round(6).tolist()
+    ngrams = marked.select("trusted", F.explode(_ngram_hashes(_words(F.col("text")))).alias("hash"))
+    tallies = ngrams.groupBy(F.pmod("hash", F.lit(buckets))).agg(F.count("*"), F.count("trusted")).collect()
+    filled, raw, trusted = np.array(tallies, np.int64).reshape(-1, 3).T
+
+    log_ratios = np.zeros(buckets)
+    if trusted.any():
+        share = trusted.sum() / raw.sum()
+        noise = smoothing * np.sqrt(raw * share * (1 - share))
+        smoothed = np.clip(raw * share, trusted - noise, trusted + noise)
+        log_ratios[filled] = np.log(smoothed / smoothed.sum()) - np.log(raw / raw.sum())
+    return log_ratios.round(6).tolist()
 
 
 def apply_quality_rules(
