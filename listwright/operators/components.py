@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwright.operators.joins import balanced_join, sized
+from listwright.operators.joins import KeyLoad, balanced_join, sized
 from listwright.operators.shape import fan_out
 from listwright.sources.workspace import stage
 
@@ -32,9 +32,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = []
     edges = stage(_simplified(edges), "edges")
     while not edges.isEmpty():
-        leaders = stage(_leaders(edges, seed=len(merges)), "leaders")
+        degrees = KeyLoad(edges.select(F.explode(F.array("a", "b")).alias("node")), "node")
+        leaders = stage(_leaders(edges, degrees, seed=len(merges)), "leaders")
         merges.append(leaders)
-        edges = stage(_simplified(_between_leaders(edges, leaders)), "edges")
+        edges = stage(_simplified(_between_leaders(edges, leaders, degrees)), "edges")
 
     roots = merges.pop() if merges else edges.toDF("node", "leader")
     for earlier in reversed(merges):
@@ -53,7 +54,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, degrees: KeyLoad, seed: int) -> DataFrame:
     """For each `node`, the `leader` that ranks first among the nodes at most two steps away."""
 
     def rank(node: str) -> Column:
@@ -62,11 +63,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     steps = edges.select(fan_out([{"node": "a", "neighbour": "b"}, {"node": "b", "neighbour": "a"}]))
     better_end = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
     one_step = steps.withColumn("end", better_end).groupBy("neighbour").agg(F.min_by("end", rank("end")).alias("near"))
-    two_steps = balanced_join(steps, one_step, "neighbour", "inner").groupBy("node")
+    two_steps = balanced_join(steps, one_step, "neighbour", "inner", keys_like=degrees).groupBy("node")
     return two_steps.agg(F.min_by("near", rank("near")).alias("leader"))
 
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = balanced_join(edges, leaders.toDF("a", "leader_a"), "a", "inner")
-    moved = balanced_join(moved, leaders.toDF("b", "leader_b"), "b", "inner", keys_like=edges)
+def _between_leaders(edges: DataFrame, leaders: DataFrame, degrees: KeyLoad) -> DataFrame:
+    moved = balanced_join(edges, leaders.toDF("a", "leader_a"), "a", "inner", keys_like=degrees)
+    moved = balanced_join(moved, leaders.toDF("b", "leader_b"), "b", "inner", keys_like=degrees)
     return moved.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))

@@ -8,6 +8,7 @@ aggregated by the join key, and most lookups are.
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,26 @@ MIN_FILE_ROWS = 10_000
 NARROW_ROW_BYTES = 200
 
 
+class KeyLoad:
+    """How the rows of a table are spread over its keys. It is measured on first use, and can serve many joins."""
+
+    def __init__(self, rows: DataFrame, on: Names, min_piece_rows: int | None = None) -> None:
+        self._rows, self._keys, self._min_piece_rows = rows, as_names(on), min_piece_rows or MIN_PIECE_ROWS
+
+    def pieces(self, keys: list[str]) -> Column | None:
+        """Into how many pieces the rows of each value of `keys` are cut; None if no key needs cutting."""
+        if max(self._pieces_per_slot) == 1:
+            return None
+        return F.get(constant(self._pieces_per_slot, "array<int>"), hash_bucket(len(self._pieces_per_slot), *keys))
+
+    @cached_property
+    def _pieces_per_slot(self) -> list[int]:
+        slots = min(SLOTS_PER_PARTITION * shuffle_partitions(self._rows), MAX_SLOTS)
+        counts = dict(self._rows.groupBy(hash_bucket(slots, *self._keys)).count().collect())
+        piece_rows = max(2 * sum(counts.values()) / slots, self._min_piece_rows)
+        return [math.ceil(counts.get(number, 1) / piece_rows) for number in range(slots)]
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether both Spark's size estimate and a cautious one are within the broadcast threshold."""
     estimate, cautious, threshold = _sizes(df)
@@ -40,25 +61,35 @@ def sized(df: DataFrame) -> DataFrame:
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "left", *, keys_like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Names,
+    how: str = "left",
+    *,
+    keys_like: DataFrame | KeyLoad | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Join rows to a lookup that has one row, or a few, per key.
 
     A lookup that fits is broadcast. Otherwise one pass over the key columns finds the hot keys.
     Their rows are salted over many tasks and only the lookup rows that they need are copied to
     those tasks, which adds at most half of the lookup's size. `keys_like` is a cheaper table to
-    make that pass over, for when `rows` comes out of other joins.
+    make that pass over, for when `rows` comes out of other joins, or a measurement to use again.
+    Of a lookup that is stored `bucketed` by the keys, only the copied rows are shuffled.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
     keys = _checked_keys(rows, lookup, on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    pieces = _pieces_per_key(rows if keys_like is None else keys_like, keys, MIN_PIECE_ROWS)
+    load = keys_like if isinstance(keys_like, KeyLoad) else KeyLoad(rows if keys_like is None else keys_like, keys)
+    pieces = load.pieces(keys)
     if pieces is None:
         return rows.join(sized(lookup), keys, how)
-    copies = sized(_copy(lookup, pieces, "_salt"))
-    return _scatter(rows, pieces, "_salt").join(copies, [*keys, "_salt"], how).drop("_salt")
+    is_salted = pieces > 1 if bucketed else F.lit(True)
+    copies = sized(_copy(lookup.where(is_salted), pieces, "_salt"))
+    salted = _scatter(rows.where(is_salted), pieces, "_salt").join(copies, [*keys, "_salt"], how).drop("_salt")
+    return rows.where(~is_salted).join(sized(lookup), keys, how).union(salted) if bucketed else salted
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
@@ -66,7 +97,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     keys = _checked_keys(left, right, on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys)
-    left_pieces, right_pieces = (_pieces_per_key(side, keys, MIN_PIECE_ROWS) for side in (left, right))
+    left_pieces, right_pieces = (KeyLoad(side, keys).pieces(keys) for side in (left, right))
     salts = []
     if left_pieces is not None:
         left, right = _scatter(left, left_pieces, "_row"), _copy(right, left_pieces, "_row")
@@ -79,14 +110,15 @@ def pair_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
 
 def spread_by(rows: DataFrame, on: Names, *, keys_like: DataFrame | None = None) -> DataFrame:
     """Repartition for a write with one folder per key: a small key makes one file, a large one fills many tasks."""
-    keys, partitions = as_names(on), _shuffle_partitions(rows)
-    pieces = _pieces_per_key(rows if keys_like is None else keys_like, keys, MIN_FILE_ROWS)
+    keys, partitions = as_names(on), shuffle_partitions(rows)
+    pieces = KeyLoad(rows if keys_like is None else keys_like, keys, MIN_FILE_ROWS).pieces(keys)
     if pieces is None:
         return rows.repartition(partitions, *keys)
     return _scatter(rows, pieces, "_salt").repartition(partitions, *keys, "_salt").drop("_salt")
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many partitions a shuffle of this table starts with."""
     settings = df.sparkSession.conf
     before_coalescing = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(before_coalescing or settings.get("spark.sql.shuffle.partitions"))
@@ -114,16 +146,6 @@ def _checked_keys(left: DataFrame, right: DataFrame, on: Names) -> list[str]:
     return keys
 
 
-def _pieces_per_key(rows: DataFrame, keys: list[str], min_rows: int) -> Column | None:
-    """Into how many pieces each key's rows are cut; None if no key needs cutting."""
-    slots = min(SLOTS_PER_PARTITION * _shuffle_partitions(rows), MAX_SLOTS)
-    slot = hash_bucket(slots, *keys)
-    counts = dict(rows.groupBy(slot).count().collect())
-    piece_rows = max(2 * sum(counts.values()) / slots, min_rows)
-    pieces = [math.ceil(counts.get(number, 1) / piece_rows) for number in range(slots)]
-    return F.get(constant(pieces, "array<int>"), slot) if max(pieces) > 1 else None
-
-
 def _scatter(rows: DataFrame, pieces: Column, salt: str) -> DataFrame:
     """Give each row one piece.
 
