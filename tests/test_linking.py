@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listwright.operators import components, linkage, near_names
+from listwright.operators.shape import union_all
 from listwright.plans.duplicates import jobs
 from listwright.sources.contact_tables import CONSUMER_LISTS, PROFILES, load
 from tests.comparison import rows
@@ -119,6 +120,40 @@ def test_linkage_recovers_people_it_was_never_told_about(table):
     assert rows(link(df.orderBy(F.desc("id")).repartition(5)).people) == people
 
 
+def test_namesakes_and_initials_neither_hide_nor_merge_people(table, as_if_large):
+    def household(number, *members):
+        home = f"family{'abcd'[number]}", f"9000{number}"
+        return [(first, *home, street and f"{number} Elm St", *details) for first, street, *details in members]
+
+    old, young = date(1960, 5, 5), date(1990, 6, 6)
+    pair = [(first, None, "pair@mail.example", None, old) for first in ("marianne", "mariane")]
+    probes = [
+        *household(0, *pair, ("peter", True, "pair@mail.example", "0666000000", young)),
+        *household(1, *[(first, None, "alone@mail.example", None, old) for first in ("marianne", "mariane")]),
+        *household(
+            2,
+            ("john", True, "john@mail.example", "0666000002", old),
+            ("jane", True, "jane@mail.example", "0666000002", None),
+            ("j", True, "jane@mail.example", "0666000002", None),
+            ("j", True, None, "0666000002", None),
+        ),
+        *household(3, *[("paul", True, None, "0666000003", born) for born in (old, old, young, young, None)]),
+    ]
+    records = [*probes, *(record for _, record in population(random.Random(3), households=300))]
+    people = rows(link(table(PERSON, *[(number, *record) for number, record in enumerate(records)])).people)
+    keys = [person_key for _, _, person_key, _, _ in people[: len(probes)]]
+    found = [keys.index(key) for key in keys]
+    assert found[:8] == [0, 0, 2, 3, 3, 5, 6, 6] and found[8] in (5, 6)
+    assert found[9:13] == [9, 9, 11, 11] and found[13] in (9, 11)
+
+
+def test_no_person_has_two_birth_dates(spark, large_dir):
+    tables = [load(spark, large_dir, name) for name in (*CONSUMER_LISTS, PROFILES)]
+    records = union_all(df.select(*linkage.person_fields(df)) for df in tables).withColumn("born", F.col("birth"))
+    dates = linkage.link_people(records).people.groupBy("person_key").agg(F.count_distinct("born").alias("dates"))
+    assert dates.where("dates > 1").isEmpty()
+
+
 def test_records_without_details_stay_apart(table):
     blank = [(number, "", None, "00000", "NA", "noemail@signup.example", "0000000000", None) for number in range(50)]
     assert rows(link(table(PERSON, *blank)).people.select("person_records", "match_probability")) == [(1, None)] * 50
