@@ -1,28 +1,37 @@
-"""Copying a table in repeatable batches, so that a stopped copy can go on where it left off."""
+"""Copying tables in steps that last, so that a stopped copy can go on where it left off.
+
+The source is cut into portions of consecutive rows, so each file is read once. Every portion is committed
+on its own as a part of the target, which is an ordinary Parquet table at all times. Nothing is shuffled,
+and the target has about as many files as the source has splits. Only one run may work on a target at a time.
+"""
 
 from __future__ import annotations
 
-import json
+import hashlib
 import logging
-from collections.abc import Iterable
-from itertools import batched
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from listwright.functions.columns import quoted, total
-from listwright.functions.hashing import hash_bucket
-from listwright.operators.reconciliation import require_valid_migration
-from listwright.operators.shape import fan_out
-from listwright.sources import files
-from listwright.sources.tables import literal_table
+from listwright.audit import require
+from listwright.functions.columns import total
+from listwright.functions.hashing import hash_bucket, row_digest
+from listwright.operators.reconciliation import require_valid_migration, validate_migration
+from listwright.operators.shape import Tables, fan_out
+from listwright.session import side_by_side
+from listwright.sources import parts
+from listwright.sources.tables import literal_table, read_table
 
 log = logging.getLogger(__name__)
 
 BATCH, RUN = "batch", "written_by_run"
 DEFAULT_BATCHES = 10
-LEDGER_SCHEMA = f"{BATCH} int, {RUN} int, row_count bigint, key string, batches int, layout string"
+DEFAULT_PORTIONS = 10
+MOVED_SCHEMA = "table_name string, source_rows bigint, target_rows bigint, target_duplicates bigint, kept_rows bigint"
 
 
 def assign_batches(df: DataFrame, key: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -32,94 +41,68 @@ def assign_batches(df: DataFrame, key: str, batches: int = DEFAULT_BATCHES) -> D
     return df.withColumn(BATCH, hash_bucket(batches, key))
 
 
-class BatchCopy:
-    """One run of copying a source to a target folder.
+class _Run:
+    """The portions of a source, and what earlier runs have committed of them."""
 
-    The run writes under `rows/written_by_run=N`, a folder that no earlier run used, and then enters
-    the finished batches in `ledger`. The target consists of the batches in its ledger and nothing
-    else. What a stopped run left of a batch is thereby discarded without deleting a file, and a
-    finished batch is never touched again. Only one run may work on a target at a time.
-    """
+    def __init__(self, source: DataFrame, target: str, portions: int, **settings: object) -> None:
+        self.spark, self.target = source.sparkSession, target
+        self.portions, files = _portions(source, portions)
+        self.plan = {"columns": source.schema.simpleString(), "files": files, "portions": portions, **settings}
+        self.notes = parts.notes(self.spark, target)
+        if any(note["plan"] != self.plan for note in self.notes.values()):
+            raise ValueError(f"{target} was started with another key, batch count, set of columns or source")
+        self.run = max((note["run"] for note in self.notes.values()), default=0) + 1
+        for folder in parts.leftovers(self.spark, target):
+            log.warning("discarding the unfinished rows in %s; the folder can be removed", folder)
 
-    def __init__(self, source: DataFrame, target: str, key: str, batches: int = DEFAULT_BATCHES) -> None:
-        self.spark, self.target, self.key, self.batches = source.sparkSession, target, key, batches
-        self.rows = assign_batches(source, key, batches)
-        self.layout = json.dumps(self.rows.dtypes)
-        self.earlier_runs = files.numbered_folders(self.spark, f"{target}/rows", RUN)
-        self.run = max(self.earlier_runs, default=0) + 1
-        self.folder = f"{target}/rows/{RUN}={self.run}"
-        entries = ledger(self.spark, target)
-        if any((entry.key, entry.batches, entry.layout) != (key, batches, self.layout) for entry in entries):
-            raise ValueError(f"{target} was started with another key, batch count or set of columns")
-        self.finished_by = {entry[BATCH]: entry[RUN] for entry in entries}
-
-    def leftovers(self) -> list[str]:
-        """The folders that earlier runs left unfinished. They are no part of the target, and safe to remove."""
-        folders = {run: f"{self.target}/rows/{RUN}={run}" for run in self.earlier_runs}
-        return [
-            f"{folder}/{BATCH}={batch}"
-            for run, folder in folders.items()
-            for batch in files.numbered_folders(self.spark, folder, BATCH)
-            if self.finished_by.get(batch) != run
-        ]
-
-    def pending(self) -> list[int]:
-        """The batches that are still to be copied."""
-        return [batch for batch in range(self.batches) if batch not in self.finished_by]
-
-    def copy(self, wanted: Iterable[int]) -> None:
-        """Copy those of the batches that are not finished, all in one scan of the source and without a shuffle."""
-        wanted = sorted(set(wanted) - set(self.finished_by))
-        if not all(0 <= batch < self.batches for batch in wanted):
-            raise ValueError(f"batches run from 0 to {self.batches - 1}, got {wanted}")
-        if not wanted:
-            return
-        if set(wanted) & set(files.numbered_folders(self.spark, self.folder, BATCH)):
-            raise RuntimeError("this run failed halfway through one of these batches; start a new run")
-        chosen = F.col(BATCH).isin(wanted)
-        self.rows.where(chosen).write.mode("append").partitionBy(BATCH).parquet(self.folder)
-        written = self.spark.read.schema(self.rows.schema).parquet(self.folder).where(chosen)
-        sizes = dict(written.groupBy(BATCH).count().collect())
-
-        entries = [(batch, self.run, sizes.get(batch, 0), self.key, self.batches, self.layout) for batch in wanted]
-        # One small file, so that the entries appear together or not at all.
-        literal_table(self.spark, entries, LEDGER_SCHEMA).coalesce(1).write.parquet(f"{self.target}/ledger", "append")
-        self.finished_by |= dict.fromkeys(wanted, self.run)
-        for batch in wanted:
-            log.info("finished batch %d of 0..%d with %d rows", batch, self.batches - 1, sizes.get(batch, 0))
+    def commit(self, steps: Sequence[tuple[DataFrame, dict]]) -> None:
+        """Add the rows of each step to the target, with its description. One step's failure costs only that step."""
+        numbered = dict(enumerate(steps, max(self.notes, default=-1) + 1))
 
+        def add(number: int) -> None:
+            rows, description = numbered[number]
+            note = {"plan": self.plan, "run": self.run, **description}
+            parts.add_part(rows, self.target, number, note)
+            self.notes[number] = note
+            log.info("committed %s to %s", description, self.target)
 
-def is_migrated(spark: SparkSession, target: str) -> bool:
-    """Whether a folder is the target of a batch copy, and so has to be read with `read_migrated`."""
-    return files.exists(spark, f"{target}/ledger")
+        side_by_side(self.spark, add, numbered)
 
 
-def ledger(spark: SparkSession, target: str) -> list[Row]:
-    """One entry for each finished batch of a target."""
-    if not is_migrated(spark, target):
-        return []
-    # Should the entries of a run that died while committing them surface later, one run still counts per batch.
-    entries = sorted(spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/ledger").collect())
-    return list({entry.batch: entry for entry in entries}.values())
+class BatchCopy(_Run):
+    """One run of copying a table whose rows are dealt into batches by a key."""
 
+    def __init__(
+        self, source: DataFrame, target: str, key: str, batches: int = DEFAULT_BATCHES, portions: int = DEFAULT_PORTIONS
+    ) -> None:
+        super().__init__(source, target, portions, key=key, batches=batches)
+        self.batches = batches
+        self.rows = assign_batches(source, key, batches).withColumn(RUN, F.lit(self.run))
 
-def read_migrated(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of a target's finished batches, with their `batch` and `written_by_run`."""
-    entries = ledger(spark, target)
-    if not entries:
-        raise ValueError(f"{target} has no finished batch")
-    columns = [*json.loads(entries[0].layout), (RUN, "int")]
-    schema = StructType.fromDDL(", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns))
-    folders = [f"{target}/rows/{RUN}={entry[RUN]}/{BATCH}={entry[BATCH]}" for entry in entries if entry.row_count]
-    if not folders:
-        return literal_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", f"{target}/rows").parquet(*folders).to(schema)
+    def copy(self, wanted: Iterable[int]) -> DataFrame:
+        """Copy what is missing of some batches, and return the target with each row's `batch` and `written_by_run`."""
+        wanted = sorted(set(wanted))
+        if not all(0 <= batch < self.batches for batch in wanted):
+            raise ValueError(f"batches run from 0 to {self.batches - 1}, got {wanted}")
+        done = {(note["portion"], batch) for note in self.notes.values() for batch in note["batches"]}
+        steps, touched = [], set()
+        for portion, in_portion in enumerate(self.portions):
+            if missing := [batch for batch in wanted if (portion, batch) not in done]:
+                rows = self.rows.where(in_portion & F.col(BATCH).isin(missing))
+                steps.append((rows, {"portion": portion, "batches": missing}))
+                touched.update(missing)
+        self.commit(steps)
+
+        copied = parts.read_parts(self.spark, self.target, self.rows.schema)
+        sizes = dict(copied.groupBy(BATCH).count().collect())
+        for batch in sorted(touched):
+            log.info("finished batch %d of 0..%d with %d rows", batch, self.batches - 1, sizes.get(batch, 0))
+        return copied
 
 
 def copy_batch(source: DataFrame, target: str, key: str, batch: int, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Copy one batch unless it is finished, and return the target so far."""
-    BatchCopy(source, target, key, batches).copy([batch])
-    return read_migrated(source.sparkSession, target)
+    return BatchCopy(source, target, key, batches).copy([batch])
 
 
 def migrate_table(
@@ -128,25 +111,69 @@ def migrate_table(
     key: str,
     batches: int = DEFAULT_BATCHES,
     *,
-    batches_per_scan: int | None = None,
+    portions: int = DEFAULT_PORTIONS,
     unique_key: bool = True,
 ) -> DataFrame:
-    """Copy every unfinished batch, validate the target and return it. Running it again changes nothing.
+    """Copy what is missing of every batch, validate the target and return it. Running it again changes nothing.
 
-    By default one scan of the source fills all batches. A smaller `batches_per_scan` scans more
-    often but loses less work to a stop. `AuditError` is raised if the row counts differ or, with
-    `unique_key`, if the target holds a key twice.
+    A stop loses only the portions that were being written. `AuditError` is raised if the row counts
+    differ or, with `unique_key`, if the target holds a key twice.
     """
-    run = BatchCopy(source, target, key, batches)
-    for folder in run.leftovers():
-        log.warning("discarding the unfinished batch in %s; the folder can be removed", folder)
-    for group in batched(run.pending(), batches_per_scan or batches):
-        run.copy(group)
-    migrated = read_migrated(source.sparkSession, target)
+    migrated = BatchCopy(source, target, key, batches, portions).copy(range(batches))
     require_valid_migration(source, migrated, key if unique_key else None)
     return migrated
 
 
+def move_tables(spark: SparkSession, tables: Tables, target: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Copy tables one after the other to `<target>/<name>`, with one portion of each as a batch and no new column.
+
+    Per table the result has its rows on both sides, the target's rows beyond the distinct values of the
+    first column, and the `kept_rows` of earlier runs. `AuditError` is raised if a count differs from the source's.
+    """
+    lines = []
+    for name, source in tables.items():
+        run = _Run(source, f"{target}/{name}", batches)
+        kept = {note["batch"]: number for number, note in run.notes.items()}
+        run.commit([(source.where(rows), {"batch": n}) for n, rows in enumerate(run.portions) if n not in kept])
+
+        copy = read_table(spark, run.target, source.schema)
+        found = validate_migration(source, copy, source.columns[0]).first()
+        same = (found.source_rows, found.source_duplicates) == (found.target_rows, found.target_duplicates)
+        require(same, f"{run.target} must have as many rows and duplicates as its source: {found}")
+        kept_rows = copy.where(F.col(parts.PART).isin(list(kept.values()))).count() if kept else 0
+        lines.append((name, found.source_rows, found.target_rows, found.target_duplicates, kept_rows))
+    return literal_table(spark, lines, MOVED_SCHEMA)
+
+
+def _portions(source: DataFrame, count: int) -> tuple[list[Column], str]:
+    """Conditions that cut a table into even portions in the same way in every run, and a digest of its files.
+
+    Parquet is cut by file and position, so that a portion opens only its own files. Any other source is
+    cut by a hash of the row, and read once per portion.
+    """
+    if count < 1:
+        raise ValueError(f"need at least one portion, got {count}")
+    file, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    try:
+        sizes = sorted(source.groupBy(file).agg(F.max(position) + 1).collect())
+    except AnalysisException:
+        sizes = []
+    if not sizes:
+        return [F.pmod(row_digest(source.columns)[0], F.lit(count)) == number for number in range(count)], ""
+
+    starts = [0, *accumulate(rows for _, rows in sizes)]
+    conditions = [F.lit(True)] * count
+    for number in range(1, count):
+        first_row = starts[-1] * number // count
+        place = bisect_right(starts, first_row) - 1
+        path, offset = sizes[place][0], first_row - starts[place]
+        # Spark skips files only by the parts of a condition that look at nothing but the file.
+        conditions[number - 1] &= (file <= path) & ((file < path) | (position < offset)) if offset else file < path
+        conditions[number] &= (file >= path) & ((file > path) | (position >= offset))
+    listing = "".join(f"{path.rpartition('/')[2]}:{rows}\n" for path, rows in sizes)
+    return conditions, hashlib.sha256(listing.encode()).hexdigest()
+
+
 def batch_balance(df: DataFrame, key: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Per batch, its rows under a numeric key's plain remainder beside its rows and keys under hashing.
 

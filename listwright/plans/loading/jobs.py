@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from listwright.sources.tables import create_table, insert_select, read_table
 from listwright.sources.workspace import output_folder
 
 SUPPLEMENTAL_COLUMNS = (NewColumn("main_interest", "string", "''"), NewColumn("last_verified_at", "timestamp_ntz"))
+# Appended rows name their delivery, so that the record of it is committed together with them.
+DELIVERY = NewColumn("delivery", "string")
 
 
 def ingest_delivery(
@@ -39,12 +42,13 @@ def append_supplemental_emails(
     path = f"{output_folder(spark, output)}/consumer_emails"
     table = table or f"consumer_emails_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
     catalog.create_named_table(main, table, path)
-    target, main_rows = catalog.widen_table(spark, table, SUPPLEMENTAL_COLUMNS), main.count()
-    if target.count() == main_rows:
-        delivery = {"source": F.lit("supplemental"), "loaded_at": F.lit(today).cast("timestamp_ntz")}
-        target = insert_select(supplemental, table, delivery)
-    require_rows(table, target.count(), main_rows + supplemental.count())
-    return target
+    target = catalog.widen_table(spark, table, [*SUPPLEMENTAL_COLUMNS, DELIVERY])
+    delivery = F.lit(EMAIL_LISTS[1])
+    if target.where(F.col(DELIVERY.name) == delivery).isEmpty():
+        stamps = {"source": F.lit("supplemental"), "loaded_at": F.lit(today).cast("timestamp_ntz")}
+        target = insert_select(supplemental, table, {**stamps, DELIVERY.name: delivery})
+    require_rows(table, target.count(), main.count() + supplemental.count())
+    return target.drop(DELIVERY.name)
 
 
 def batch_balance(spark: SparkSession, data_dir: str, batches: int = migration.DEFAULT_BATCHES) -> DataFrame:
@@ -58,14 +62,22 @@ def migrate(
     target: str,
     key: str,
     batches: int = migration.DEFAULT_BATCHES,
-    batches_per_scan: int | None = None,
+    portions: int = migration.DEFAULT_PORTIONS,
     repeated_keys: bool = False,
 ) -> DataFrame:
     """Copy any table in batches, going on after an earlier stop, and fail if a row was lost or doubled."""
     rows = read_table(spark, source)
-    return migration.migrate_table(
-        rows, target, key, batches, batches_per_scan=batches_per_scan, unique_key=not repeated_keys
-    )
+    return migration.migrate_table(rows, target, key, batches, portions=portions, unique_key=not repeated_keys)
+
+
+def migrate_tables(
+    spark: SparkSession, sources: Sequence[str], target: str, batches: int = migration.DEFAULT_BATCHES
+) -> DataFrame:
+    """Move any tables, given by path or catalog name, into one folder. After a crash, run it again to go on."""
+    tables = {source.rstrip("/").rpartition("/")[2].removesuffix(".parquet"): source for source in sources}
+    if len(tables) < len(sources):
+        raise ValueError(f"two of {sources} would get the same name in the target")
+    return migration.move_tables(spark, {name: read_table(spark, at) for name, at in tables.items()}, target, batches)
 
 
 def migrate_batch(
@@ -90,19 +102,15 @@ def migrate_consumer_emails(spark: SparkSession, data_dir: str, output: str | No
     return reconciliation.compare_counts(source, copy, "record_id")
 
 
-def _read_copy(spark: SparkSession, target: str) -> DataFrame:
-    return migration.read_migrated(spark, target) if migration.is_migrated(spark, target) else read_table(spark, target)
-
-
 def validate_copy(spark: SparkSession, source: str, target: str, key: str) -> DataFrame:
     """Say whether a copy of any table has as many rows as its source and no key twice."""
-    return reconciliation.validate_migration(read_table(spark, source), _read_copy(spark, target), key)
+    return reconciliation.validate_migration(read_table(spark, source), read_table(spark, target), key)
 
 
 def reconcile_copy(spark: SparkSession, source: str, target: str, key: str, output: str | None = None) -> DataFrame:
     """List the keys in which a copy differs from its source, and write a repaired copy that is checked again."""
     folder = output_folder(spark, output)
-    original, copy = read_table(spark, source), _read_copy(spark, target)
+    original, copy = read_table(spark, source), read_table(spark, target)
     differences = create_table(reconciliation.row_differences(original, copy, key), f"{folder}/differences")
     repaired = create_table(reconciliation.repair_rows(original, copy, differences, key), f"{folder}/repaired")
     remaining = reconciliation.row_differences(original, repaired, key).count()

@@ -17,9 +17,9 @@ from listwright.operators.shape import counts, per_table, stack
 from listwright.sources.contact_tables import (
     BUSINESS_LISTS,
     CONSUMER_LISTS,
+    CONTACT_TABLES,
     PHONE_VERSIONS,
     PROFILES,
-    SCHEMAS,
     SNAPSHOT_DAY,
     load,
     load_all,
@@ -27,7 +27,7 @@ from listwright.sources.contact_tables import (
     load_as_stored,
 )
 from listwright.sources.jdbc import scan_jdbc
-from listwright.sources.tables import create_table, read_table
+from listwright.sources.tables import create_table, literal_table, read_table
 from listwright.sources.workspace import output_folder
 
 # The format that a column of this name must have, in any table.
@@ -38,8 +38,7 @@ FORMATS = {
     "zip5": values.ZIP_FORMAT,
     "sic_code": values.SIC_FORMAT,
 }
-# Headers in the profile vendor's files that differ from the column names.
-PROFILE_HEADERS = {"phone_number": "PHONE", "net_worth_segment": "NET_WORTH"}
+CHECKLIST_SCHEMA = "check_name string, table_name string, total_rows bigint, failed_rows bigint, failed_pct double"
 
 
 def standing_checklist(today: date) -> dict[str, list[Check]]:
@@ -72,19 +71,22 @@ def quality_checklist_run(
     checklist: Mapping[str, Sequence[Check]] | None = None,
 ) -> DataFrame:
     """Count the rows that fail each check of a checklist, with one scan per table."""
-    checklist = checklist or standing_checklist(today)
+    checklist = standing_checklist(today) if checklist is None else checklist
+    if not any(checklist.values()):
+        return literal_table(spark, [], CHECKLIST_SCHEMA)
     return checks.run_checklist(load_all(spark, data_dir, *checklist), checklist)
 
 
 def profile_all_tables(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Ask the seven profiling questions of every column of every narrow table."""
-    tables = load_all_as_stored(spark, data_dir, *[name for name in SCHEMAS if name != PROFILES])
+    tables = load_all_as_stored(spark, data_dir, *[name for name in CONTACT_TABLES if name != PROFILES])
     return column_profile.profile_tables(tables, FORMATS, today=today)
 
 
 def profile_wide_reference(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Ask the seven profiling questions of the several hundred columns of the bought profiles."""
-    return column_profile.profile_table(load_as_stored(spark, data_dir, PROFILES), FORMATS, PROFILE_HEADERS, today)
+    profiles = load_as_stored(spark, data_dir, PROFILES)
+    return column_profile.profile_table(profiles, FORMATS, values.PROFILE_HEADERS, today)
 
 
 def profile_any_table(spark: SparkSession, table: str, today: date | None = None) -> DataFrame:
@@ -94,12 +96,12 @@ def profile_any_table(spark: SparkSession, table: str, today: date | None = None
 
 def dead_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that nobody can target on because they are empty, placeholders or constant."""
-    return column_profile.dead_columns(load_all_as_stored(spark, data_dir, *SCHEMAS))
+    return column_profile.dead_columns(load_all_as_stored(spark, data_dir, *CONTACT_TABLES))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tables with their sizes and the grand total."""
-    return profile.table_inventory(load_all_as_stored(spark, data_dir, *SCHEMAS))
+    return profile.table_inventory(load_all_as_stored(spark, data_dir, *CONTACT_TABLES))
 
 
 def fill_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +115,7 @@ def deliverability_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     usable, result = holds(contacts.is_usable_email()), F.col("mxcheck")
     outcomes = {
         "unusable_rows": ~usable,
+        "unchecked_rows": usable & ~holds(result.isin(values.MX_DOUBTFUL, values.MX_DELIVERABLE)),
         "doubtful_rows": usable & (result == values.MX_DOUBTFUL),
         "deliverable_rows": usable & (result == values.MX_DELIVERABLE),
     }

@@ -41,7 +41,16 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def side_by_side[T](spark: SparkSession, work: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which therefore reach no job that runs beside it."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if session.conf.get(name, None) != value}
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
+def side_by_side[K, T](spark: SparkSession, work: Callable[[K], T], names: Iterable[K]) -> dict[K, T]:
     """Do independent work on several tables at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as threads:
         running = {name: threads.submit(inheritable_thread_target(spark)(work), name) for name in names}

@@ -22,7 +22,7 @@ _PHONE_LINE = """phone_id bigint, phone_number string, email_address string, fir
     address string, city string, state string, zip5 string, latitude double, longitude double, carrier string,
     gender string, ownrent string, hhincome int, dnc string, uploaded_date date"""
 
-SCHEMAS = {
+_CONTACT_SCHEMAS = {
     "consumer_emails": f"{_SIGNUP}, source string, sourced_at timestamp_ntz, loaded_at timestamp_ntz",
     "consumer_emails_supp": f"""{_SIGNUP}, interest_ids string, main_interest string, sub_interest string,
         sourced_at timestamp_ntz, last_verified_at timestamp_ntz""",
@@ -55,7 +55,13 @@ SCHEMAS = {
     "crm_customers": """customer_id bigint, company_name string, email_address string, state string,
         is_active boolean, loaded_at timestamp_ntz""",
 }
+SCHEMAS = _CONTACT_SCHEMAS | {
+    "campaign_sends": """send_id bigint, campaign_id bigint, recipient_id bigint, channel string, segment string,
+        destination string, sent_date date, cost_cents int, outcome string""",
+    "campaign_sales": "sale_id bigint, recipient_id bigint, sale_date date, amount_cents int",
+}
 
+CONTACT_TABLES = tuple(_CONTACT_SCHEMAS)
 EMAIL_LISTS = ("consumer_emails", "consumer_emails_supp")
 CONSUMER_LISTS = (*EMAIL_LISTS, "consumer_phones", "postal_consumers")
 BUSINESS_LISTS = ("business_contacts", "business_contacts_supp")

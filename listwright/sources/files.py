@@ -1,8 +1,9 @@
-"""Read-only questions about folders on any file system that the session can reach."""
+"""Folders and small files on any file system that the session can reach."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +19,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
-    """The numbers N of the entries called `name=N` in a folder, ascending; none if it is absent."""
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, ascending; none if it is absent."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    entries = (status.getPath().getName() for status in file_system.listStatus(location))
-    matches = (re.fullmatch(rf"{re.escape(name)}=([0-9]+)", entry) for entry in entries)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers N of the entries called `name=N` in a folder, ascending."""
+    matches = (re.fullmatch(rf"{re.escape(name)}=([0-9]+)", entry) for entry in entries(spark, path))
     return sorted(int(match[1]) for match in matches if match)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file. An existing one is never overwritten."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that must be free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")

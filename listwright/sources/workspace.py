@@ -39,11 +39,16 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return folder
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """The one folder with all intermediate tables of this application. It can be expired whole once that has ended."""
+    return f"{shared_folder(spark)}/stages-{spark.sparkContext.applicationId}"
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate result to the shared folder and continue from the files.
 
     The result is computed once, outlives lost executors, and has a size that joins can check.
     """
-    path = new_folder(df.sparkSession, purpose)
+    path = f"{stage_folder(df.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

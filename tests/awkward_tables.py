@@ -25,8 +25,8 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-UNIQUE_IDS = ("business_contacts_supp", "crm_customers")
-NEVER_NULL = ("loaded_at", "fax_list")
+UNIQUE_IDS = ("business_contacts_supp", "crm_customers", "campaign_sends")
+NEVER_NULL = ("loaded_at", "fax_list", "campaign_id")
 
 JUNK = ["", " ", "-", "NA", " NA ", "Na", "null", "NULL", "Null", "12345", " 42 ", "0000000000"]
 PHONES = ["", " ", "0000000000", "1111111111", "2147483647", "555010", "5550100001\n", "(555) 010-0001", "５" * 10]
@@ -97,7 +97,17 @@ VALUES = {
     "dnf": ([0], [0, 1]),
     "mxcheck": ([1], [6, 10, -1]),
     "is_active": ([True], [False]),
+    "campaign_id": ([1, 2, 3], [-1]),
+    "recipient_id": (list(range(40)), [0]),
+    "channel": (["email", "email", "sms", "phone", "fax", "mail"], ["", " ", "EMAIL", "email", "fax"]),
+    "outcome": (["delivered", "bounced"], ["", "Bounced", "deferred", "complaint"]),
+    "cost_cents": ([4, 65], AMOUNTS),
+    "amount_cents": ([1, 999, 2500, -999], [-2147483648, 0, 2147483646, 2147483647]),
 }
+VALUES["destination"] = (
+    [value for name in ("email_address", "phone_number", "fax_number") for value in VALUES[name][0][:20]],
+    [*EMAILS, *PHONES, " P1@Mail.Example ", " 0555010001"],
+)
 BY_TYPE = {"string": (["A", "B", "b"], JUNK), "date": (DAYS, DAYS), "timestamp_ntz": (TIMES, TIMES)}
 # Lifestyle flags: a constant one, an empty one, a placeholder one, and all the others.
 FLAGS = {"interest_001": ["Y"], "interest_002": ["", None], "interest_003": ["00000", "", None]}

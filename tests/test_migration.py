@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from listwright.audit import AuditError
 from listwright.operators import migration, reconciliation
 from listwright.plans.loading import jobs
+from listwright.session import configured
+from listwright.sources import files, parts
 from listwright.sources.contact_tables import load
 from listwright.sources.tables import create_table
 from tests.comparison import rows
@@ -38,24 +40,23 @@ def test_migration_is_an_exact_copy_in_balanced_batches(spark, request, folder,
     assert caplog.text.count("finished batch") == 10
 
 
-def test_restart_ignores_the_leftovers_of_a_run_that_died_before_its_ledger_entry(spark, tmp_path, monkeypatch):
+def test_restart_ignores_the_leftovers_of_a_run_that_died_before_its_commit(spark, tmp_path, monkeypatch):
     source, target = spark.range(1000).union(spark.range(10)), str(tmp_path)
     first_run = migration.BatchCopy(source, target, "id")
-    first_run.copy(range(4))
+    finished = rows(first_run.copy(range(4)))
 
     def die(*_):
         raise ConnectionError
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(migration, "literal_table", die)
+        patched.setattr(files, "rename", die)
         first_run.copy([4])
-    assert list(tmp_path.glob("rows/written_by_run=1/batch=4/*.parquet"))
-    with pytest.raises(RuntimeError, match="new run"):
-        first_run.copy([4])
-    assert migration.BatchCopy(source, target, "id").leftovers() == [f"{target}/rows/written_by_run=1/batch=4"]
-    after_first = files_of(tmp_path / "rows")
+    assert rows(spark.read.parquet(*parts.leftovers(spark, target)).select("batch").distinct()) == [(4,)]
+    assert rows(spark.read.parquet(target).drop(parts.PART)) == finished
+    after_first = files_of(tmp_path)
 
-    copy = migration.migrate_table(source, target, "id", batches_per_scan=4, unique_key=False)
+    copy = migration.migrate_table(source, target, "id", unique_key=False)
+    assert rows(spark.read.parquet(target).select("id")) == rows(source)
     assert rows(copy.select("id")) == rows(source)
     assert rows(copy.select("batch", "written_by_run").distinct()) == [(n, 1 if n < 4 else 2) for n in range(10)]
     after_second = files_of(tmp_path)
@@ -65,6 +66,39 @@ def test_restart_ignores_the_leftovers_of_a_run_that_died_before_its_ledger_entr
     assert files_of(tmp_path) == after_second
 
 
+def test_a_default_run_that_fails_on_the_last_row_keeps_its_earlier_work(spark, tmp_path):
+    source, target = create_table(spark.range(1000, numPartitions=3), f"{tmp_path}/source"), f"{tmp_path}/target"
+    rigged = source.withColumn("same", F.when(F.col("id") == 999, F.raise_error("late")).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="late"):
+        migration.migrate_table(rigged, target, "id", batches=20)
+    assert rows(spark.read.parquet(target).select("id")) == rows(spark.range(900))
+    copy = migration.migrate_table(source.withColumn("same", F.col("id")), target, "id", batches=20)
+    assert rows(copy.groupBy("written_by_run").count()) == [(1, 900), (2, 100)]
+
+
+def test_each_portion_opens_only_its_own_files_and_batches_add_none(spark, tmp_path):
+    source = create_table(spark.range(3000, numPartitions=30), f"{tmp_path}/source")
+    run = migration.BatchCopy(source, f"{tmp_path}/target", "id", batches=20)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert [source.where(portion).rdd.getNumPartitions() for portion in run.portions] == [3] * 10
+    run.copy(range(20))
+    assert len(list(tmp_path.glob("target/*/*.parquet"))) <= 30
+
+
+def test_moving_tables_keeps_finished_ones_and_refuses_a_changed_source(spark, table, tmp_path):
+    sources = [f"{tmp_path}/one.parquet", f"{tmp_path}/none"]
+    one = create_table(table("id int, v string", (1, ""), (1, None), (None, "a"), (2, "b")), sources[0])
+    create_table(table("id int"), sources[1])
+    assert rows(jobs.migrate_tables(spark, sources[:1], f"{tmp_path}/db")) == [("one", 4, 4, 2, 0)]
+    written = files_of(tmp_path / "db" / "one")
+    assert rows(jobs.migrate_tables(spark, sources, f"{tmp_path}/db")) == [("none", 0, 0, 0, 0), ("one", 4, 4, 2, 4)]
+    assert files_of(tmp_path / "db" / "one") == written
+    assert rows(spark.read.parquet(f"{tmp_path}/db/one").drop(parts.PART)) == rows(one)
+    one.write.parquet(sources[0], "append")
+    with pytest.raises(ValueError, match="or source"):
+        jobs.migrate_tables(spark, sources, f"{tmp_path}/db")
+
+
 def test_a_task_that_fails_halfway_doubles_no_row(spark, tmp_path):
     @F.udf("bigint")
     def flaky(number):
