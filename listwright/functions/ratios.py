@@ -13,6 +13,12 @@ def wide(count: ColumnOrName) -> Column:
     return as_column(count).cast("decimal(38,0)")
 
 
+def as_bigint(count: str) -> Column:
+    """A `wide` column as a bigint. Where it does not fit, the query fails with the exact count."""
+    problem = F.concat(F.lit(f"{count} is "), F.col(count).cast("string"), F.lit(", which does not fit in a bigint"))
+    return F.when(F.col(count) > 2**63 - 1, F.raise_error(problem)).otherwise(F.col(count).try_cast("bigint"))
+
+
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The nearest whole number, halves away from zero; null when the denominator is zero."""
     top, bottom = wide(numerator), wide(denominator)

@@ -46,14 +46,12 @@ def best_profiles(profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return matchable(profiles).groupBy(*IDENTITY).agg(_least(attributes).alias("profile"))
 
 
-def enrich_once(contacts: DataFrame, best: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def enrich_once(contacts: DataFrame, best: DataFrame, *, bucketed: bool = False) -> DataFrame:
     """Every contact row exactly once, with its `profile` out of `best_profiles`, or null.
 
-    A stream of contacts needs `keys_like`, a table at rest in which to look for hot identities.
+    Profiles that are stored `bucketed` by identity are not shuffled, even if the contacts have hot identities.
     """
-    keyed = with_identity(contacts)
-    measured = keyed if keys_like is None else with_identity(keys_like)
-    return _without_identity(balanced_join(keyed, best, IDENTITY, keys_like=measured), contacts)
+    return _without_identity(balanced_join(with_identity(contacts), best, IDENTITY, bucketed=bucketed), contacts)
 
 
 def enrich_with_fallback(contacts: DataFrame, profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -112,6 +110,21 @@ def pooled_match_rate(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def match_rate_after(contacts: DataFrame, enriched: DataFrame, row_id: str, by: str = "state") -> DataFrame:
+    """The `match_rate` per value of one column, from the result of `enrich` instead of another join.
+
+    `row_id` is a column of both tables that differs in every contact row.
+    """
+    group = defects.or_empty(by).alias(by)
+    listed = contacts.groupBy(group).agg(F.count("*").alias("contact_rows"), F.count("*").alias("total_records"))
+    matched = enriched.groupBy(group).agg(
+        F.count("*").alias("matched_records"),
+        F.count_distinct(row_id).alias("matched_contacts"),
+        (F.count("*") - F.count_distinct(row_id)).alias("total_records"),
+    )
+    return pooled_match_rate(listed.unionByName(matched, allowMissingColumns=True), [by])
+
+
 def match_rate_by(contacts: DataFrame, profiles: DataFrame, by: str = "state", within: Sequence[str] = ()) -> DataFrame:
     """`match_rate` per value of one column, ranked best first in `<by>_rank` inside each `within` group."""
     rates = match_rate(contacts.withColumn(by, defects.or_empty(by)), profiles, [*within, by])
@@ -164,7 +177,7 @@ def unmatched_reasons(contacts: DataFrame, profiles: DataFrame, by: str = "state
 def key_contamination(profiles: DataFrame, contacts: DataFrame, placeholders: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per join column and placeholder: its rows on each side and the `false_pairs` a join would make of them.
 
-    The pairs are null if they are too many for 64 bits.
+    The pairs can exceed 64 bits, so they are exact decimals.
     """
     suspects = [(column, value) for column, stand_ins in placeholders.items() for value in stand_ins]
     tally = counts({f"_{place}": F.col(column) == value for place, (column, value) in enumerate(suspects)})
@@ -182,7 +195,7 @@ def key_contamination(profiles: DataFrame, contacts: DataFrame, placeholders: Ma
             profile_rows.alias("reference_rows"),
             pct(profile_rows, total("total_rows", where=in_profiles)).alias("reference_pct"),
             contact_rows.alias("contact_rows"),
-            (wide(profile_rows) * contact_rows).try_cast("bigint").alias("false_pairs"),
+            (wide(profile_rows) * contact_rows).alias("false_pairs"),
         )
     )
 

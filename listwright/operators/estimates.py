@@ -18,6 +18,7 @@ from listwright.operators.shape import fan_out, named
 LANES = 128
 # Each lane is summed up by this many evenly spaced quantiles.
 QUANTILE_STEPS = 2000
+QUANTILE_SKETCH_SIZE = 16_384
 
 
 def _in_lanes(df: DataFrame, by: Sequence[str]) -> GroupedData:
@@ -38,10 +39,12 @@ def distinct_estimate(sketches: str) -> Column:
 
 
 def approximate_quantiles(df: DataFrame, by: Sequence[str], value: str, percentiles: Sequence[int]) -> DataFrame:
-    """Per group with values and per `percentile`: `value_count` and an actual value within 0.05% of that rank."""
+    """Per group and `percentile` of whole numbers: `value_count` and an actual value within 0.05% of that rank."""
     steps = constant([(step + 0.5) / QUANTILE_STEPS for step in range(QUANTILE_STEPS)], "array<double>")
+    # Unlike `percentile_approx`, this sketch does not pass whole numbers through doubles.
+    sketch = F.kll_sketch_agg_bigint(value, QUANTILE_SKETCH_SIZE)
     lanes = _in_lanes(df.dropna(subset=value), by).agg(
-        F.count("*").alias("_weight"), F.percentile_approx(value, steps, 2 * QUANTILE_STEPS).alias("_steps")
+        F.count("*").alias("_weight"), F.kll_sketch_get_quantile_bigint(sketch, steps).alias("_steps")
     )
     group = Window.partitionBy(*by)
     points = (

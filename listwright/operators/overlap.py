@@ -1,7 +1,7 @@
 """How far two tables share a key.
 
 Pairs of rows are counted as products of per-key counts and never produced, so a key with a billion
-rows on each side costs no more than any other. A number of pairs beyond 64 bits is shown as null.
+rows on each side costs no more than any other. They can exceed 64 bits, so they are exact decimals.
 """
 
 from __future__ import annotations
@@ -39,12 +39,17 @@ def hash_sample(df: DataFrame, key: ColumnOrName, one_in: int = 100, bucket: int
 def exact_overlap(main: DataFrame, other: DataFrame, key: ColumnOrName) -> DataFrame:
     """One row with the distinct non-empty keys of each side, the shared ones and the rows a join would give."""
     filled = is_filled(key)
+    return overlap_of_counts(count_both(main.where(filled), other.where(filled), as_column(key).alias("key")))
+
+
+def overlap_of_counts(per_key: DataFrame) -> DataFrame:
+    """The `exact_overlap` of two tables from their `count_both`."""
     in_main, in_other = F.col("main_rows") > 0, F.col("other_rows") > 0
-    overlap = count_both(main.where(filled), other.where(filled), as_column(key).alias("key")).agg(
+    overlap = per_key.agg(
         F.count_if(in_main).alias("main_keys"),
         F.count_if(in_other).alias("other_keys"),
         F.count_if(in_main & in_other).alias("shared_keys"),
-        total(wide("main_rows") * F.col("other_rows")).try_cast("bigint").alias("row_pairs"),
+        total(wide("main_rows") * F.col("other_rows")).alias("row_pairs"),
     )
     return overlap.withColumn("overlap_pct", pct("shared_keys", "other_keys"))
 
@@ -63,6 +68,6 @@ def sampled_overlap(
     return count_both(main.where(counted), other.where(counted), sampled_key).agg(
         total("main_rows").alias("main_rows"),
         total("other_rows").alias("other_rows"),
-        pairs.try_cast("bigint").alias("sample_pairs"),
-        (pairs * one_in).try_cast("bigint").alias("overlap_estimate"),
+        pairs.alias("sample_pairs"),
+        (pairs * one_in).alias("overlap_estimate"),
     )

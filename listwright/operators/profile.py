@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, StructField
 
 from listwright.functions import contacts, defects, values
 from listwright.functions.columns import holds
@@ -15,7 +15,7 @@ from listwright.functions.hashing import hash_bucket
 from listwright.functions.ratios import pct, wide
 from listwright.operators.checks import check_empty, run_checks
 from listwright.operators.estimates import approximate_quantiles
-from listwright.operators.shape import Tables, counts, named, per_table, with_total
+from listwright.operators.shape import Tables, counts, fan_out, named, per_table, with_total
 from listwright.sources.tables import literal_table
 
 COLUMN = ("table_name", "column_name")
@@ -41,6 +41,34 @@ def profile_empty(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return report.toDF("column_name", "total_rows", "empty_rows", "empty_pct")
 
 
+def profile_gaps(df: DataFrame, headers: Mapping[str, str], today: date | None = None) -> DataFrame:
+    """Per column, the rows without a value: the `empty_rows`, and the `placeholder_rows` that only look filled.
+
+    Placeholders are amounts that are zero, negative or overflowed, dates that are 1970-01-01 or lie ahead, and
+    text that is spaces, a word for "no value" or a leaked header: the column's name or its entry in `headers`.
+    """
+
+    def is_placeholder(field: StructField) -> Column:
+        name = field.name
+        if isinstance(field.dataType, NumericType):
+            return (F.col(name) <= 0) | defects.is_overflow(name)
+        if isinstance(field.dataType, DateType):
+            return defects.is_epoch(name) | defects.is_future(name, today)
+        return defects.is_junk(name, ["", *values.JUNK_TOKENS]) | defects.is_header(name, [name, headers.get(name, name)])
+
+    lines = [
+        {
+            "column_name": F.lit(field.name),
+            "total_rows": F.count("*"),
+            "empty_rows": F.count_if(defects.is_blank(field.name)),
+            "placeholder_rows": F.count_if(defects.is_filled(field.name) & is_placeholder(field)),
+        }
+        for field in df.schema
+    ]
+    unknown = F.col("empty_rows") + F.col("placeholder_rows")
+    return df.select(fan_out(lines)).withColumns({"unknown_rows": unknown, "unknown_pct": pct(unknown, "total_rows")})
+
+
 def fill_rate_by_source(df: DataFrame, source: str, columns: Mapping[str, str]) -> DataFrame:
     """Per source, largest first: `total_records` and `<label>_fill_pct` for each labelled column."""
     rates = {f"{label}_fill_pct": pct(F.count_if(defects.is_filled(c)), F.count("*")) for label, c in columns.items()}

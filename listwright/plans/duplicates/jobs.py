@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from listwright.audit import require
 from listwright.functions import contacts, defects, values
 from listwright.functions.columns import total
+from listwright.functions.ratios import as_bigint
 from listwright.operators import components, duplicates, linkage, overlap, versions
 from listwright.operators.compliance import compliance_filter
 from listwright.operators.shape import latest_first, per_table, pool, stack
@@ -117,7 +118,7 @@ def email_overlap_exact(spark: SparkSession, data_dir: str) -> DataFrame:
         for pair, lists in {"consumer": EMAIL_LISTS, "business": BUSINESS_LISTS}.items()
     }
     names = {"main_keys": "main_addresses", "other_keys": "supp_addresses", "shared_keys": "shared_addresses"}
-    return stack(overlaps, "pair_name").withColumnsRenamed(names)
+    return stack(overlaps, "pair_name").withColumnsRenamed(names).withColumn("row_pairs", as_bigint("row_pairs"))
 
 
 def aligned_email_sample(
@@ -133,7 +134,8 @@ def sampled_email_overlap(spark: SparkSession, data_dir: str, one_in: int = 100)
     """Estimate the overlap of the email lists from the aligned sample, leaving out the filler address."""
     real = F.col("email_address") != values.FILLER_EMAIL
     main, supp = (df.where(real) for df in load_all(spark, data_dir, *EMAIL_LISTS).values())
-    return overlap.sampled_overlap(main, supp, "email_address", one_in).withColumnRenamed("other_rows", "supp_rows")
+    sampled = overlap.sampled_overlap(main, supp, "email_address", one_in).withColumnRenamed("other_rows", "supp_rows")
+    return sampled.withColumns({name: as_bigint(name) for name in ("sample_pairs", "overlap_estimate")})
 
 
 def phone_version_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.audit import require_rows
-from listwright.functions import contacts, defects, demographics
+from listwright.functions import contacts, defects, demographics, values
+from listwright.functions.ratios import as_bigint
 from listwright.operators import classifiers, enrichment, identity, near_names, profile
 from listwright.operators.joins import spread_by
 from listwright.operators.shape import pool
+from listwright.session import side_by_side
 from listwright.sources.catalog import create_bucketed_table
 from listwright.sources.contact_tables import INTERESTS, PROFILES, SNAPSHOT_DAY, WEALTH_ATTRIBUTES, load, load_all
 from listwright.sources.tables import create_table, literal_table, read_table
-from listwright.sources.workspace import output_folder
+from listwright.sources.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -47,22 +49,34 @@ def store_by_identity(spark: SparkSession, source: str, name: str, path: str, bu
 def join_key_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the false matches that placeholders would cause in a join on phone number or ZIP."""
     signups, profiles = _with_profiles(spark, data_dir, "consumer_emails")
-    return enrichment.key_contamination(profiles, signups, enrichment.JOIN_PLACEHOLDERS)
+    report = enrichment.key_contamination(profiles, signups, enrichment.JOIN_PLACEHOLDERS)
+    return report.withColumn("false_pairs", as_bigint("false_pairs"))
 
 
 def enrich_phone_contacts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the phone contacts that have a profile, with net worth, credit rating and home ownership.
 
-    The unusable keys of both tables are reported before the join and the match rates after it.
+    The unusable keys of both tables are reported before the join and the match rates after it. Each raw
+    table is read once, for its normalized keys and a few columns, and the rates are counted on the result.
     """
     folder = output_folder(spark, output)
-    tables = load_all(spark, data_dir, "consumer_phones", PROFILES)
+    shown = ["phone_id", "email_address", "state"]
+    needed = {
+        "consumer_phones": [*shown, "phone_number", F.monotonically_increasing_id().alias("contact_row")],
+        PROFILES: WEALTH_ATTRIBUTES,
+    }
+
+    def keyed(name: str) -> DataFrame:
+        return stage(identity.with_identity(load(spark, data_dir, name)).select(*identity.IDENTITY, *needed[name]), name)
+
+    tables = side_by_side(spark, keyed, needed)
     phones, profiles = tables.values()
     create_table(enrichment.identity_defects(tables), f"{folder}/key_defects")
-    enriched = create_table(enrichment.enrich(phones, profiles, WEALTH_ATTRIBUTES), f"{folder}/enriched_phones")
-    by_state = create_table(enrichment.match_rate_by(phones, profiles), f"{folder}/match_rate_by_state")
-    create_table(enrichment.pooled_match_rate(by_state), f"{folder}/match_rate")
-    return enriched.select("phone_id", "email_address", "state", *WEALTH_ATTRIBUTES)
+    pairs = enrichment.enrich(phones, profiles, WEALTH_ATTRIBUTES).drop(*identity.IDENTITY)
+    enriched = create_table(pairs, f"{folder}/enriched_phones")
+    rates = create_table(enrichment.match_rate_after(phones, enriched, "contact_row"), f"{folder}/match_rate_by_state")
+    create_table(enrichment.pooled_match_rate(rates), f"{folder}/match_rate")
+    return enriched.select(*shown, *WEALTH_ATTRIBUTES)
 
 
 def enrich_postal_national(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -129,13 +143,14 @@ def lifestyle_segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.interest_audiences(*_with_profiles(spark, data_dir, "postal_consumers"), INTERESTS, marketable)
 
 
-def enriched_attribute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each financial attribute is empty for matched postal contacts: a match is not yet a value."""
+def enriched_attribute_gaps(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+    """Show how often matched postal contacts get an empty or placeholder attribute: a match is not yet a value."""
     attributes = ["net_worth_segment", "credit_rating", "hhincome", *HOUSEHOLD_ATTRIBUTES]
     postal, profiles = _with_profiles(spark, data_dir, "postal_consumers")
     best = enrichment.best_profiles(profiles, ["person_id", *attributes])
     enriched = enrichment.enrich_once(postal.select("first_name", "last_name", "zip5"), best)
-    return profile.profile_empty(enriched.dropna(subset="profile").select("profile.*"), attributes)
+    matched = enriched.dropna(subset="profile").select("profile.*").drop("person_id")
+    return profile.profile_gaps(matched, values.PROFILE_HEADERS, today)
 
 
 def _store_predictions(predictions: DataFrame, label: str, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listwright.functions import values
+from listwright.functions.ratios import as_bigint
 from listwright.operators import duplicates, overlap, versions
 from listwright.operators.shape import latest_first
 from listwright.plans.duplicates import jobs
@@ -57,6 +58,13 @@ def test_blank_keys_pair_up_only_on_request(table):
     assert rows(overlap.sampled_overlap(one, other, "k", one_in=1, match_blank=True)) == [(4, 4, 7, 7)]
 
 
+def test_pairs_beyond_64_bits_stay_exact_and_are_named_where_they_do_not_fit(table):
+    found = overlap.overlap_of_counts(table("main_rows bigint, other_rows bigint", (4 * 10**9, 4 * 10**9), (1, 3)))
+    assert found.first().row_pairs == 16 * 10**18 + 3
+    with pytest.raises(Exception, match="row_pairs is 16000000000000000003, which does not fit"):
+        found.select(as_bigint("row_pairs")).collect()
+
+
 def test_sample_buckets_are_disjoint_and_complete(spark):
     picked = [row.id for bucket in range(4) for row in overlap.hash_sample(spark.range(500), "id", 4, bucket).collect()]
     assert sorted(picked) == list(range(500))

@@ -27,3 +27,9 @@ def test_quantiles_of_lanes_that_differ_in_size_and_spread(spark):
         first, last, slack = bisect_left(ordered, value) + 1, bisect_right(ordered, value), 0.0005 * count + 1
         assert count == len(ordered) and first <= last
         assert first - slack <= count * percentile / 100 <= last + slack
+
+
+def test_quantiles_are_actual_values_beyond_the_precision_of_doubles(table):
+    amounts = table("g int, v bigint", (1, 2**53 + 1), (1, 999_999_999_999_999_999))
+    found = estimates.approximate_quantiles(amounts, ["g"], "v", [25, 99])
+    assert rows(found.select("v")) == [(2**53 + 1,), (999_999_999_999_999_999,)]
