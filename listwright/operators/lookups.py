@@ -47,6 +47,12 @@ def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return one_per_key(rows, LOOKUP_KEY, ["_new"], action.alias("action"), greatest=True).drop("_new")
 
 
+def winning_changes(stored: DataFrame, changes: DataFrame, prefer: Sequence[str]) -> DataFrame:
+    """For each key of `changes`, the greater of its new and its stored row, as `build_lookup` ranks them."""
+    rivals = stored.join(sized(changes.select(LOOKUP_KEY)), LOOKUP_KEY, "left_semi")
+    return one_per_key(rivals.unionByName(changes), LOOKUP_KEY, prefer, greatest=True)
+
+
 def with_row_counts(lookup: DataFrame, df: DataFrame, on: str, name: str) -> DataFrame:
     """The lookup with the number of rows that each key has in a table, which is counted before it is joined."""
     per_key = df.groupBy(F.col(on).alias(LOOKUP_KEY)).agg(F.count("*").alias(name))

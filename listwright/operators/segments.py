@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from itertools import product
 from typing import NamedTuple
 
@@ -17,7 +18,8 @@ from listwright.operators.compliance import flags_of
 from listwright.operators.estimates import distinct_estimate, distinct_sketches
 from listwright.operators.identity import IDENTITY, matchable
 from listwright.operators.joins import balanced_join
-from listwright.operators.shape import Tables, counts, fan_out, named, per_table, pool, single_row, with_total
+from listwright.operators.shape import Tables, counts, fan_out, named, per_table, pool, single_row, stack, with_total
+from listwright.sources.tables import literal_table
 
 
 class Fence(NamedTuple):
@@ -149,3 +151,30 @@ def numbers_in_fences(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
         .dropna(subset="distance_km")
         .select("fence", "phone_number", "distance_km")
     )
+
+
+def segment_movements(readings: Mapping[date, DataFrame], names: Sequence[str], key: str) -> DataFrame:
+    """Per day and segment, its rows and those gained and lost since the reading before.
+
+    Each reading has the `count` of rows for each `segment` and `key`.
+    """
+    days = sorted(readings)
+    counted = stack({str(day): readings[day] for day in days}, "day")
+    every_segment = literal_table(counted.sparkSession, [[name] for name in names], "segment string")
+    per_day = [total("count", where=F.col("day") == str(day)) for day in days]
+    histories = (
+        counted.unionByName(every_segment, allowMissingColumns=True)
+        .groupBy("segment", key)
+        .agg(F.array(F.lit(0), *per_day).alias("sizes"))
+    )
+    sizes, gain = F.col("sizes"), F.col("now") - F.col("before")
+    steps = fan_out({"as_of": F.lit(day), "before": sizes[n], "now": sizes[n + 1]} for n, day in enumerate(days))
+    return (
+        histories.select("segment", steps)
+        .groupBy("as_of", "segment")
+        .agg(
+            total("now").alias("contact_rows"),
+            total(gain, where=gain > 0).alias("entered_rows"),
+            total(-gain, where=gain < 0).alias("left_rows"),
+        )
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.functions.columns import total
-from listwright.functions.defects import is_filled, without_nan
+from listwright.functions.defects import is_filled
 from listwright.operators.joins import sized
 from listwright.operators.lookups import LOOKUP_KEY, build_lookup, update_from_lookup
 from listwright.operators.shape import add_columns, counts
@@ -18,6 +18,10 @@ from listwright.sources.catalog import NewColumn
 MIN_CONFIDENCE = 0.5
 HIGH_CONFIDENCE = 0.8
 FRESH_DAYS = 90
+SEGMENTS = ("mail_server", "high_confidence", "premium")
+WORKING_MAIL_SERVER = "is_verified = 1"
+# The present time in UTC, as checks are stamped, whatever the zone of the session that asks.
+CLOCK = "timestampadd(SECOND, unix_seconds(current_timestamp()), TIMESTAMP_NTZ '1970-01-01')"
 
 # The columns that verification adds to a contact, with their values for an unverified one.
 VERIFICATION_COLUMNS = (
@@ -43,7 +47,12 @@ NEWEST = ("last_verified_at", "confidence_score", "is_verified")
 
 def is_confident(df: DataFrame, threshold: float) -> Column:
     """The score reaches the threshold in the column's own precision, where a float 0.7 is not below 0.7."""
-    return without_nan("confidence_score") >= F.lit(threshold).cast(df.schema["confidence_score"].dataType)
+    return F.expr(_reaches(df, threshold))
+
+
+def _reaches(df: DataFrame, threshold: float) -> str:
+    precision = df.schema["confidence_score"].dataType.simpleString()
+    return f"NOT isnan(confidence_score) AND confidence_score >= CAST({float(threshold)}D AS {precision})"
 
 
 def domain_lookup(
@@ -58,14 +67,31 @@ def verify_contacts(contacts: DataFrame, lookup: DataFrame) -> DataFrame:
     return update_from_lookup(add_columns(contacts, VERIFICATION_COLUMNS), lookup, "domain")
 
 
+def segment_conditions(
+    contacts: DataFrame, now: str = CLOCK, threshold: float = HIGH_CONFIDENCE, days: int = FRESH_DAYS
+) -> dict[str, str]:
+    """Who belongs to each segment, as SQL so that a view can hold it. `now` is SQL as well."""
+    confident = _reaches(contacts, threshold)
+    return {
+        "mail_server": WORKING_MAIL_SERVER,
+        "high_confidence": f"verified_name <> '' AND {confident}",
+        "premium": f"{WORKING_MAIL_SERVER} AND {confident} AND last_verified_at >= {now} - INTERVAL {days:d} DAYS",
+    }
+
+
+def moment(as_of: date | datetime | None) -> str:
+    """SQL for a time in UTC; for None, that of the real clock."""
+    return CLOCK if as_of is None else f"TIMESTAMP_NTZ '{as_of.isoformat()}'"
+
+
 def segment_verified(contacts: DataFrame) -> DataFrame:
     """Contacts whose mail server works."""
-    return contacts.where(F.col("is_verified") == 1)
+    return contacts.where(WORKING_MAIL_SERVER)
 
 
 def segment_high_confidence(contacts: DataFrame, threshold: float = HIGH_CONFIDENCE) -> DataFrame:
     """Contacts whose firm was identified by name with high confidence, whatever its mail server does."""
-    return contacts.where(is_filled("verified_name") & is_confident(contacts, threshold))
+    return contacts.where(segment_conditions(contacts, threshold=threshold)["high_confidence"])
 
 
 def segment_premium(
@@ -75,9 +101,7 @@ def segment_premium(
     days: int = FRESH_DAYS,
 ) -> DataFrame:
     """Contacts with a working mail server and high confidence, checked at most `days` before `as_of` or now."""
-    moment = F.current_timestamp() if as_of is None else F.lit(as_of.isoformat())
-    cutoff = moment.cast(contacts.schema["last_verified_at"].dataType) - F.make_dt_interval(F.lit(days))
-    return segment_verified(contacts).where(is_confident(contacts, threshold) & (F.col("last_verified_at") >= cutoff))
+    return contacts.where(segment_conditions(contacts, moment(as_of), threshold, days)["premium"])
 
 
 def _findings(df: DataFrame) -> dict[str, Column]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,30 +12,35 @@ from pyspark.sql import functions as F
 
 from listwright.audit import require_rows
 from listwright.functions.columns import holds
-from listwright.operators import lookups, verification
-from listwright.operators.shape import stack
-from listwright.sources.catalog import create_view
+from listwright.operators import lookups, segments, verification
+from listwright.operators.joins import sized
+from listwright.operators.lookups import LOOKUP_KEY
+from listwright.operators.segment_views import SegmentViews
+from listwright.operators.shape import pool, stack
+from listwright.session import own_session
 from listwright.sources.contact_tables import SNAPSHOT_DAY, load, load_as_stored
-from listwright.sources.snapshots import publish, read_current
+from listwright.sources.snapshots import publish, read_current, replace_rows
 from listwright.sources.tables import read_table
-from listwright.sources.workspace import output_folder
+from listwright.sources.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
 
 LAST_REFRESH = date(2026, 3, 1)
+# Jobs in several threads take turns at the catalog, so that none reads views that another is halfway through.
+_PUBLISHING = threading.Lock()
 
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.domain_lookup(load(spark, data_dir, "verified_domains"))
 
 
-def _publish_views(verified: DataFrame, today: date) -> dict[str, DataFrame]:
-    segments = {
-        "mail_server": verification.segment_verified(verified),
-        "high_confidence": verification.segment_high_confidence(verified),
-        "premium": verification.segment_premium(verified, today),
-    }
-    return {name: create_view(rows, f"verified_{name}") for name, rows in segments.items()}
+def _publish_views(verified: DataFrame, path: str, prefix: str, today: date) -> dict[str, DataFrame]:
+    """The premium view follows the real clock, unless the job runs as of some other day."""
+    views = SegmentViews(verified.sparkSession, prefix)
+    with _PUBLISHING:
+        views.point_at(path, verified.schema)
+        views.define(None if today == date.today() else today)
+        return views.read()
 
 
 def verified_lookup_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -46,54 +53,96 @@ def verification_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.verification_summary(load(spark, data_dir, "business_contacts"), _lookup(spark, data_dir))
 
 
-def verified_segments(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
-    """Publish the views `verified_mail_server`, `verified_high_confidence` and `verified_premium`, and read them."""
+def verified_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY, views: str = "verified"
+) -> DataFrame:
+    """Publish the catalog views `<views>_mail_server`, `_high_confidence` and `_premium`, and read them."""
+    path = f"{output_folder(spark, output)}/business_contacts"
     contacts = load(spark, data_dir, "business_contacts")
-    views = _publish_views(verification.verify_contacts(contacts, _lookup(spark, data_dir)), today)
-    return stack(views, "segment").select("segment", "contact_id", "email_address", "domain")
+    verified = publish(verification.verify_contacts(contacts, _lookup(spark, data_dir)), path)
+    audiences = stack(_publish_views(verified, path, views, today), "segment")
+    return audiences.select("segment", "contact_id", "email_address", "domain")
 
 
 def verify_business_contacts(
-    spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY, views: str = "verified"
 ) -> DataFrame:
     """Store the lookup and the business contacts updated from it, then publish the views and the counts."""
     folder = output_folder(spark, output)
-    contacts = load_as_stored(spark, data_dir, "business_contacts")
-    lookup = verified_lookup_build(spark, data_dir, folder)
-    verified = publish(verification.verify_contacts(contacts, lookup), f"{folder}/business_contacts")
+    contacts, path = load_as_stored(spark, data_dir, "business_contacts"), f"{folder}/business_contacts"
+    verified = publish(verification.verify_contacts(contacts, verified_lookup_build(spark, data_dir, folder)), path)
     for line in publish(verification.verification_counts(verified), f"{folder}/verification_counts").collect():
         log.info("verified business contacts: %s", line.asDict())
         require_rows("business_contacts", line.total_rows, contacts.count())
-    _publish_views(verified, today)
+    _publish_views(verified, path, views, today)
     return verified.select("contact_id", "domain", *verification.CHECK_COLUMNS)
 
 
-def _refresh(checks: DataFrame, folder: str) -> DataFrame:
-    lookup_path, contacts_path = f"{folder}/domain_lookup", f"{folder}/business_contacts"
-    stored = read_current(checks.sparkSession, lookup_path).drop("action")
-    lookup = publish(lookups.upsert(stored, verification.domain_lookup(checks)), lookup_path)
+def live_segment_views(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    refreshes: Sequence[date] = (LAST_REFRESH, SNAPSHOT_DAY),
+    outlook: Sequence[date] = (date(2026, 8, 1),),
+    views: str = "replayed",
+) -> DataFrame:
+    """Show how contacts enter and leave the segment views as checks arrive and time passes.
+
+    The views are defined once. On each day of `refreshes` the stored contacts take their domain's newest
+    check before that day; on the later days of `outlook` only the clock moves. Every reading is taken by
+    a new session, as any user of the views would take it. The views are left on the real clock.
+    """
+    folder, published = output_folder(spark, output), SegmentViews(spark, views)
+    checks, contacts = load(spark, data_dir, "verified_domains"), load_as_stored(spark, data_dir, "business_contacts")
+    path, days, readings = f"{folder}/business_contacts", sorted({*refreshes, *outlook}), {}
+    if not refreshes or days[0] not in refreshes:
+        raise ValueError("the first reading needs a refresh to store the contacts")
+    for day in days:
+        if day in refreshes:
+            lookup = verification.domain_lookup(checks.where(F.col("last_verified_at") < day), verification.NEWEST)
+            published.point_at(path, publish(verification.verify_contacts(contacts, lookup), path).schema)
+        if not readings:
+            published.define()
+        published.set_clock(day)
+        # All contacts of a domain share one check, so they enter and leave a segment together.
+        seen = pool(SegmentViews(own_session(spark, {}), views).read(), "domain").toDF("segment", "domain")
+        schema = publish(seen.groupBy("segment", "domain").count(), f"{folder}/reading").schema
+        readings[day] = read_current(spark, f"{folder}/reading", schema)
+    published.set_clock()
+    return segments.segment_movements(readings, verification.SEGMENTS, "domain")
 
-    changed = F.col("action") != "kept"
-    contacts = read_current(checks.sparkSession, contacts_path)
-    contacts = publish(verification.verify_contacts(contacts, lookup.where(changed).drop("action")), contacts_path)
 
-    counted = lookups.with_row_counts(lookup.drop("verified_city", "verified_phone"), contacts, "domain", "contacts")
-    return counted.withColumn("contacts_refreshed", F.when(changed, F.col("contacts")).otherwise(0)).drop("contacts")
+def _refresh(checks: DataFrame, folder: str) -> DataFrame:
+    """Write only the checked domains and their contacts. The result describes the whole lookup."""
+    spark, lookup_path, contacts_path = checks.sparkSession, f"{folder}/domain_lookup", f"{folder}/business_contacts"
+    changes = stage(verification.domain_lookup(checks), "changed-domains")
+    replaced = lookups.filter_by_lookup(read_current(spark, lookup_path, changes.schema), changes, LOOKUP_KEY)
+    affected = lookups.filter_by_lookup(read_current(spark, contacts_path), changes, "domain")
+    lookup = replace_rows(changes, lookup_path, LOOKUP_KEY)
+    replace_rows(verification.verify_contacts(affected, changes), contacts_path, "domain")
+
+    actions = lookups.upsert(replaced, changes).select(LOOKUP_KEY, "action")
+    effects = lookups.with_row_counts(actions, affected, "domain", "contacts_refreshed")
+    described = lookup.drop("verified_city", "verified_phone").join(sized(effects), LOOKUP_KEY, "left")
+    return described.fillna({"action": "kept", "contacts_refreshed": 0})
 
 
-def refresh_verification(spark: SparkSession, checks: str, output: str) -> DataFrame:
-    """Upsert a table of new checks into the output of `verify_business_contacts`, and refresh the contacts.
+def refresh_verification(spark: SparkSession, checks: str, output: str, views: str = "verified") -> DataFrame:
+    """Upsert a table of new checks into the output of `verify_business_contacts`, and refresh contacts and views.
 
     A new check replaces the old one even if its score is lower, since it describes the domain as it
-    is now. Contacts of other domains stay as they are. After a failure, run it again with the same checks.
+    is now. Contacts of other domains are not written again. After a failure, run it again with the same checks.
     """
-    return _refresh(read_table(spark, checks), output)
+    result, path = _refresh(read_table(spark, checks), output), f"{output}/business_contacts"
+    with _PUBLISHING:
+        SegmentViews(spark, views).point_at(path, read_current(spark, path).schema)
+    return result
 
 
 def verification_refresh_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, since: date = LAST_REFRESH
 ) -> DataFrame:
-    """Store the lookup and contacts as they were before `since`, then `refresh_verification` with the later checks."""
+    """Store the lookup and contacts as they were before `since`, then upsert the later checks."""
     folder = output_folder(spark, output)
     checks, contacts = load(spark, data_dir, "verified_domains"), load_as_stored(spark, data_dir, "business_contacts")
     is_new = holds(F.col("last_verified_at") >= F.lit(since))

@@ -1,37 +1,138 @@
-"""Tables that change: folders `version=1`, `version=2`, ... of which the last complete one counts.
+"""Tables that change: folders `version=1`, `version=2`, ..., each a whole table or the new rows of some keys.
 
-Parquet cannot be updated in place. This way a writer may read the state it replaces, and a write
-that fails halfway is never seen. Expiring old versions is left to the owner of the folder.
+Parquet cannot be updated in place. This way a writer may read the state it replaces, a small change
+writes little, and a write that fails halfway is never seen. The table consists of the last whole version
+and the changes after it. Expiring older versions is left to the owner of the folder.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listwright.sources import files
-from listwright.sources.tables import create_table, literal_table, read_table
+from listwright.functions.columns import quoted
+from listwright.sources import catalog, files
+from listwright.sources.tables import MARK_SUCCESS, create_table, literal_table, read_table
+
+VERSION = "version"
+# Changes are folded into a new whole version once there are this many, or they have this share of its rows.
+MAX_CHANGE_VERSIONS = 32
+MAX_CHANGED_SHARE = 0.5
+# The file that marks a version as a change, and names the key.
+_KEY_FILE = "_replaces_by"
+
+
+class _Live(NamedTuple):
+    """The versions that make up a table now."""
+
+    whole: int
+    changes: list[int]
+    key: str | None
+
+    def query(self, versions: str) -> str:
+        """SQL for the current rows, given a table of all versions' rows with the column `version`."""
+        listed = ", ".join(map(str, [self.whole, *self.changes]))
+        live = f"(SELECT * FROM {versions} WHERE {VERSION} IN ({listed}))"
+        current = f"SELECT * EXCEPT ({VERSION}) FROM {live} AS stored"
+        if not self.changes:
+            return current
+        key = quoted(self.key)
+        return f"""{current}
+            ANTI JOIN (SELECT DISTINCT {key}, {VERSION} FROM {live} WHERE {VERSION} > {self.whole}) AS later
+            ON stored.{key} = later.{key} AND stored.{VERSION} < later.{VERSION}"""
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the table's current rows, creating the table unless it exists, and read them back."""
-    version = max(files.numbered_folders(rows.sparkSession, path, "version"), default=0) + 1
-    return create_table(rows, f"{path}/version={version}")
+    return create_table(rows, _next_folder(rows.sparkSession, path))
 
 
-def publish_once(rows: DataFrame, path: str) -> DataFrame:
-    """The table's current rows, which are first set to `rows` if it has no complete version."""
-    try:
-        return read_current(rows.sparkSession, path)
-    except FileNotFoundError:
+def replace_rows(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Let `rows` replace all stored rows with their keys, which must not be null, and return the whole table.
+
+    Only `rows` are written. Now and then earlier changes are first folded in, which keeps reads cheap.
+    """
+    spark = rows.sparkSession
+    live = _live(spark, path)
+    if live is None:
         return publish(rows, path)
+    if live.changes and (live.key != key or _is_due_for_folding(spark, path, live, rows.schema)):
+        publish(read_current(spark, path, rows.schema), path)
+    folder = _next_folder(spark, path)
+    files.write_text(spark, f"{folder}/{_KEY_FILE}", key)
+    rows.write.options(**MARK_SUCCESS).parquet(folder, "append")
+    return read_current(spark, path, rows.schema)
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The table's current rows. Given a schema, a table that was never published is empty."""
-    for version in reversed(files.numbered_folders(spark, path, "version")):
-        if files.exists(spark, f"{path}/version={version}/_SUCCESS"):
-            return read_table(spark, f"{path}/version={version}", schema)
-    if schema is None:
-        raise FileNotFoundError(f"{path} has no complete version")
-    return literal_table(spark, [], schema)
+    live = _live(spark, path)
+    if live is None:
+        if schema is None:
+            raise FileNotFoundError(f"{path} has no complete version")
+        return literal_table(spark, [], schema)
+    whole = read_table(spark, _folder(path, live.whole), schema)
+    if not live.changes:
+        return whole
+    return spark.sql(live.query("{versions}"), versions=_read_versions(spark, path, live, whole.schema))
+
+
+def register_current(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+    """Enter the table in the catalog, and point the view `name` at its current rows in one step."""
+    live = _live(spark, path)
+    versions = f"{name}_{_tag(path + schema.simpleString())}"
+    folders = {number: _folder(path, number) for number in [live.whole, *live.changes]}
+    catalog.register_partitions(spark, versions, path, schema, VERSION, folders)
+    return catalog.create_view(spark, name, live.query(catalog.qualified(versions)))
+
+
+def publish_bucketed_once(rows: DataFrame, path: str, by: Sequence[str], buckets: int) -> DataFrame:
+    """The table's rows, which join on `by` without a shuffle. They are set to `rows` if it has no complete version."""
+    spark = rows.sparkSession
+    live = _live(spark, path)
+    folder = _next_folder(spark, path) if live is None else _folder(path, live.whole)
+    name = f"bucketed_{_tag(folder)}"
+    if live is None:
+        return catalog.create_bucketed_table(rows.repartition(buckets, *by), name, folder, by, buckets)
+    return catalog.register_bucketed_table(spark, name, folder, by)
+
+
+def _folder(path: str, version: int) -> str:
+    return f"{path}/{VERSION}={version}"
+
+
+def _next_folder(spark: SparkSession, path: str) -> str:
+    return _folder(path, max(files.numbered_folders(spark, path, VERSION), default=0) + 1)
+
+
+def _tag(text: str) -> str:
+    return uuid.uuid5(uuid.NAMESPACE_URL, text).hex
+
+
+def _live(spark: SparkSession, path: str) -> _Live | None:
+    changes, key = [], None
+    for version in reversed(files.numbered_folders(spark, path, VERSION)):
+        folder = _folder(path, version)
+        if not files.exists(spark, f"{folder}/_SUCCESS"):
+            continue
+        if not files.exists(spark, f"{folder}/{_KEY_FILE}"):
+            return _Live(version, changes, key)
+        changes.append(version)
+        key = key or files.read_text(spark, f"{folder}/{_KEY_FILE}")
+    return None
+
+
+def _read_versions(spark: SparkSession, path: str, live: _Live, schema: StructType) -> DataFrame:
+    folders = [_folder(path, version) for version in [live.whole, *live.changes]]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def _is_due_for_folding(spark: SparkSession, path: str, live: _Live, schema: StructType) -> bool:
+    is_whole = F.col(VERSION) == live.whole
+    whole, changed = _read_versions(spark, path, live, schema).agg(F.count_if(is_whole), F.count_if(~is_whole)).first()
+    return len(live.changes) >= MAX_CHANGE_VERSIONS or changed > MAX_CHANGED_SHARE * whole

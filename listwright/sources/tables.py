@@ -13,7 +13,7 @@ from listwright.sources import files
 
 SORT_POSITION = "listwright.sort_position"
 # A table counts as complete once it has a `_SUCCESS` file, so one is written whatever the cluster's default.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def is_path(table: str) -> bool:
@@ -64,7 +64,7 @@ def create_table(
         ranges = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*sort_by, "_origin")
         df = ranges.sortWithinPartitions(*partition_by, *sort_by).drop("_origin")
     df = _record_order(df, sort_by)
-    df.write.options(**_MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
+    df.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     return stored.selectExpr(*map(quoted, df.columns)) if partition_by else stored
 

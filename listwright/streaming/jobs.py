@@ -5,27 +5,32 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from listwright.functions import contacts
-from listwright.operators import enrichment, ingest, verification
-from listwright.operators.lookups import LOOKUP_KEY
-from listwright.operators.shape import one_per_key
-from listwright.session import configured
+from listwright.operators import enrichment, ingest, lookups, verification
+from listwright.operators.identity import IDENTITY
+from listwright.operators.joins import shuffle_partitions
+from listwright.session import own_session
 from listwright.sources.contact_tables import PROFILES, SNAPSHOT_DAY, WEALTH_ATTRIBUTES, load
-from listwright.sources.snapshots import publish_once, read_current
-from listwright.sources.workspace import output_folder
+from listwright.sources.parts import read_parts
+from listwright.sources.snapshots import publish, publish_bucketed_once, read_current, replace_rows
+from listwright.sources.workspace import output_folder, stage
 from listwright.streaming import transforms
-from listwright.streaming.runner import LARGE_STATE, SMALL_STATE, append_to_table, keep_current, read_stream
+from listwright.streaming.runner import LARGE_STATE, append_batches, append_to_table, keep_current, read_stream
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY, state_partitions: int = 8
 ) -> DataFrame:
-    """Keep a table of defect counts and alerts per vendor and capture day current."""
+    """Keep a table of defect counts and alerts per vendor and capture day current.
+
+    Every state partition writes a file per micro-batch, so a few thousand counters need few of them.
+    """
     path = f"{output_folder(spark, output)}/quality_metrics"
-    metrics = transforms.quality_metrics(read_stream(spark, data_dir, "consumer_emails"), today)
-    with configured(spark, SMALL_STATE):
-        keep_current(metrics, path, mode="complete")
+    session = own_session(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
+    metrics = transforms.quality_metrics(read_stream(session, data_dir, "consumer_emails"), today)
+    keep_current(metrics, path, publish, mode="complete")
     return read_current(spark, path, metrics.schema)
 
 
@@ -46,34 +51,43 @@ def stream_clean_ingest(
 
 def stream_drop_duplicates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append only the sign-ups whose record id has never been seen before."""
-    fresh = transforms.first_arrivals(read_stream(spark, data_dir, "consumer_emails"), "record_id")
-    with configured(spark, LARGE_STATE):
-        stored = append_to_table(fresh, f"{output_folder(spark, output)}/unique_signups")
+    signups = read_stream(own_session(spark, LARGE_STATE), data_dir, "consumer_emails")
+    path = f"{output_folder(spark, output)}/unique_signups"
+    append_to_table(transforms.first_arrivals(signups, "record_id"), path)
+    stored = spark.read.schema(signups.schema).parquet(path)
     return stored.select("record_id", "email_address", "phone_number", "loaded_at")
 
 
 def stream_enrich_contacts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append sign-ups with the net worth, credit rating and home ownership of their profile.
 
-    The profiles are reduced to one per identity and stored by the first run, not in every micro-batch.
+    The first run reduces the profiles to one per identity and stores them bucketed, so no micro-batch
+    shuffles them. Hot identities are looked for in each micro-batch, never in earlier sign-ups.
     """
     folder = output_folder(spark, output)
     best = enrichment.best_profiles(load(spark, data_dir, PROFILES), WEALTH_ATTRIBUTES)
-    lookup = publish_once(best, f"{folder}/profile_lookup")
-    signups, arrived = read_stream(spark, data_dir, "consumer_emails"), load(spark, data_dir, "consumer_emails")
-    enriched = enrichment.enrich_once(signups, lookup, keys_like=arrived).select(*signups.columns, "profile.*")
-    return append_to_table(enriched, f"{folder}/enriched_signups").select("record_id", "loaded_at", *WEALTH_ATTRIBUTES)
+    lookup = publish_bucketed_once(best, f"{folder}/profile_lookup", IDENTITY, shuffle_partitions(best))
+
+    def enriched(batch: DataFrame) -> DataFrame:
+        return enrichment.enrich_once(batch, lookup, bucketed=True).select(*batch.columns, "profile.*")
+
+    signups, path = read_stream(spark, data_dir, "consumer_emails"), f"{folder}/enriched_signups"
+    append_batches(signups, path, enriched)
+    shown = [signups.schema["record_id"], signups.schema["loaded_at"], *best.schema["profile"].dataType]
+    return read_parts(spark, path, StructType(shown))
 
 
 def stream_verification_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the newest check of each domain in the stored lookup, in whatever order and however often checks arrive."""
-    path = f"{output_folder(spark, output)}/domain_lookup"
+    """Keep the newest check of each domain in the stored lookup, in whatever order and however often checks arrive.
+
+    Each micro-batch writes only the domains that it has checks of.
+    """
 
-    def upserted(checks: DataFrame) -> DataFrame:
-        changes = verification.domain_lookup(checks, verification.NEWEST)
-        stored = read_current(checks.sparkSession, path, changes.schema)
-        return one_per_key(stored.unionByName(changes), LOOKUP_KEY, verification.NEWEST, greatest=True)
+    def upsert(checks: DataFrame, path: str) -> None:
+        arrived = stage(verification.domain_lookup(checks, verification.NEWEST), "arrived-checks")
+        stored = read_current(checks.sparkSession, path, arrived.schema)
+        replace_rows(lookups.winning_changes(stored, arrived, verification.NEWEST), path, lookups.LOOKUP_KEY)
 
-    checks = read_stream(spark, data_dir, "verified_domains")
-    keep_current(checks, path, upserted)
-    return read_current(spark, path, verification.domain_lookup(checks).schema)
+    stream, table = read_stream(spark, data_dir, "verified_domains"), f"{output_folder(spark, output)}/domain_lookup"
+    keep_current(stream, table, upsert)
+    return read_current(spark, table, verification.domain_lookup(stream).schema)

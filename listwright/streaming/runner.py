@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from listwright.sources import parts
 from listwright.sources.contact_tables import SCHEMAS, table_path
-from listwright.sources.snapshots import publish
 
 MAX_BYTES_PER_TRIGGER = 256 * 2**30
 
@@ -24,8 +24,6 @@ LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Every state partition writes a file per micro-batch, so a few thousand counters need few partitions.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,16 +39,21 @@ def append_to_table(stream: DataFrame, path: str, *partition_by: str) -> DataFra
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def keep_current(
-    stream: DataFrame, path: str, next_state: Callable[[DataFrame], DataFrame] | None = None, mode: str = "append"
-) -> None:
-    """Publish a new version of a table for each micro-batch: the batch itself, or `next_state` of it.
+def append_batches(stream: DataFrame, path: str, transform: Callable[[DataFrame], DataFrame]) -> None:
+    """Append what a batch operator makes of each micro-batch to a table of `parts`, one part per micro-batch."""
 
-    A batch may be handed over again after a failure, so `next_state` must be idempotent.
-    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if not parts.has_part(batch.sparkSession, path, batch_id):
+            parts.add_part(transform(batch), path, batch_id)
+
+    _run(stream.writeStream.foreachBatch(store), path)
+
+
+def keep_current(stream: DataFrame, path: str, update: Callable[[DataFrame, str], object], mode: str = "append") -> None:
+    """Call `update` with each micro-batch and the path. It must be idempotent, as a batch may come again."""
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        publish(next_state(batch) if next_state else batch, path)
+        update(batch, path)
 
     _run(stream.writeStream.outputMode(mode).foreachBatch(store), path)
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,6 @@ from listwright.operators.shape import counts
 
 ALERT_MIN_ROWS = 5
 ALERT_BAD_PHONE_SHARE = 0.25
-# Into how many pieces the copies of one id are split before they meet.
-COPY_SALTS = 1024
 
 
 def quality_metrics(signups: DataFrame, today: date | None = None) -> DataFrame:
@@ -40,7 +41,11 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Let each key through once, from the first micro-batch that has it.
 
     Streaming deduplication has no map-side step, so all copies of a hot key would meet in one task.
-    A salted first stage thins them out to one per salt. The state holds keys only, not rows.
+    A stateless first stage thins them out to one per Arrow batch. The state holds each key once, without its row.
     """
-    salted = stream.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(COPY_SALTS)))
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

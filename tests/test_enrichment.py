@@ -1,12 +1,13 @@
 """Enrichment, lookups and models. All contact details are made up for the tests."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from listwright.operators import enrichment, identity, lookups, verification
+from listwright.operators.segment_views import SegmentViews
 from listwright.plans.enrichment import jobs
 from listwright.plans.verification import jobs as verification_jobs
 from listwright.session import configured
@@ -122,7 +123,7 @@ def test_verification_publishes_views_and_can_be_repeated(spark, awkward_dir, tm
     )
     assert rows(verification.verify_contacts(stored, lookup)) == rows(stored)
     assert rows(counts) == rows(verification_jobs.verification_summary(spark, awkward_dir).drop("matched_rows"))
-    assert spark.table("verified_mail_server").count() == counts.first().is_verified_count
+    assert spark.newSession().table("verified_mail_server").count() == counts.first().is_verified_count
 
 
 def test_refresh_leaves_contacts_as_a_full_update_would(spark, awkward_dir, tmp_path):
@@ -139,6 +140,35 @@ def test_refresh_changes_only_the_contacts_of_the_checked_domain(spark, table, a
     for _ in range(2):
         verification_jobs.refresh_verification(spark, f"{tmp_path}/checks", str(tmp_path))
         assert rows(read_current(spark, f"{tmp_path}/business_contacts").select(*SHOWN)) == expected != before
+    for name, key in (("business_contacts", "domain"), ("domain_lookup", "lookup_key")):
+        rewritten = spark.read.parquet(*(f"{tmp_path}/{name}/version={version}" for version in (2, 3)))
+        assert rows(rewritten.select(key).distinct()) == [("firm1.example",)]
+
+
+def test_other_sessions_see_a_refresh_and_the_real_clock_through_the_views(spark, table, awkward_dir, tmp_path):
+    verification_jobs.verify_business_contacts(spark, awkward_dir, str(tmp_path), today=date.today(), views="watched")
+    views = SegmentViews(spark.newSession(), "watched")
+    for days_ago, score, expected in [(1, 0.9, [True] * 3), (100, 0.9, [True, True, False]), (1, 0.6, [True, False, False])]:
+        checked = check("firm1.example", score, "Renamed", checked=datetime.now() - timedelta(days_ago))
+        create_table(table(SCHEMAS["verified_domains"], checked), f"{tmp_path}/checks_{days_ago}_{score}")
+        verification_jobs.refresh_verification(spark, f"{tmp_path}/checks_{days_ago}_{score}", str(tmp_path), "watched")
+        assert [not df.where("verified_name = 'Renamed'").isEmpty() for df in views.read().values()] == expected
+
+
+def test_phone_enrichment_reads_each_raw_table_once_and_reports_the_same_rates(spark, sample_dir, tmp_path, as_if_large, monkeypatch):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    raw = {name: load(spark, sample_dir, name).drop(*INTERESTS) for name in ("consumer_phones", PROFILES)}
+    monkeypatch.setattr(jobs, "load", lambda _spark, _folder, name: raw[name].mapInArrow(counting, raw[name].schema))
+    jobs.enrich_phone_contacts(spark, sample_dir, str(tmp_path)).collect()
+    assert scanned.value == sum(df.count() for df in raw.values())
+    expected = enrichment.match_rate_by(*raw.values()).drop("state_rank")
+    assert rows(spark.read.parquet(f"{tmp_path}/match_rate_by_state")) == rows(expected)
 
 
 def test_tables_bucketed_by_identity_are_enriched_without_a_shuffle(spark, sample_dir, tmp_path):

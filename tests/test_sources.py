@@ -85,6 +85,28 @@ def test_unfinished_snapshot_is_never_read(spark, table, tmp_path):
     assert rows(snapshots.read_current(spark, str(tmp_path))) == [(2,)]
 
 
+def test_changes_replace_whole_keys_and_are_folded_in_when_they_add_up(spark, table, tmp_path):
+    path, schema = str(tmp_path), "k int, v string"
+    expected = {None: ["null"], **{key: ["old", "old"] for key in range(4)}}
+    snapshots.replace_rows(table(schema, *[(key, v) for key in expected for v in expected[key]]), path, "k")
+    for step, key in enumerate([1, 7, 1, 2, 3, 1, 0]):
+        expected[key] = [f"new {step}"]
+        current = snapshots.replace_rows(table(schema, (key, f"new {step}")), path, "k")
+        assert rows(current) == in_order((key, v) for key in expected for v in expected[key])
+    assert rows(snapshots.register_current(spark, path, "changing", current.schema)) == rows(current)
+    assert [spark.read.parquet(f"{path}/version={n}").count() for n in range(1, 10)] == [9, 1, 1, 1, 1, 1, 7, 1, 1]
+
+
+def test_a_bucketed_table_is_found_again_by_a_catalog_that_forgot_it(spark, tmp_path, as_if_large):
+    snapshots.publish_bucketed_once(spark.range(100), str(tmp_path), ["id"], 5)
+    for entry in spark.catalog.listTables(pattern="bucketed_*"):
+        spark.sql(f"DROP TABLE {entry.name}")
+    stored = snapshots.publish_bucketed_once(spark.range(1), str(tmp_path), ["id"], 3)
+    joined = spark.range(0, 200, 2).join(stored, "id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows(joined) == rows(spark.range(0, 100, 2))
+
+
 def test_staged_results_lie_in_the_configured_folder(spark):
     staged = workspace.stage(spark.range(5), "numbers")
     assert staged.count() == 5

@@ -80,5 +80,31 @@ def test_each_id_passes_once_from_its_first_delivery(spark, awkward_dir, tmp_pat
     assert [row[:1] for row in passed] == rows(signups.select("record_id").distinct())
     assert passed_early < set(passed) <= set(rows(signups.select(*shown)))
     assert spark.read.parquet(f"{inbox.output}/unique_signups").dtypes == signups.dtypes
+    state = spark.read.format("state-metadata").load(f"{inbox.output}/unique_signups_checkpoint")
+    assert rows(state.select("operatorName")) == [("dedupe",)]
     inbox.deliver(0)
     assert rows(jobs.stream_drop_duplicates(spark, inbox.data_dir, inbox.output)) == passed
+
+
+def test_a_late_check_rewrites_only_its_own_domain(spark, sample_dir, tmp_path):
+    inbox = Inbox(tmp_path, sample_dir, "verified_domains")
+    for delivery in ((0,), (0, 1)):
+        inbox.deliver(*delivery)
+        jobs.stream_verification_upsert(spark, inbox.data_dir, inbox.output)
+    assert spark.read.parquet(f"{inbox.output}/domain_lookup/version=2").count() <= 1
+
+
+def test_enrichment_never_reads_earlier_deliveries_again(spark, awkward_dir, tmp_path, as_if_large):
+    inbox = Inbox(tmp_path, awkward_dir, "consumer_emails")
+    inbox.deliver(0, 200)
+    jobs.stream_enrich_contacts(spark, inbox.data_dir, inbox.output)
+    (inbox.folder / "0.parquet").write_text("no longer readable")
+    inbox.deliver(200)
+    enriched = jobs.stream_enrich_contacts(spark, inbox.data_dir, inbox.output)
+    assert rows(enriched) == rows(jobs.stream_enrich_contacts(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_quality_monitor, jobs.stream_drop_duplicates], ids=lambda job: job.__name__)
+def test_streams_leave_the_callers_settings_alone(spark, empty_dir, monkeypatch, job):
+    monkeypatch.setattr(spark.conf, "set", pytest.fail)
+    assert job(spark, empty_dir).isEmpty()
