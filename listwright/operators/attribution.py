@@ -2,6 +2,7 @@
 
 Sends have `recipient`, `sent_on`, `campaign_id`, `channel`, `segment` and `cost_cents`. Sales have
 `recipient`, `sold_on` and `amount_cents`. Money is in whole cents, so sums are exact in any order.
+A negative amount is a refund, which lowers revenue and is not counted as a sale.
 """
 
 from __future__ import annotations
@@ -29,17 +30,18 @@ def attribute_sales(sends: DataFrame, sales: DataFrame, window_days: int = 30) -
     touches = sends.dropna(subset=["recipient", "sent_on"]).select(
         "recipient", F.col("sent_on").alias("day"), F.struct("sent_on", *TOUCH).alias("touch")
     )
-    purchases = sales.select("recipient", F.col("sold_on").alias("day"), F.lit(1).alias("sales"), "amount_cents")
+    is_purchase = (F.col("amount_cents") > 0).cast("int")
+    purchases = sales.select("recipient", F.col("sold_on").alias("day"), is_purchase.alias("sales"), "amount_cents")
     days = (
         touches.unionByName(purchases, allowMissingColumns=True)
         .groupBy("recipient", "day")
-        .agg(F.max("touch").alias("touch"), total("sales").alias("sales"), total("amount_cents").alias("revenue_cents"))
+        .agg(F.max("touch").alias("touch"), F.sum("sales").alias("sales"), total("amount_cents").alias("revenue_cents"))
     )
     so_far = Window.partitionBy("recipient").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     in_time = F.datediff("day", "touch.sent_on") <= window_days
     return (
         days.withColumn("touch", F.last("touch", ignorenulls=True).over(so_far))
-        .where(F.col("sales") > 0)
+        .dropna(subset="sales")
         .withColumn("touch", F.when(in_time, F.col("touch")))
     )
 

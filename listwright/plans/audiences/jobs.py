@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listwright.functions import contacts, defects, demographics
 from listwright.functions.ratios import pct
-from listwright.operators import attribution, compliance, lookups, segments, verification
+from listwright.operators import compliance, lookups, segments, verification
 from listwright.operators.joins import sized
 from listwright.operators.segments import Fence
 from listwright.operators.shape import Tables, pool, stack
@@ -24,7 +24,7 @@ from listwright.sources.contact_tables import (
     load_all,
     table_path,
 )
-from listwright.sources.tables import create_table, read_table, scan_table
+from listwright.sources.tables import create_table, scan_table
 from listwright.sources.workspace import output_folder
 
 # The states with the most email contacts.
@@ -178,8 +178,3 @@ def premium_campaign_audience(spark: SparkSession, data_dir: str, output: str |
     members = segments.profile_segments(allowed, load(spark, data_dir, PROFILES), premium, keys_like=postal)
     audiences = members.groupBy("segment", "phone_number").agg(F.min("postal_id").alias("postal_id"))
     return create_table(audiences, f"{output_folder(spark, output)}/premium_audiences", partition_by=["segment"])
-
-
-def campaign_returns(spark: SparkSession, sends: str, sales: str, window_days: int = 30) -> DataFrame:
-    """Credit a table of sales to a table of campaign sends and report the return per segment and channel."""
-    return attribution.campaign_roi(read_table(spark, sends), read_table(spark, sales), window_days=window_days)

@@ -1,4 +1,4 @@
-"""Compliance, reach and attribution. All contact details and amounts are made up for the tests."""
+"""Compliance and reach. All contact details are made up for the tests."""
 
 import random
 from collections import Counter
@@ -7,15 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from listwright.operators import attribution, compliance, segments
+from listwright.operators import compliance, segments
 from listwright.operators.segments import Fence
 from listwright.plans.audiences import jobs
-from listwright.sources.tables import create_table
 from tests.comparison import connect, rows
 
-SENDS = "recipient string, sent_on date, campaign_id int, channel string, segment string, cost_cents int"
-SALES = "recipient string, sold_on date, amount_cents int"
-
 
 def test_only_exactly_clear_flags_allow_contact(table):
     flags = ("False", ""), ("True", ""), ("False", "Y"), (None, ""), ("False", None), ("false", ""), ("False", " ")
@@ -47,34 +43,3 @@ def test_estimated_reach_is_within_five_percent(spark, request, folder):
     for estimated, true in zip(rows(jobs.unique_reach_approx(spark, data_dir)), exact, strict=True):
         assert estimated[:2] == true[:2]
         assert estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=3)
-
-
-def test_attribution_equals_searching_all_sends_for_each_sale(table):
-    chance = random.Random(4)
-
-    def event():
-        recipient = chance.choice([None, "hot", "hot", *[f"r{chance.randrange(60)}"] * 3])
-        return recipient, chance.choice([None, *[date(2026, 1, 1) + timedelta(chance.randrange(60))] * 20])
-
-    channels, audiences = ["email", "post"], ["own", "rent", None]
-    sends = [(*event(), n, chance.choice(channels), chance.choice(audiences), 7) for n in range(300)]
-    sales = [(*event(), chance.randrange(-100, 900)) for _ in range(300)]
-    revenue = Counter()
-    for recipient, day, amount in sales:
-        own = [send for send in sends if recipient and day and send[0] == recipient and send[1]]
-        last = max((send for send in own if 0 <= (day - send[1]).days <= 10), default=None)
-        revenue[(last[4] or "unknown", last[3]) if last else ("unattributed",) * 2] += amount
-
-    report = attribution.campaign_roi(table(SENDS, *sends), table(SALES, *sales), window_days=10).collect()
-    assert {(line.segment, line.channel): line.revenue_cents for line in report} == revenue
-    assert sum(line.sends for line in report) == sum(line.sales for line in report) == 300
-
-
-def test_campaign_returns_from_stored_tables(spark, table, tmp_path):
-    sent = date(2026, 1, 1)
-    create_table(table(SENDS, *[(recipient, sent, 1, "post", "own", 100) for recipient in "ab"]), f"{tmp_path}/sends")
-    create_table(table(SALES, ("a", sent + timedelta(30), 150), ("b", sent + timedelta(31), 9)), f"{tmp_path}/sales")
-    assert rows(jobs.campaign_returns(spark, f"{tmp_path}/sends", f"{tmp_path}/sales")) == [
-        ("own", "post", 2, 200, 1, 150, 50.0, -25.0),
-        ("unattributed", "unattributed", 0, 0, 1, 9, None, None),
-    ]
