@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 import listwright
 from listwright.audit import AuditError
+from listwright.operators.rules import Rule
 from listwright.operators.segments import Fence
 from listwright.plans.audiences import jobs as audiences
+from listwright.plans.campaigns import jobs as campaigns
 from listwright.plans.cleaning import jobs as cleaning
 from listwright.plans.duplicates import jobs as duplicates
 from listwright.plans.enrichment import jobs as enrichment
@@ -26,8 +28,8 @@ from listwright.session import build_session
 from listwright.sources.tables import create_table
 from listwright.streaming import jobs as streaming
 
-JOB_MODULES = (profiling, duplicates, cleaning, enrichment, verification, audiences, loading, streaming)
-PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, Fence: Fence.parse}
+JOB_MODULES = (profiling, duplicates, cleaning, enrichment, verification, audiences, campaigns, loading, streaming)
+PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, Fence: Fence.parse, Rule: Rule.parse}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,7 +47,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. Required parameters are positional, and those with a default are options."""
-    parser = argparse.ArgumentParser(prog="listwright", description=listwright.__doc__)
+    parser = argparse.ArgumentParser(prog="listwright", description=listwright.__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
@@ -66,7 +68,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     item = typing.get_args(hint)[0] if many else hint
     option = "--" + parameter.name.replace("_", "-")
     if item is bool:
-        command.add_argument(option, action="store_true")
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif item in PARSERS:
         reading = {"type": PARSERS[item], "nargs": "+" if many else None}
         if parameter.default is parameter.empty:

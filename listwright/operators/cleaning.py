@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ from listwright.sources.tables import create_table, literal_table
 
 log = logging.getLogger(__name__)
 
+PREVIEW_SCHEMA = "rule_no int, label string, action string, rows_seen bigint, affected_rows bigint"
 AUDIT_SCHEMA = (
     "rule_no int, label string, action string, "
     "rows_before bigint, affected_before bigint, rows_after bigint, affected_after bigint, blank_after bigint"
@@ -46,6 +47,8 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def dry_run(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per rule, the `rows_seen` and `affected_rows` that a real run would have. Nothing is written."""
+    if not rules:
+        return literal_table(df.sparkSession, [], PREVIEW_SCHEMA)
     lines, rows_seen = [], F.col("total_rows")
     for number, rule in enumerate(rules, 1):
         described = {"rule_no": F.lit(number), "label": F.lit(rule.label), "action": F.lit(rule.action)}
@@ -55,15 +58,23 @@ def dry_run(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return _count_hits(df, rules).select(fan_out(lines))
 
 
-def clean_with_audit(df: DataFrame, rules: Sequence[Rule], path: str) -> Cleaned:
+def clean_with_audit(df: DataFrame, rules: Sequence[Rule], path: str, *, watch_write: bool = False) -> Cleaned:
     """Write the cleaned table and prove the result.
 
-    The affected rows are counted first and again on the written table; both counts read only the
-    columns that the rules look at. `AuditError` is raised if a defect remains or a row is unaccounted for.
+    The affected rows are counted first, as by `dry_run`, and again on the written table; both counts read only
+    the columns that the rules look at. `AuditError` is raised if a defect remains or a row is unaccounted for.
+    With `watch_write` the write counts its own hits too, which must equal those of the preview. That
+    catches a rule that depends on chance or the clock, and a table that changes meanwhile.
     """
     hits = [_hit(number) for number in range(1, len(rules) + 1)]
-    before = _count_hits(df, rules).collect()[0]
-    table = create_table(apply_rules(df, rules), path)
+    before = _count_hits(df, rules).collect()[0].asDict()
+    if watch_write and before["total_rows"]:
+        flagged, kept, tallies = _flag_hits(df, rules)
+        written = Observation()
+        table = create_table(flagged.observe(written, *tallies).where(kept).drop(*hits), path)
+        require(written.get == before, f"writing {path} touched {written.get} instead of the previewed {before}")
+    else:
+        table = create_table(apply_rules(df, rules), path)
     after = _recount(table, rules)
 
     lines = []
@@ -120,7 +131,15 @@ def _hit(number: int) -> str:
 
 
 def _count_hits(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row with the hits of each rule. Deleted rows stay in the scan, but later rules no longer see them."""
+    flagged, _, tallies = _flag_hits(df, rules)
+    return flagged.agg(*tallies)
+
+
+def _flag_hits(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Column, list[Column]]:
+    """The updated rows with a flag per rule, the condition that no rule deleted a row, and counts of the flags.
+
+    Deleted rows stay in the scan, but later rules no longer see them.
+    """
     kept, hits = F.lit(True), {}
     for number, rule in enumerate(rules, 1):
         df = df.withColumn(_hit(number), kept & holds(rule.matches))
@@ -129,7 +148,7 @@ def _count_hits(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             kept = kept & ~hit
         else:
             df = replace(rule, matches=hit)(df)
-    return df.agg(*counts(hits))
+    return df, kept, counts(hits)
 
 
 def _recount(table: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:

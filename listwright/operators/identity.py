@@ -42,6 +42,15 @@ def with_identity(df: DataFrame) -> DataFrame:
     return df if set(IDENTITY) <= set(df.columns) else add_join_key(normalize_identity(df))
 
 
+def refresh_identity(df: DataFrame, changed: str) -> DataFrame:
+    """Recompute any stored identity columns that derive from a changed column, so that no stale name can match."""
+    part = {"first_name": FIRST_NAME, "last_name": LAST_NAME, "zip5": ZIP}.get(changed.lower())
+    if part not in df.columns:
+        return df
+    refreshed = df.withColumn(part, identity_columns()[part])
+    return add_join_key(refreshed) if set(IDENTITY) <= set(df.columns) else refreshed
+
+
 def has_blank_part() -> Column:
     """A name or the ZIP is missing."""
     return (F.col(FIRST_NAME) == "") | (F.col(LAST_NAME) == "") | (F.col(ZIP) == "")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listwright.functions import values
 from listwright.functions.columns import holds, total
 from listwright.functions.contacts import real_zip
-from listwright.functions.defects import is_filled, or_empty
+from listwright.functions.defects import is_filled, matches_whole, or_empty
 from listwright.functions.geo import is_sound_location
 from listwright.functions.ratios import pct
 from listwright.operators.joins import balanced_join, sized
@@ -39,10 +39,10 @@ def repair_coordinates(df: DataFrame) -> DataFrame:
     )
 
 
-def firm_zips(business: DataFrame) -> DataFrame:
-    """Per domain with a real ZIP: `firm_zip`, its lowest, and whether that is its `only_zip`."""
+def firm_zips(business: DataFrame, *within: str) -> DataFrame:
+    """Per domain and `within` columns with a real ZIP: `firm_zip`, the lowest, and whether it is the `only_zip`."""
     code = real_zip()
-    located = business.where(is_filled("domain") & code.isNotNull()).groupBy("domain")
+    located = business.where(is_filled("domain") & code.isNotNull()).groupBy("domain", *within)
     return located.agg(F.min("zip5").alias("firm_zip"), (F.min("zip5") == F.max("zip5")).alias("only_zip"))
 
 
@@ -66,14 +66,14 @@ def placeholder_zip_scope(df: DataFrame, business: DataFrame, by: str = "state")
 
 
 def repair_placeholder_zips(df: DataFrame, business: DataFrame) -> DataFrame:
-    """Replace the placeholder ZIP with the firm's, where the firm has only one.
+    """Replace the placeholder ZIP with the firm's, where the firm has only one in the row's own, well-formed state.
 
     `status` is 'kept', 'repaired', or 'cleared' where the placeholder becomes ''.
     """
     kept = ~holds(F.col("zip5") == values.ZERO_ZIP)
-    firms = firm_zips(business).where("only_zip").select("domain", "firm_zip")
+    offices = firm_zips(business.where(matches_whole("state", values.STATE_FORMAT)), "state").where("only_zip")
     changes = {
         "zip5": F.when(kept, F.col("zip5")).otherwise(or_empty("firm_zip")),
         "status": F.when(kept, "kept").when(F.col("firm_zip").isNotNull(), "repaired").otherwise("cleared"),
     }
-    return balanced_join(df, firms, "domain").withColumns(changes).select(*df.columns, "status")
+    return balanced_join(df, offices, ["domain", "state"]).withColumns(changes).select(*df.columns, "status")

@@ -6,6 +6,7 @@ its own replacement, so cleaning twice equals cleaning once and a recount must f
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
@@ -16,17 +17,27 @@ from pyspark.sql import functions as F
 
 from listwright.functions import contacts, defects, values
 from listwright.functions.columns import holds
+from listwright.operators.identity import refresh_identity
 
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """Where `matches` is true, set `column` to `replacement`; without a column, delete the row."""
+    """Where `matches` is true, set `column` to `replacement`; without a column, delete the row.
+
+    Stored identity columns follow the column that they derive from.
+    """
 
     label: str
     matches: Column
     column: str | None = None
     replacement: object = None
 
+    @classmethod
+    def parse(cls, text: str) -> Rule:
+        """Read a JSON object with the fields of a rule, in which `matches` is a condition in Spark SQL."""
+        fields = json.loads(text)
+        return cls(**{name: F.expr(value) if name == "matches" else value for name, value in fields.items()})
+
     @property
     def action(self) -> str:
         """'update' or 'delete'."""
@@ -40,7 +51,8 @@ class Rule:
         """Apply this rule alone, as in `df.transform(null_placeholder_dates("date_of_birth"))`."""
         if self.column is None:
             return df.where(~holds(self.matches))
-        return df.withColumn(self.column, F.when(self.matches, F.lit(self.replacement)).otherwise(df[self.column]))
+        cleaned = F.when(self.matches, F.lit(self.replacement)).otherwise(df[self.column])
+        return refresh_identity(df.withColumn(self.column, cleaned), self.column)
 
 
 def _update(kind: str, column: str, matches: Column, replacement: object = "") -> Rule:

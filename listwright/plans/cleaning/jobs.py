@@ -1,4 +1,7 @@
-"""Cleaning jobs. Each writes a new table and its audit, and leaves the raw table as it is."""
+"""Cleaning jobs. Each writes a new table and its audit, and leaves the raw table as it is.
+
+With `dry_run`, a job writes nothing and returns how many rows each of its rules would touch.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listwright.audit import require
+from listwright.audit import require, require_rows
 from listwright.functions import defects, values
 from listwright.functions.ratios import pct
 from listwright.operators import cleaning, identity, locations
@@ -19,7 +22,7 @@ from listwright.operators.shape import stack
 from listwright.plans.cleaning import rulebooks
 from listwright.session import side_by_side
 from listwright.sources.contact_tables import CONSUMER_LISTS, PROFILES, SCHEMAS, SNAPSHOT_DAY, load, load_as_stored
-from listwright.sources.tables import create_table
+from listwright.sources.tables import create_table, read_table
 from listwright.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -31,11 +34,45 @@ def _clean(spark: SparkSession, data_dir: str, output: str | None, name: str, ru
     return Cleaned(cleaned.table, create_table(cleaned.audit, f"{path}_audit"))
 
 
+def _run_standing_plan(
+    spark: SparkSession, data_dir: str, output: str | None, name: str, dry_run: bool, today: date = SNAPSHOT_DAY
+) -> DataFrame:
+    plan = rulebooks.for_table(name, today)
+    return cleaning_dry_run(spark, data_dir, name, plan) if dry_run else _clean(spark, data_dir, output, name, plan).table
+
+
 def cleaning_dry_run(
-    spark: SparkSession, data_dir: str, table: str = "business_contacts", rules: Sequence[Rule] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "business_contacts",
+    rules: Sequence[Rule] | None = None,
+    today: date = SNAPSHOT_DAY,
 ) -> DataFrame:
-    """Show how many rows each rule of a plan would touch, without writing anything."""
-    return cleaning.dry_run(load(spark, data_dir, table), rules or rulebooks.proposed_business_rules())
+    """Show how many rows each rule of a plan would touch, without writing anything.
+
+    The default is the table's own plan; for the main business table, the strict one that is up for approval.
+    """
+    if rules is None:
+        strict = table == "business_contacts"
+        rules = rulebooks.proposed_business_rules() if strict else rulebooks.for_table(table, today)
+    return cleaning.dry_run(load(spark, data_dir, table), rules)
+
+
+def run_cleaning_plan(
+    spark: SparkSession, table: str, rules: Sequence[Rule], output: str | None = None, dry_run: bool = True
+) -> DataFrame:
+    """Preview your own rules on any table, given by path or catalog name; with `dry_run` off, run them.
+
+    The real run writes `cleaned` and `audit` under `output`. It fails unless it touches exactly the rows
+    of the preview, leaves no defect behind and loses only the rows that a rule deletes.
+    """
+    df = read_table(spark, table)
+    if dry_run:
+        return cleaning.dry_run(df, rules)
+    folder = output_folder(spark, output)
+    cleaned = cleaning.clean_with_audit(df, rules, f"{folder}/cleaned", watch_write=True)
+    create_table(cleaned.audit, f"{folder}/audit")
+    return cleaned.table
 
 
 def placeholder_cleanup_audit(
@@ -56,53 +93,74 @@ def placeholder_cleanup_audit(
 
 
 def clean_consumer_emails(
-    spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY, dry_run: bool = False
 ) -> DataFrame:
     """Clear numeric names and addresses, malformed phones, junk counties and future dates in the main email list."""
-    return _clean(spark, data_dir, output, "consumer_emails", rulebooks.consumer_emails(today)).table
+    return _run_standing_plan(spark, data_dir, output, "consumer_emails", dry_run, today)
 
 
-def clean_supplemental_emails(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_supplemental_emails(
+    spark: SparkSession, data_dir: str, output: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Clear placeholder birth dates, garbage codes and leaked headers in the supplemental email list."""
-    return _clean(spark, data_dir, output, "consumer_emails_supp", rulebooks.supplemental_emails()).table
+    return _run_standing_plan(spark, data_dir, output, "consumer_emails_supp", dry_run)
+
 
+def clean_business_contacts(
+    spark: SparkSession, data_dir: str, output: str | None = None, dry_run: bool = False, strict: bool = False
+) -> DataFrame:
+    """Reset impossible company sizes in the main business table and, after a preview, clear bad industry codes.
 
-def clean_business_contacts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Reset impossible company sizes in the main business table and, after a preview, clear bad industry codes."""
-    industry_code = rulebooks.industry_code()
-    for line in cleaning_dry_run(spark, data_dir, "business_contacts", [industry_code]).collect():
+    `strict` runs the plan that `cleaning_dry_run` previews, which also deletes the rows without an address.
+    """
+    name = "business_contacts"
+    plan = rulebooks.proposed_business_rules() if strict else rulebooks.for_table(name, SNAPSHOT_DAY)
+    if dry_run:
+        return cleaning_dry_run(spark, data_dir, name, plan)
+    for line in cleaning_dry_run(spark, data_dir, name, [rulebooks.industry_code()]).collect():
         log.info("preview: %s would touch %d of %d rows", line.label, line.affected_rows, line.rows_seen)
-    return _clean(spark, data_dir, output, "business_contacts", [*rulebooks.company_sizes(), industry_code]).table
+    return _clean(spark, data_dir, output, name, plan).table
 
 
-def clean_supplemental_business(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_supplemental_business(
+    spark: SparkSession, data_dir: str, output: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Clear overflows, junk text and misplaced phone numbers in the multi-vendor business table."""
-    return _clean(spark, data_dir, output, "business_contacts_supp", rulebooks.supplemental_business()).table
+    return _run_standing_plan(spark, data_dir, output, "business_contacts_supp", dry_run)
 
 
-def clean_seniority_contacts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_seniority_contacts(
+    spark: SparkSession, data_dir: str, output: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Clear misplaced and unusable links, numeric counties and bad industry codes in the professional profiles."""
-    return _clean(spark, data_dir, output, "seniority_contacts", rulebooks.seniority_contacts()).table
+    return _run_standing_plan(spark, data_dir, output, "seniority_contacts", dry_run)
 
 
 def clean_phone_versions(
-    spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, output: str | None = None, today: date = SNAPSHOT_DAY, dry_run: bool = False
 ) -> DataFrame:
     """Clean both versions of the phone list by the same rules, and the old one of malformed numbers too."""
-    folder, shared = output_folder(spark, output), rulebooks.phone_lines(today)
-    plans = {"consumer_phones": shared, "consumer_phones_v0": [*shared, rulebooks.old_phone_numbers()]}
-    current, old = side_by_side(spark, lambda name: _clean(spark, data_dir, folder, name, plans[name]), plans).values()
-    return stack({"current": current.table, "old": old.table}, "list_version")
+    folder = None if dry_run else output_folder(spark, output)
+    tables = {"current": "consumer_phones", "old": "consumer_phones_v0"}
+
+    def clean(version: str) -> DataFrame:
+        return _run_standing_plan(spark, data_dir, folder, tables[version], dry_run, today)
+
+    return stack(side_by_side(spark, clean, tables), "list_version")
 
 
-def clean_enrichment_reference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_enrichment_reference(
+    spark: SparkSession, data_dir: str, output: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """Delete corrupt rows from the bought profiles and clear the cells that mislead joins and segments.
 
     All columns are written; the result shows those that the rules look at.
     """
-    table = _clean(spark, data_dir, output, PROFILES, rulebooks.profiles()).table
+    result = _run_standing_plan(spark, data_dir, output, PROFILES, dry_run)
+    if dry_run:
+        return result
     person = ["person_id", "first_name", "last_name", "gender"]
-    return table.select(*person, "city", "zip5", "phone_number", "net_worth_segment", "ethnic_code", "latitude")
+    return result.select(*person, "city", "zip5", "phone_number", "net_worth_segment", "ethnic_code", "latitude")
 
 
 def rebuild_consumer_emails(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -152,8 +210,9 @@ def repair_phone_coordinates(spark: SparkSession, data_dir: str, output: str | N
 
 
 def repair_seniority_zips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the professional profiles with placeholder ZIPs replaced by their firm's, or else cleared."""
+    """Write the professional profiles with placeholder ZIPs replaced by their firm's in that state, or cleared."""
     profiles, firms = load_as_stored(spark, data_dir, "seniority_contacts"), load(spark, data_dir, "business_contacts")
     path = f"{output_folder(spark, output)}/seniority_contacts"
     table = create_table(locations.repair_placeholder_zips(profiles, firms), path)
+    require_rows(path, table.count(), profiles.count())
     return table.select("profile_id", "domain", "state", "zip5", "status")

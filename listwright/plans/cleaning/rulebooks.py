@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from listwright.functions import defects, values
+from listwright.functions.columns import all_of
 from listwright.operators import rules
 from listwright.operators.rules import Rule
 
@@ -119,6 +120,20 @@ def old_phone_numbers() -> Rule:
     return rules.clear_invalid_format("phone_number", values.PHONE_FORMAT)
 
 
+def postal_consumers() -> list[Rule]:
+    """The postal list. The last rule deletes the rows that the others leave without any way to reach them."""
+    unreachable = all_of(map(defects.is_blank, ["zip5", "phone_number", "email_address"]))
+    return [
+        *map(rules.clear_numeric_text, ["first_name", "last_name"]),
+        *map(rules.clear_junk_tokens, ["first_name", "last_name"]),
+        rules.clear_junk_tokens("zip5", [values.ZERO_ZIP]),
+        rules.clear_invalid_format("zip5", values.ZIP_FORMAT, trim=True),
+        rules.clear_placeholders("phone_number", values.PLACEHOLDER_PHONES),
+        rules.clear_invalid_format("phone_number", values.PHONE_FORMAT),
+        rules.delete_rows("unreachable", unreachable),
+    ]
+
+
 def profiles() -> list[Rule]:
     """The bought profiles, apart from their ordering columns."""
     return [
@@ -137,3 +152,21 @@ def profiles() -> list[Rule]:
 def profile_ordering() -> list[Rule]:
     """The ordering columns of the bought profiles."""
     return [rules.clear_numeric_text("state", trim=False), rules.null_placeholder_dates("date_of_birth")]
+
+
+def for_table(name: str, today: date) -> list[Rule]:
+    """The standing plan of a contact table."""
+    plans = {
+        "consumer_emails": lambda: consumer_emails(today),
+        "consumer_emails_supp": supplemental_emails,
+        "consumer_phones": lambda: phone_lines(today),
+        "consumer_phones_v0": lambda: [*phone_lines(today), old_phone_numbers()],
+        "postal_consumers": postal_consumers,
+        "enrichment_reference": profiles,
+        "business_contacts": lambda: [*company_sizes(), industry_code()],
+        "business_contacts_supp": supplemental_business,
+        "seniority_contacts": seniority_contacts,
+    }
+    if name not in plans:
+        raise ValueError(f"{name} has no standing plan; these tables do: {', '.join(plans)}")
+    return plans[name]()

@@ -5,6 +5,8 @@ from datetime import date
 from listwright import cli
 from listwright.operators.segments import Fence
 from listwright.sources.contact_tables import load, table_path
+from listwright.sources.tables import create_table
+from tests.comparison import rows
 
 
 def test_parameters_become_typed_options():
@@ -34,4 +36,17 @@ def test_extract_is_saved_and_shown(spark, sample_dir, tmp_path, capsys):
 def test_migrate_takes_source_target_key_and_batches(spark, sample_dir, tmp_path):
     source = table_path(sample_dir, "crm_customers")
     cli.run(spark, cli.build_parser().parse_args(["migrate", source, str(tmp_path), "customer_id", "--batches", "3"]))
-    assert len(list(tmp_path.glob("rows/*/batch=*"))) == 3
+    assert rows(spark.read.parquet(str(tmp_path)).select("batch").distinct()) == [(0,), (1,), (2,)]
+
+
+def test_a_plan_from_a_file_is_previewed_by_default_and_run_on_request(spark, table, tmp_path, capsys):
+    create_table(table("code string", "ok", "n/a", None), f"{tmp_path}/codes")
+    (tmp_path / "plan").write_text(
+        """{"label": "no_code", "matches": "code IS NULL"}\n"""
+        """{"label": "not_given", "matches": "code = 'n/a'", "column": "code", "replacement": ""}\n"""
+    )
+    command = ["run_cleaning_plan", f"{tmp_path}/codes", f"@{tmp_path}/plan", "--output", f"{tmp_path}/out"]
+    cli.run(spark, cli.build_parser().parse_args(command))
+    assert "not_given" in capsys.readouterr().out and not (tmp_path / "out").exists()
+    cli.run(spark, cli.build_parser().parse_args([*command, "--no-dry-run"]))
+    assert rows(spark.read.parquet(f"{tmp_path}/out/cleaned")) == [("",), ("ok",)]
