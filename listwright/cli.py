@@ -8,7 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +32,11 @@ JOB_MODULES = (profiling, duplicates, cleaning, enrichment, verification, audien
 PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, Fence: Fence.parse, Rule: Rule.parse}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session first."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -45,13 +45,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job. Required parameters are positional, and those with a default are options."""
     parser = argparse.ArgumentParser(prog="listwright", description=listwright.__doc__, fromfile_prefix_chars="@")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(job=job)
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter, hints[parameter.name])
@@ -61,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: object) -> None:
-    """Add a parameter if text can spell it. Rules and checks are code, so they keep their defaults."""
+    """Add a parameter if text can spell it. Checks are code, so they keep their defaults."""
     if typing.get_origin(hint) in (UnionType, typing.Union):
         hint = typing.get_args(hint)[0]
     many = typing.get_origin(hint) is Sequence
@@ -82,20 +83,20 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the parsed arguments name, then save or print its result."""
     parameters = dict(vars(arguments))
-    name, save, show = parameters.pop("job"), parameters.pop("save"), parameters.pop("show")
-    result = jobs()[name](spark, **parameters)
+    job, save, show = parameters.pop("job"), parameters.pop("save"), parameters.pop("show")
+    result = job(spark, **parameters)
     if save:
         result = create_table(result, save)
     if show:
         result.show(show, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Parse the command line and run its job, logging progress and audits to standard error."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(listwright.__name__).setLevel(logging.INFO)
     try:
-        run(build_session(f"listwright {arguments.job}"), arguments)
+        run(build_session(f"listwright {arguments.job.__name__}"), arguments)
     except AuditError as failure:
-        raise SystemExit(f"{arguments.job} failed its audit: {failure}") from failure
+        raise SystemExit(f"{arguments.job.__name__} failed its audit: {failure}") from failure

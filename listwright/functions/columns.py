@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -50,6 +50,11 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once and use it many times; inside a lambda, Spark would evaluate it per element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def total(values: ColumnOrName, where: Column | None = None) -> Column:
     """A sum that is 0 instead of null when no row contributes."""
     counted = as_column(values) if where is None else F.when(where, as_column(values))

@@ -88,7 +88,8 @@ def compliance_audit(sends: DataFrame, barred: DataFrame) -> DataFrame:
     """
     is_call = F.col("channel").isin(*CALL_CHANNELS)
     keys = ["campaign_id", defects.or_empty("channel").alias("channel"), destination_key().alias("destination")]
-    per_destination = sends.groupBy(*keys).count().withColumn("medium", F.when(is_call, "phone").otherwise(F.col("channel")))
+    medium = F.when(is_call, "phone").otherwise(F.col("channel"))
+    per_destination = sends.groupBy(*keys).count().withColumn("medium", medium)
     judged = per_destination.join(sized(barred.withColumn("barred", F.lit(True))), ["medium", "destination"], "left")
     audit = judged.groupBy("campaign_id", "channel").agg(
         total("count").alias("sends"),
@@ -113,8 +114,9 @@ def delivery_results(sends: DataFrame, today: date, fresh_days: int = FRESH_DAYS
         .when(F.max(day) >= today - timedelta(fresh_days), "live")
         .otherwise("stale")
     )
-    tests = sends.where(is_test & _is_real(destination_key())).groupBy("channel", destination_key().alias("destination"))
-    return tests.agg(F.max(day).alias("last_tested"), status.alias("status"))
+    tests = sends.where(is_test & _is_real(destination_key()))
+    per_destination = tests.groupBy("channel", destination_key().alias("destination"))
+    return per_destination.agg(F.max(day).alias("last_tested"), status.alias("status"))
 
 
 def with_delivery_status(df: DataFrame, column: str, channel: str, results: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def profile_gaps(df: DataFrame, headers: Mapping[str, str], today: date | None =
             return (F.col(name) <= 0) | defects.is_overflow(name)
         if isinstance(field.dataType, DateType):
             return defects.is_epoch(name) | defects.is_future(name, today)
-        return defects.is_junk(name, ["", *values.JUNK_TOKENS]) | defects.is_header(name, [name, headers.get(name, name)])
+        is_header = defects.is_header(name, [name, headers.get(name, name)])
+        return is_header | defects.is_junk(name, ["", *values.JUNK_TOKENS])
 
     lines = [
         {

@@ -38,7 +38,9 @@ def _run_standing_plan(
     spark: SparkSession, data_dir: str, output: str | None, name: str, dry_run: bool, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
     plan = rulebooks.for_table(name, today)
-    return cleaning_dry_run(spark, data_dir, name, plan) if dry_run else _clean(spark, data_dir, output, name, plan).table
+    if dry_run:
+        return cleaning_dry_run(spark, data_dir, name, plan)
+    return _clean(spark, data_dir, output, name, plan).table
 
 
 def cleaning_dry_run(

@@ -67,7 +67,8 @@ def enrich_phone_contacts(spark: SparkSession, data_dir: str, output: str | None
     }
 
     def keyed(name: str) -> DataFrame:
-        return stage(identity.with_identity(load(spark, data_dir, name)).select(*identity.IDENTITY, *needed[name]), name)
+        table = identity.with_identity(load(spark, data_dir, name))
+        return stage(table.select(*identity.IDENTITY, *needed[name]), name)
 
     tables = side_by_side(spark, keyed, needed)
     phones, profiles = tables.values()

@@ -49,7 +49,9 @@ def append_batches(stream: DataFrame, path: str, transform: Callable[[DataFrame]
     _run(stream.writeStream.foreachBatch(store), path)
 
 
-def keep_current(stream: DataFrame, path: str, update: Callable[[DataFrame, str], object], mode: str = "append") -> None:
+def keep_current(
+    stream: DataFrame, path: str, update: Callable[[DataFrame, str], object], mode: str = "append"
+) -> None:
     """Call `update` with each micro-batch and the path. It must be idempotent, as a batch may come again."""
 
     def store(batch: DataFrame, _batch_id: int) -> None:

@@ -1,8 +1,5 @@
 """Compliance and reach. All contact details are made up for the tests."""
 
-import random
-from collections import Counter
-from datetime import date, timedelta
 from pathlib import Path
 
 import pytest

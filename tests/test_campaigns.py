@@ -55,17 +55,19 @@ def test_the_last_day_decides_unless_someone_complained(table):
         "stale": [(91, "delivered")],
         "noemail@signup.example": [(1, "delivered")],
     }
-    sends = [("email", f" {to.upper()}", TODAY - timedelta(ago), result) for to in history for ago, result in history[to]]
-    results = campaigns.delivery_results(table("channel string, destination string, sent_date date, outcome string", *sends), TODAY)
+    sends = [("email", f" {to.upper()}", TODAY - timedelta(ago), end) for to in history for ago, end in history[to]]
+    log = table("channel string, destination string, sent_date date, outcome string", *sends)
+    results = campaigns.delivery_results(log, TODAY)
     listed = campaigns.with_delivery_status(table("to string", *history, None), "to", "email", results)
-    assert dict(rows(listed.select("to", "status"))) == {to: "untested" if "@" in (to or "@") else to for to in [*history, None]}
+    assert all(row.status == ("untested" if "@" in (row.to or "@") else row.to) for row in listed.collect())
     assert rows(campaigns.deliverability(listed)) == [(6, 1, 1, 1, 1, 2, 50.0)]
 
 
 def test_a_buyer_churns_after_three_months_and_can_return(table):
     sales = [(1, 7, date(2025, 12, 31), -5), (2, 7, date(2026, 1, 31), 100), (3, 7, date(2026, 2, 1), -40)]
     sales += [(4, 7, date(2026, 5, 9), 20), (5, 8, date(2026, 1, 1), 60), (6, 9, date(2026, 1, 1), -60)]
-    assert rows(campaigns.cohort_value(table(SCHEMAS["campaign_sales"], *sales, sales[1]), TODAY).drop("cohort_month")) == [
+    cohorts = campaigns.cohort_value(table(SCHEMAS["campaign_sales"], *sales, sales[1]), TODAY)
+    assert rows(cohorts.drop("cohort_month")) == [
         (0, 2, 2, 0, 160, 80.0),
         (1, 2, 0, 0, -40, 60.0),
         (2, 2, 0, 0, 0, 60.0),

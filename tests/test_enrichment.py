@@ -148,14 +148,14 @@ def test_refresh_changes_only_the_contacts_of_the_checked_domain(spark, table, a
 def test_other_sessions_see_a_refresh_and_the_real_clock_through_the_views(spark, table, awkward_dir, tmp_path):
     verification_jobs.verify_business_contacts(spark, awkward_dir, str(tmp_path), today=date.today(), views="watched")
     views = SegmentViews(spark.newSession(), "watched")
-    for days_ago, score, expected in [(1, 0.9, [True] * 3), (100, 0.9, [True, True, False]), (1, 0.6, [True, False, False])]:
+    for days_ago, score, expected in [(1, 0.9, [1, 1, 1]), (100, 0.9, [1, 1, 0]), (1, 0.6, [1, 0, 0])]:
         checked = check("firm1.example", score, "Renamed", checked=datetime.now() - timedelta(days_ago))
         create_table(table(SCHEMAS["verified_domains"], checked), f"{tmp_path}/checks_{days_ago}_{score}")
         verification_jobs.refresh_verification(spark, f"{tmp_path}/checks_{days_ago}_{score}", str(tmp_path), "watched")
         assert [not df.where("verified_name = 'Renamed'").isEmpty() for df in views.read().values()] == expected
 
 
-def test_phone_enrichment_reads_each_raw_table_once_and_reports_the_same_rates(spark, sample_dir, tmp_path, as_if_large, monkeypatch):
+def test_phone_enrichment_reads_each_raw_table_once(spark, sample_dir, tmp_path, as_if_large, monkeypatch):
     scanned = spark.sparkContext.accumulator(0)
 
     def counting(batches):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from listwright.cli import jobs
-from listwright.sources.contact_tables import PROFILES, SCHEMAS
+from listwright.sources.contact_tables import SCHEMAS
 from tests.awkward_tables import write_table
 from tests.comparison import rows
 
@@ -25,11 +25,13 @@ def report(spark, tmp_path):
 
 def test_placeholders_count_as_attribute_gaps(report):
     names = [(first, "lee", "01234") for first in ("a", "b", "c", "d")]
-    attributes = [("A", 5, date(2020, 1, 1)), ("NET_WORTH", 0, date(1970, 1, 1)), (" ", 2147483647, None), ("", -1, date(2030, 1, 1))]
+    attributes = [("A", 5, date(2020, 1, 1)), ("NET_WORTH", 0, date(1970, 1, 1))]
+    attributes += [(" ", 2147483647, None), ("", -1, date(2030, 1, 1))]
     profiles = ["first_name last_name zip5 net_worth_segment mortgage_amount mortgage_date"]
     profiles += [(*name, *own) for name, own in zip(names, attributes)]
     postal = ["first_name last_name zip5", *names, names[0], ("unmatched", "lee", "01234")]
-    gaps = {name: rest for name, *rest in rows(report("enriched_attribute_gaps", postal_consumers=postal, **{PROFILES: profiles}))}
+    found = report("enriched_attribute_gaps", postal_consumers=postal, enrichment_reference=profiles)
+    gaps = {name: rest for name, *rest in rows(found)}
     assert gaps["net_worth_segment"] == [5, 1, 2, 3, 60.0]
     assert gaps["mortgage_amount"] == [5, 0, 3, 3, 60.0]
     assert gaps["mortgage_date"] == [5, 1, 2, 3, 60.0]
@@ -37,13 +39,15 @@ def test_placeholders_count_as_attribute_gaps(report):
 
 
 def test_every_address_falls_into_one_class_of_deliverability(report):
-    contacts = [("v", "a@firm.example", result) for result in (1, 1, 6, 10, None)] + [("v", "broken", 1), (None, None, 1)]
+    contacts = [("v", "a@firm.example", result) for result in (1, 1, 6, 10, None)]
+    contacts += [("v", "broken", 1), (None, None, 1)]
     found = report("deliverability_by_source", business_contacts_supp=["source email_address mxcheck", *contacts])
     assert rows(found) == [("", 1, 1, 0, 0, 0, 0.0), ("v", 6, 1, 2, 1, 2, 33.33)]
 
 
 def test_a_zip_is_repaired_only_from_the_firms_one_office_in_that_state(report):
-    offices = [("f", "CA", "90001"), ("f", "CA", "00000"), ("f", "NY", "10001"), ("f", "NY", "10002"), ("f", "", "55555")]
+    offices = [("f", "CA", "90001"), ("f", "CA", "00000")]
+    offices += [("f", "NY", "10001"), ("f", "NY", "10002"), ("f", "", "55555")]
     profiles = [(n, "f", state, "00000") for n, state in enumerate(["CA", "NY", "TX", ""])] + [(4, "f", "CA", "123")]
     found = report(
         "repair_seniority_zips",

@@ -104,7 +104,7 @@ def test_enrichment_never_reads_earlier_deliveries_again(spark, awkward_dir, tmp
     assert rows(enriched) == rows(jobs.stream_enrich_contacts(spark, awkward_dir))
 
 
-@pytest.mark.parametrize("job", [jobs.stream_quality_monitor, jobs.stream_drop_duplicates], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [jobs.stream_quality_monitor, jobs.stream_drop_duplicates])
 def test_streams_leave_the_callers_settings_alone(spark, empty_dir, monkeypatch, job):
     monkeypatch.setattr(spark.conf, "set", pytest.fail)
     assert job(spark, empty_dir).isEmpty()
