@@ -18,6 +18,8 @@ from listwright.llm.arrays import byte_view
 
 # The last two entries of `PieceModel.log_probs`: the end of a text, and an edge that no piece spells.
 END, NO_PIECE = -2, -1
+# Words are filled up with a byte that UTF-8 never uses. It has one edge, whose number is its own value.
+_FILLER = 0xFF
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,8 @@ class PieceModel:
         """The log probability of each word, with the space before it."""
         result = np.zeros(len(words))
         for positions, edges in self._lattices(words):
-            result[positions] = self._forward(edges)[-1]
+            fillers = np.count_nonzero(edges[0] == _FILLER, axis=0)
+            result[positions] = self._forward(edges)[-1] - fillers * self.log_probs[_FILLER]
         return result
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
@@ -83,6 +86,7 @@ class PieceModel:
                 piece = pieces[last, word]
                 paths = forward[last + 1 - length, word] + self.log_probs[piece] + backward[last + 1, word]
                 np.add.at(expected, piece, counts[positions[word]] * np.exp(paths - forward[-1, word]))
+        expected[_FILLER] = 0
         return expected
 
     def updated(self, counts: np.ndarray) -> PieceModel:
@@ -91,12 +95,19 @@ class PieceModel:
         return replace(self, log_probs=np.append(np.log(smoothed / smoothed.sum()), -np.inf))
 
     def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions and the edges of the words of each length, which are worked on side by side."""
+        """The positions and the edges of each class of words, which are worked on side by side.
+
+        Lengths are rounded up to four binary digits, so that long words, as in scripts without spaces, share a class.
+        """
         data, offsets = byte_view(pc.binary_join_element_wise(" ", words.cast(pa.string()), ""))
         lengths = np.diff(offsets)
-        for length in np.unique(lengths):
-            positions = np.flatnonzero(lengths == length)
-            yield positions, self._edges(data[offsets[positions] + np.arange(length)[:, None]])
+        steps = 1 << np.maximum(np.log2(lengths).astype(np.int64) - 3, 0)
+        classes = -(-lengths // steps) * steps
+        for length in np.unique(classes):
+            positions, places = np.flatnonzero(classes == length), np.arange(length)[:, None]
+            spelled = data.take(offsets[positions] + places, mode="clip")
+            spelled[places >= lengths[positions]] = _FILLER
+            yield positions, self._edges(spelled)
 
     def _edges(self, spelled: np.ndarray) -> np.ndarray:
         """`edges[n - 1, t, w]` is the piece of n bytes whose last is `spelled[t, w]`."""

@@ -18,7 +18,7 @@ from tests.llm.texts import lower, words_of
 
 SCORES = {b" ": -1.0, b"a": -2.0, b"b": -2.5, b" a": -1.5, b"ab": -3.0, b"aba": -3.5, b"bab": -2.0, "é".encode(): -4.0}
 PIECES = [*(bytes([byte]) for byte in range(256)), *(piece for piece in SCORES if len(piece) > 1)]
-WORDS = ["a", "ab", "ba", "ababab", "éa", "xyz", "abéab"]
+WORDS = ["a", "ab", "ba", "ababab", "éa", "xyz", "abéab", "x" * 29 + "aba", "x" * 30 + "abab"]
 
 
 def segmentations(data):
@@ -57,8 +57,8 @@ def test_scores_equal_a_plain_tally_however_many_words_are_broadcast(documents,
     counts = Counter(token for n, own in enumerate(tokens) if n % 3 for token in own * 2)
     mass = counts.total() + 0.1 * (len(counts) + 1)
     docs = documents(odd_texts, "score", "row", "training", "rare")
-    scored = score_documents(docs.union(docs), model, F.col("doc_id") % 3 > 0, adaptation_steps=0, common_words=common_words)
-    result = rows(scored)
+    training = F.col("doc_id") % 3 > 0
+    result = rows(score_documents(docs.union(docs), model, training, adaptation_steps=0, common_words=common_words))
     assert len(result) == 2 * len(tokens)
     for doc_id, *found in result:
         own = tokens[doc_id]
