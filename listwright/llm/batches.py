@@ -22,6 +22,7 @@ from listwright.llm.arrays import runs
 SLICE_BYTES = 1 << 20
 
 type Columns = Sequence[pa.Array | np.ndarray | list]
+type Slices = Iterator[list[pa.Array]]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -53,7 +54,7 @@ def add_computed(df: DataFrame, inputs: Sequence[Column], compute: Callable[...,
     return with_fields(df, function(F.struct(*(value.alias(f"_{n}") for n, value in enumerate(inputs)))))
 
 
-def map_slices(df: DataFrame, compute: Callable[[Iterator[list[pa.Array]]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_slices(df: DataFrame, compute: Callable[[Slices], Iterable[Columns]], schema: str) -> DataFrame:
     """Replace the rows of each partition by those that `compute` makes from its slices."""
     spark_schema, arrow_schema = _prepare(df.sparkSession, schema)
 
@@ -91,7 +92,7 @@ def sum_vectors(df: DataFrame, add: Callable[..., None], size: int, dtype: type
     Each task fills one vector, and these are summed in a shuffle, so `size` rows at most are collected.
     """
 
-    def fill(slices: Iterator[list[pa.Array]]) -> Iterator[Columns]:
+    def fill(slices: Slices) -> Iterator[Columns]:
         vector = np.zeros(size, dtype)
         for arrays in slices:
             add(vector, *arrays)
@@ -105,7 +106,7 @@ def sum_vectors(df: DataFrame, add: Callable[..., None], size: int, dtype: type
     return total
 
 
-def _slices(arrays: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
+def _slices(arrays: Sequence[pa.Array]) -> Slices:
     sizes = np.full(len(arrays[0]), 8)
     for array in arrays:
         if array.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):

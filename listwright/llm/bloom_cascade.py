@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwright.llm.arrays import GOLDEN, hash_strings, list_array, mix, offsets_of
-from listwright.llm.batches import Columns, add_computed, map_slices
+from listwright.llm.batches import Columns, Slices, add_computed, map_slices
 from listwright.sources.workspace import stage
 
 # With its optimal size, a filter with n probes lets one wrong key in 2**n through.
@@ -95,7 +95,7 @@ class BloomCascade:
     def _passing_all(self, keys: DataFrame) -> DataFrame:
         shared = keys.sparkSession.sparkContext.broadcast(self)
 
-        def sift(slices: Iterator[list[pa.Array]]) -> Iterator[Columns]:
+        def sift(slices: Slices) -> Iterator[Columns]:
             for (batch,) in slices:
                 yield [batch.filter(shared.value.levels_passed(batch) == len(shared.value.levels))]
 

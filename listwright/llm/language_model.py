@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from listwright.functions.columns import holds, total
 from listwright.llm.arrays import count_pairs, list_array, offsets_of
-from listwright.llm.batches import Columns, add_computed, map_slices, sum_vectors, text_of
+from listwright.llm.batches import Columns, Slices, add_computed, map_slices, sum_vectors, text_of
 from listwright.llm.lattice import END, PieceModel
 from listwright.llm.words import Words
 from listwright.sources.workspace import stage
@@ -82,7 +82,7 @@ def score_documents(
 def _count_words(texts: DataFrame) -> DataFrame:
     """Each `word` with its `occurrences` in all texts and those in the `trained` ones."""
 
-    def count(slices: Iterator[list[pa.Array]]) -> Iterator[Columns]:
+    def count(slices: Slices) -> Iterator[Columns]:
         for batch, training in slices:
             words = Words.split(batch)
             trained = words.ids[training.to_numpy(zero_copy_only=False)[words.rows]]
@@ -133,7 +133,8 @@ def _sum_over_words(texts: DataFrame, scored: DataFrame, common_words: int) -> D
         rare = pa.StructArray.from_arrays([words.distinct.take(ids), times], ["word", "times"])
         return words.per_text, *sums, list_array(rare, offsets_of(np.bincount(rows, minlength=len(batch))))
 
-    schema = "n_words bigint, n_known bigint, base_score double, score double, rare array<struct<word string, times int>>"
+    schema = "n_words bigint, n_known bigint, base_score double, score double"
+    schema += ", rare array<struct<word string, times int>>"
     summed = add_computed(texts, [F.col("text")], sum_common, schema).drop("text", "training")
     summed = stage(summed.withColumn("row", F.monotonically_increasing_id()), "common-sums")
 

@@ -300,7 +300,7 @@ RIGHTS_STATEMENTS = (
     ("all-rights-reserved", "direitos", "todos os direitos reservados"),
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
-    ("no-model-training", "train", "(?:may|must) not be used to train (?:any )?(?:ai|machine learning|language models?)"),
+    ("no-model-training", "train", "(?:may|must) not be used to train (?:ai|machine learning|language models?)"),
     ("no-model-training", "mining", "text and data mining (?:rights )?(?:is |are )?(?:prohibited|reserved)"),
     ("no-redistribution", "reproduced", "no part of this (?:book|document|publication|work) may be reproduced"),
     ("no-redistribution", "redistributed", "may not be (?:published broadcast rewritten or )?redistributed"),

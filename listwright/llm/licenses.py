@@ -83,8 +83,8 @@ class Scanner:
         detections = [[] for _ in range(len(texts))]
         for row, numbers in to_try.items():
             own = words.distinct.take(words.ids[words.offsets[row] : words.offsets[row + 1]])
-            joined = pc.binary_join(list_array(own, np.array([0, len(own)])), " ")[0].as_py()
-            detections[row] = resolve(found for number in sorted(numbers) for found in self._match(number, f" {joined} "))
+            padded = f" {pc.binary_join(list_array(own, np.array([0, len(own)])), ' ')[0].as_py()} "
+            detections[row] = resolve(found for number in sorted(numbers) for found in self._match(number, padded))
         return words.per_text, detections
 
     def _match(self, number: int, padded: str) -> Iterable[Detection]:

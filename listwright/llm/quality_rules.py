@@ -2,18 +2,19 @@
 
 Two multinomials over hashed words and word pairs are counted, one on trusted documents and one on the
 whole raw corpus. A document's log-likelihood ratio between them, divided by its number of n-grams, says
-whether it reads more like the trusted text or like what else the corpus holds.
+whether it reads more like the trusted text or like what else the corpus holds. Case and punctuation are
+kept, since shouting and symbol runs are among the things to be found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwright.functions.columns import constant
+from listwright.functions.columns import constant, let
 from listwright.llm.batches import text_of, with_fields
 from listwright.llm.corpus import counted_broadcast
 
@@ -72,16 +73,17 @@ def apply_quality_rules(
     """
     content, table = text_of(text), constant(list(log_ratios), "array<double>")
 
+    def add_ratio(so_far: Column, ngram: Column) -> Column:
+        return so_far + table[F.pmod(ngram, F.lit(len(log_ratios)))]
+
     def measures(words: Column) -> Column:
         lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
-        log_ratio = F.aggregate(
-            _ngram_hashes(words), F.lit(0.0), lambda so_far, ngram: so_far + table[F.pmod(ngram, F.lit(len(log_ratios)))]
-        )
+        log_ratio = F.aggregate(_ngram_hashes(words), F.lit(0.0), add_ratio)
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(content, F.lit(SYMBOL)),
-            "n_dup_lines": _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+            "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(
@@ -92,12 +94,7 @@ def apply_quality_rules(
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     verdicts = F.struct(failed.alias("base_failed"), (~failed & (F.col("log_ratio") >= min_log_ratio)).alias("kept"))
-    return with_fields(with_fields(docs, _let(_words(content), measures)), verdicts)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once and use it many times; inside a lambda, Spark would evaluate it per element."""
-    return F.transform(F.array(value), use)[0]
+    return with_fields(with_fields(docs, let(_words(content), measures)), verdicts)
 
 
 def _words(text: Column) -> Column:
@@ -113,7 +110,7 @@ def _ngram_hashes(words: Column) -> Column:
     def with_pairs(singles: Column) -> Column:
         return F.concat(singles, F.transform(_window_starts(singles, 2), lambda one, at: F.hash(one, singles[at + 1])))
 
-    return _let(F.transform(words, lambda word: F.hash(word)), with_pairs)
+    return let(F.transform(words, lambda word: F.hash(word)), with_pairs)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -124,11 +121,11 @@ def _repeated_words(words: Column) -> Column:
     )
 
     def covered(ordered: Column) -> Column:
-        repeated = F.filter(
-            ordered,
-            lambda window, n: (window.words == F.get(ordered, n - 1).words) | (window.words == F.get(ordered, n + 1).words),
-        )
+        def equals_neighbour(window: Column, place: Column) -> Column:
+            return window.words.isin(F.get(ordered, place - 1).words, F.get(ordered, place + 1).words)
+
+        repeated = F.filter(ordered, equals_neighbour)
         positions = F.transform(repeated, lambda window: F.array(window.at, window.at + 1, window.at + 2))
         return F.size(F.array_distinct(F.flatten(positions)))
 
-    return _let(F.sort_array(windows), covered)
+    return let(F.sort_array(windows), covered)

@@ -40,7 +40,8 @@ def test_groups_stay_whole_across_arrow_batches(spark):
 
     keyed = spark.range(1000).select((F.col("id") % 7).alias("key"))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        assert rows(batches.map_groups(keyed, "key", count, "key bigint, n bigint")) == rows(keyed.groupBy("key").count())
+        counted = rows(batches.map_groups(keyed, "key", count, "key bigint, n bigint"))
+    assert counted == rows(keyed.groupBy("key").count())
 
 
 def test_broken_utf8_is_read_with_replacement_characters(table):

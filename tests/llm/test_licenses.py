@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from listwright.llm import jobs
 from listwright.llm.license_signatures import SIGNATURES, Signature
 from listwright.llm.licenses import Scanner, scan_licenses
-from tests.comparison import rows
 from tests.llm.texts import lower
 
 NOTICES = {
@@ -76,5 +75,5 @@ def test_job_reports_every_base_mention(spark, corpus_dir, odd_texts):
             if words[start : start + len(phrase)] == phrase
         ]
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
-        assert set(labels) <= set(row.labels.split(","))
+        assert row[1:5] == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels) and set(labels) <= set(row.labels.split(","))

@@ -50,7 +50,7 @@ def hard_cases(chance):
 
 
 @pytest.mark.parametrize("percent", [80, 85])
-def test_groups_equal_brute_force_with_small_tiles_and_salted_joins(documents, odd_texts, as_if_large, monkeypatch, percent):
+def test_groups_equal_brute_force_with_small_tiles(documents, odd_texts, as_if_large, monkeypatch, percent):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 15)
     monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", 0)
     chance = random.Random(percent)
@@ -77,7 +77,7 @@ def test_the_estimate_is_taken_from_the_bottom_of_the_union(one, other, size):
 def test_dropping_keeps_one_whole_row_of_each_group(table):
     text = " ".join(WORDS[:60])
     kept = [(None, text, 0), (1, text, 1), (3, None, 3), (4, "", 4), (5, "something else", 5)]
-    docs = table("doc_id bigint, text string, kept int", *kept, kept[1], kept[4], (2, f"{text.title()} more".replace("É", "é"), 2))
+    docs = table("doc_id bigint, text string, kept int", *kept, kept[1], kept[4], (2, f"{text.title()} more", 2))
     result = near_duplicates.drop_near_duplicates(docs)
     assert result.columns == docs.columns and rows(result) == kept
 

@@ -38,7 +38,7 @@ def test_pieces_hold_every_id_once_and_fill_their_sequences(spark, sample_dir, c
     tokenizer.encode_special_tokens = True
     for data_dir in (sample_dir, corpus_dir(documents=enumerate(odd_texts))):
         texts = dict(rows(load(spark, data_dir, "documents").select("doc_id", "text")))
-        ids = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for doc_id, text in texts.items()}
+        ids = {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text in texts.items()}
         pieces, packed = sorted(jobs.packed_sequences(spark, data_dir).collect()), Counter()
         for piece in pieces:
             assert (piece.start, piece.doc_tokens) == (packed[piece.doc_id], len(ids[piece.doc_id]))

@@ -56,7 +56,8 @@ def test_verdicts_equal_trying_every_rule_and_need_no_join(table, rules_per_pass
         _, verdict, rule = max(fitting, default=(0, "block", None))
         return host, path, rule, verdict
 
-    pages = table("n int, url string, host int, verdict int", *[(n, f"x://{h}{p}?q", 0, 0) for n, (h, p) in enumerate(places)])
+    urls = [(n, f"x://{host}{path}?q", 0, 0) for n, (host, path) in enumerate(places)]
+    pages = table("n int, url string, host int, verdict int", *urls)
     result = judge_urls(pages, table(RULE_SCHEMA, *rules, *ignored), unlisted="block", rules_per_pass=rules_per_pass)
     assert [row[2:] for row in rows(result)] == [judged(*place) for place in places]
     assert "Join" not in result._jdf.queryExecution().executedPlan().toString()
