@@ -27,6 +27,7 @@ TOKEN_ID = np.dtype("<u4")
 REMEMBERED_CHUNKS = 250_000
 REMEMBERED_LENGTH = 24
 CHUNKS_PER_CALL = 64
+ENCODED = "token_ids binary, n_tokens bigint, char_starts array<int>, char_ends array<int>"
 
 
 def byte_characters() -> list[str]:
@@ -140,12 +141,23 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(texts: pa.Array) -> Columns:
+        return _encoded_columns(shared.value, *shared.value.encode(texts))
+
+    return add_computed(docs, [text_of(text)], encode, ENCODED)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> DataFrame:
+    """Add the columns of `encode_texts`, and the `decoded_bytes` of those ids to prove that nothing was lost.
+
+    Both steps share one Python worker per task; `decode_tokens` after `encode_texts` would need two.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def round_trip(texts: pa.Array) -> Columns:
         ids, offsets = shared.value.encode(texts)
-        starts, ends = shared.value.spans(ids, offsets)
-        return packed_array(ids, offsets), np.diff(offsets), list_array(starts, offsets), list_array(ends, offsets)
+        return *_encoded_columns(shared.value, ids, offsets), shared.value.decode(ids, offsets)
 
-    schema = "token_ids binary, n_tokens bigint, char_starts array<int>, char_ends array<int>"
-    return add_computed(docs, [text_of(text)], encode, schema)
+    return add_computed(docs, [text_of(text)], round_trip, f"{ENCODED}, decoded_bytes binary")
 
 
 def decode_tokens(rows: DataFrame, vocabulary: ByteBpe, token_ids: str = "token_ids") -> DataFrame:
@@ -167,6 +179,11 @@ def decode_tokens(rows: DataFrame, vocabulary: ByteBpe, token_ids: str = "token_
     return decoded.withColumn("decoded_text", text_of("decoded_bytes"))
 
 
+def _encoded_columns(vocabulary: ByteBpe, ids: np.ndarray, offsets: np.ndarray) -> Columns:
+    starts, ends = vocabulary.spans(ids, offsets)
+    return packed_array(ids, offsets), np.diff(offsets), list_array(starts, offsets), list_array(ends, offsets)
+
+
 def _from_ranks(path: str) -> Tokenizer:
     """A tokenizer that merges any two neighbours that make a token, lowest rank first."""
     spelling = dict(enumerate(byte_characters()))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwright.functions.columns import constant
-from listwright.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from listwright.llm.byte_bpe import ByteBpe, encode_and_decode
 from listwright.llm.corpus import in_fold, load, vocabulary_file
 from listwright.llm.language_model import score_documents
 from listwright.llm.lattice import PieceModel
@@ -108,7 +108,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests that show whether ids and text are what they should be."""
     vocabulary = ByteBpe.load(vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return decode_tokens(encode_texts(load(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return encode_and_decode(load(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
