@@ -48,23 +48,23 @@ def judge_urls(
     rules = rules.select("verdict", _lower_case(text_of("host")).alias("host"), text_of("path").alias("path"))
     rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "") & F.col("path").rlike(r"\A(/|\z)"))
     listed = rules.select(_key(F.col("verdict"), F.col("host"), F.col("path")).alias("key"))
-    host, path = host_of(text_of(url)), path_of(text_of(url))
-    keys = _possible_keys(rules, host, path)
-
     passes = max(math.ceil(listed.count() / rules_per_pass), 1)
-    found = [f"_{uuid.uuid4().hex}" for _ in range(passes)]
-    judged = pages
+    place, *found = (f"_{uuid.uuid4().hex}" for _ in range(passes + 1))
+    host, path = host_of(text_of(url)).alias("host"), path_of(text_of(url)).alias("path")
+    judged = located = pages.withColumn(place, F.struct(host, path, *_shape(host, path)))
+    keys = _possible_keys(rules, F.col(place))
+
     for number, column in enumerate(found):
         own_keys = F.filter(keys, lambda key: hash_bucket(passes, key) == number)
-        universe = pages.select(F.explode(own_keys).alias("key"))
+        universe = located.select(F.explode(own_keys).alias("key"))
         cascade = BloomCascade.build(listed.where(hash_bucket(passes, "key") == number), universe)
         judged = cascade.add_listed(stage(judged, "pages") if number else judged, own_keys, column)
 
     best = F.array_max(F.transform(F.concat(*found), lambda key: F.struct(F.length(key), key.alias("key")))).key
     verdict = F.coalesce(F.substring_index(best, " ", 1), F.lit(unlisted))
     rule = F.substr(best, F.instr(best, " ") + 1)
-    results = F.struct(host.alias("host"), path.alias("path"), rule.alias("rule"), verdict.alias("verdict"))
-    return with_fields(judged, results).drop(*found)
+    results = F.struct(f"{place}.host", f"{place}.path", rule.alias("rule"), verdict.alias("verdict"))
+    return with_fields(judged, results).drop(place, *found)
 
 
 def _lower_case(text: Column) -> Column:
@@ -75,14 +75,21 @@ def _key(verdict: Column, host: Column, path: Column) -> Column:
     return F.concat(verdict, F.lit(" "), host, path)
 
 
-def _possible_keys(rules: DataFrame, host: Column, path: Column) -> Column:
-    """A page's host cut to as many labels, and its path to as many characters, as some rule has."""
-    labels = F.size(F.split("host", r"\.")).alias("labels")
-    shapes = rules.select("verdict", labels, F.length("path").alias("characters")).distinct()
+def _possible_keys(rules: DataFrame, page: Column) -> Column:
+    """A page's host cut to as many labels, and its path to as many characters, as some rule has.
+
+    Only those sizes are collected, a few thousand for the largest block lists.
+    """
+    shapes = rules.select("verdict", *_shape(F.col("host"), F.col("path"))).distinct()
     table = constant([shape.asDict() for shape in sorted(shapes.collect())], f"array<{shapes.schema.simpleString()}>")
 
     def key_like(shape: Column) -> Column:
-        domain = F.call_function("substring_index", host, F.lit("."), -shape.labels)
-        return _key(shape.verdict, domain, F.left(path, shape.characters))
+        domain = F.call_function("substring_index", page.host, F.lit("."), -shape.labels)
+        return _key(shape.verdict, domain, F.left(page.path, shape.characters))
+
+    fitting = F.filter(table, lambda shape: (shape.labels <= page.labels) & (shape.characters <= page.characters))
+    return F.transform(fitting, key_like)
+
 
-    return F.array_distinct(F.transform(table, key_like))
+def _shape(host: Column, path: Column) -> list[Column]:
+    return [F.size(F.split(host, r"\.")).alias("labels"), F.length(path).alias("characters")]
