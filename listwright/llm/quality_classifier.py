@@ -23,6 +23,9 @@ BUCKET_BITS = 19
 SUBWORD_SIZES = (3, 4)
 # All pairs of a word with itself share this bucket, so that stuttering is known in words never seen before.
 REPETITION_BUCKET = 0
+MAX_EPOCHS = 40
+# Every example moves the whole output layer, so it learns far more slowly than the embeddings.
+OUTPUT_RATE = 0.01
 
 
 @dataclass(frozen=True)
@@ -43,8 +46,8 @@ def train_quality_model(
     max_examples: int = 6_000,
     max_bytes: int = 24 << 20,
     dimensions: int = 8,
-    epochs: int = 5,
-    learning_rate: float = 0.5,
+    steps: int = 24_000,
+    learning_rate: float = 60.0,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from the whole texts of a uniform sample of the documents that `labels` marks 0 or 1.
@@ -60,7 +63,7 @@ def train_quality_model(
     fitting = sample.where(size <= max_bytes).withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
     examples = fitting.toArrow().sort_by("bytes")
     bags = _bags(examples["text"].combine_chunks())
-    return _descend(bags, examples["label"].to_numpy(), dimensions, epochs, learning_rate, np.random.default_rng(seed))
+    return _descend(bags, examples["label"].to_numpy(), dimensions, steps, learning_rate, np.random.default_rng(seed))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text", output: str = "score") -> DataFrame:
@@ -131,7 +134,7 @@ def _descend(
     bags: list[tuple[np.ndarray, np.ndarray]],
     labels: np.ndarray,
     dimensions: int,
-    epochs: int,
+    steps: int,
     learning_rate: float,
     random: np.random.Generator,
 ) -> QualityModel:
@@ -140,18 +143,18 @@ def _descend(
     embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
-    for example, rate in zip(order, np.linspace(learning_rate, 0, len(order), endpoint=False, dtype=np.float32)):
+    epochs = min(steps // max(len(bags), 1) + 1, MAX_EPOCHS)
+    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])[:steps]
+    for example, decay in zip(order, np.linspace(1, 0, len(order), endpoint=False, dtype=np.float32)):
         buckets, shares = bags[example]
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         logits = hidden @ output + bias
         error = np.exp(logits - np.logaddexp.reduce(logits))
         error[labels[example]] -= 1
-        # Dividing by the squared shares moves the mean of a long document as far as that of a short one.
-        steps = shares * (rate / max(shares @ shares, 1e-12))
-        embeddings[buckets] = vectors - np.outer(steps, output @ error)
-        # Every example moves the output layer, so it takes smaller steps.
-        output -= rate / 50 * np.outer(hidden, error)
-        bias -= rate / 50 * error
+        # Each layer's step shrinks as the other layer grows, so that noisy labels cannot make both diverge.
+        step = decay * learning_rate / (1 + np.vdot(output, output)) * (output @ error)
+        embeddings[buckets] = vectors - np.outer(shares, step)
+        output -= decay * OUTPUT_RATE / (1 + hidden @ hidden) * np.outer(hidden, error)
+        bias -= decay * OUTPUT_RATE * error
     return QualityModel(embeddings, output, bias)

@@ -58,6 +58,12 @@ def test_quality_training_respects_its_bounds_and_scores_odd_rows(documents, tab
     assert rows(score_quality(docs, untrained).select("score").distinct()) == [(0.5,)]
 
 
+def test_contradictory_labels_give_undecided_scores(documents, table):
+    docs = documents(["a", "a", "b b b", "b b b"] * 100)
+    model = train_quality_model(docs, table("doc_id bigint, quality int", *[(n, n % 2) for n in range(400)]))
+    assert all(0.2 < row.score < 0.8 for row in score_quality(docs, model).collect())
+
+
 def test_toxic_documents_hidden_among_the_unlabelled_are_found(documents, table, odd_texts):
     chance = random.Random(5)
     texts = [f"{prose(chance, 60)} {' '.join(chance.sample(INSULTS, 2)) if n % 8 == 0 else ''}" for n in range(1600)]

@@ -52,8 +52,9 @@ def test_stages_keep_their_columns_on_odd_and_repeated_rows(spark, corpus_dir, o
     for name, apply in filters:
         docs = stage(apply(spark, docs, data_dir), name)
         assert docs.dtypes == columns
-    assert rows(docs.select("doc_id", "score")) == [(n, "x") for n in (None, *range(len(odd_texts)))]
-    assert pack(spark, docs, data_dir).where("start = 0").count() == len(odd_texts) + 1
+    kept = [None, *(n for n, text in enumerate(odd_texts) if text != "ONE\n")]
+    assert rows(docs.select("doc_id", "score")) == [(n, "x") for n in kept]
+    assert pack(spark, docs, data_dir).where("start = 0").count() == len(kept)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
