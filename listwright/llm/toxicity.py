@@ -28,7 +28,7 @@ from listwright.sources.workspace import stage
 
 SUBWORD_SIZES = (5,)
 # A cue needs this log-likelihood ratio against being equally common in both samples.
-MIN_CUE_EVIDENCE = 5.0
+MIN_CUE_EVIDENCE = 4.0
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,9 @@ def train_toxicity_model(
     text: str = "text",
     max_toxic: int = 4_000,
     max_unlabelled: int = 16_000,
-    max_cues: int = 2_000,
+    max_cues: int = 4_000,
     steps: int = 400,
-    penalty: float = 2e-5,
+    penalty: float = 2e-6,
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is in `toxic_ids`, against all of `docs` as unlabelled text.
 

@@ -11,7 +11,7 @@ from listwright.llm import jobs, toxicity
 from listwright.llm.corpus import load
 from listwright.llm.quality_classifier import score_quality, train_quality_model
 from tests.comparison import rows
-from tests.llm.texts import prose
+from tests.llm.texts import ODD_TEXTS, prose
 
 INSULTS = [stem + ending for stem in ("zyxq", "wuhj") for ending in ("a", "el", "ost", "ing")]
 
@@ -30,7 +30,7 @@ def test_quality_on_held_out_documents(spark, large_dir):
 def test_toxicity_on_held_out_documents(spark, large_dir):
     readable = load(spark, large_dir, "labels").where("quality = 1")
     toxic, clean = rates(jobs.toxicity_scores(spark, large_dir), readable, "toxic")
-    assert toxic > 0.88 and clean < 0.01
+    assert toxic > 0.92 and clean < 0.01
 
 
 @pytest.mark.parametrize(("job", "fold", "folds"), [(jobs.quality_scores, 0, 5), (jobs.toxicity_scores, 1, 3)])
@@ -49,7 +49,8 @@ def test_quality_training_respects_its_bounds_and_scores_odd_rows(documents, tab
     chance = random.Random(4)
     texts = [prose(chance, 40) if n % 2 else f"{prose(chance, 1)} " * 40 for n in range(200)]
     docs = documents([*texts, *odd_texts], "score", "label", "bytes")
-    labels = table("doc_id bigint, quality int", *[(n, n % 2) for n in range(260)], (None, 1), (1, None), (3, 1))
+    is_prose = [0, 1] * 100 + [int(text not in ODD_TEXTS) for text in odd_texts]
+    labels = table("doc_id bigint, quality int", *enumerate(is_prose), (999, 0), (None, 1), (1, None), (3, 1))
     model = train_quality_model(docs, labels, max_examples=150, max_bytes=100_000)
     scores = rows(score_quality(docs.union(docs), model).select("doc_id", "score"))
     assert scores[::2] == scores[1::2] and all(0 <= score <= 1 for _, score in scores)
