@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from listwright.llm.arrays import byte_view, offsets_of, packed_array, runs, top_bits
 from listwright.llm.batches import SLICE_BYTES, Columns, add_computed, map_groups, sum_vectors, text_of
 from listwright.llm.bm25 import TERM_BITS, Bm25Index, CorpusStatistics, term_counts
-from listwright.llm.byte_bpe import ByteBpe
+from listwright.llm.byte_bpe import TOKEN_ID, ByteBpe
 from listwright.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
 
 ROUTE_BITS = 18
@@ -70,6 +70,19 @@ def pack_sequences(
     return map_groups(routed, "shard", pack, PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, *, window: int = 2048, pad_id: int = 0) -> DataFrame:
+    """One training row per sequence: `sequence_id`, its `length`, the `offsets` of its pieces, and `token_ids`.
+
+    The ids are padded to `window`, unless the length is a power of two and so can be batched as it is.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("pieces"))
+    ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padded = F.rpad(ids, F.lit(window * TOKEN_ID.itemsize), F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
+    token_ids = F.when(F.bit_count("length") == 1, ids).otherwise(padded).alias("token_ids")
+    return sequences.select("sequence_id", "length", F.col("pieces.offset").alias("offsets"), token_ids)
+
+
 @dataclass(frozen=True)
 class _Routes:
     """All documents lined up by route: route r takes the bytes from `offsets[r]` to `offsets[r + 1]`."""

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from listwright.llm import bm25, jobs
 from listwright.llm.byte_bpe import ByteBpe
 from listwright.llm.corpus import load, vocabulary_file
-from listwright.llm.packing import pack_sequences
+from listwright.llm.packing import assemble_sequences, pack_sequences
 from listwright.llm.words import Words
 from tests.comparison import rows
 from tests.llm.texts import prose, vocabulary
@@ -74,6 +74,14 @@ def test_repeated_rows_and_null_ids_are_packed_too(table, codec):
     assert [piece.token_ids for piece in pieces if piece.doc_id is None] == [b"\x01\0\0\0"]
 
 
+@pytest.mark.parametrize(("window", "last"), [(5, [64, 1, 64, 1]), (6, [1, 64, 1, 9, 9, 9])])
+def test_only_a_length_that_is_no_power_of_two_is_padded(documents, codec, window, last):
+    pieces = pack_sequences(documents(["", "a", "a", "a", "a"]), codec, window=window)
+    full, rest = rows(assemble_sequences(pieces, window=window, pad_id=9))
+    assert full[1:3] == (window, [0, *range(1, window, 2)])
+    assert np.frombuffer(rest[3], "<u4").tolist() == last
+
+
 def test_index_scores_follow_the_bm25_formula():
     chance = random.Random(3)
     texts = [prose(chance, chance.randint(0, 25)) for _ in range(40)]
