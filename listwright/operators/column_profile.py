@@ -101,7 +101,7 @@ def dead_columns(tables: Tables) -> DataFrame:
         .when((empty == 0) & F.col("uniform"), "constant")
     )
     return (
-        _measure(_filled_cells(tables), measures)
+        _measure(_filled_cells(tables, hashed=True), measures)
         .select("table_name", "column_name", reason.alias("reason"), "total_rows")
         .where((rows > 0) & F.col("reason").isNotNull())
     )
@@ -128,10 +128,11 @@ def _measure(cells: _Cells, measures: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def _filled_cells(tables: Tables) -> _Cells:
+def _filled_cells(tables: Tables, hashed: bool = False) -> _Cells:
     """Narrow tables share their parts, which saves compiling one for each.
 
     Each scan of a wide table is a part of its own, so that its many blank cells are dropped where they are read.
+    Unless `hashed`, the `digest` of a cell that is not text only tells that it is filled.
     """
     positions = []
 
@@ -146,10 +147,10 @@ def _filled_cells(tables: Tables) -> _Cells:
     narrow_texts, wide_texts, typed = [], [], []
     for table, df in tables.items():
         texts = {field.name: quoted(field.name) for field in df.schema if isinstance(field.dataType, T.StringType)}
-        others = {f.name: _typed_cell(quoted(f.name), f.dataType) for f in df.schema if f.name not in texts}
+        others = {f.name: _typed_cell(quoted(f.name), f.dataType, hashed) for f in df.schema if f.name not in texts}
         text_scans = scans_of(table, texts, TEXT_COLUMNS_PER_SCAN)
         (wide_texts if len(text_scans) > 1 else narrow_texts).extend(text_scans)
-        typed += scans_of(table, {**others, None: _typed_cell("true", T.BooleanType())}, TYPED_COLUMNS_PER_SCAN)
+        typed += scans_of(table, {**others, None: _typed_cell("true", T.BooleanType(), False)}, TYPED_COLUMNS_PER_SCAN)
 
     text_rows = [*wide_texts, union_all(narrow_texts)] if narrow_texts else wide_texts
     unused = ["double(NULL) AS number", "date(NULL) AS day", "bigint(NULL) AS digest"]
@@ -162,10 +163,10 @@ def _one_row_per_cell(rows: DataFrame, *slots: str) -> DataFrame:
     return cells.where("text <> '' OR digest IS NOT NULL")
 
 
-def _typed_cell(value: str, data_type: T.DataType) -> str:
+def _typed_cell(value: str, data_type: T.DataType, hashed: bool) -> str:
     number = value if isinstance(data_type, T.NumericType) else "NULL"
     day = value if isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType) else "NULL"
     # Maps cannot be hashed, but the text of any value can.
-    hashed = value if value in (number, day) else f"string({value})"
-    digest = f"if({value} IS NULL, NULL, xxhash64({hashed}))"
+    hashable = value if value in (number, day) else f"string({value})"
+    digest = f"if({value} IS NULL, NULL, xxhash64({hashable if hashed else 0}))"
     return f"struct(double({number}) AS number, date({day}) AS day, {digest} AS digest)"
