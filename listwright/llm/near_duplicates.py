@@ -24,7 +24,7 @@ from listwright.llm.batches import Columns, add_computed, map_groups, text_of
 from listwright.llm.corpus import counted_broadcast
 from listwright.llm.shingles import Similarity, is_linked, link_classes, shingle_sets
 from listwright.operators.components import connected_components
-from listwright.operators.joins import balanced_join
+from listwright.operators.joins import balanced_join, sized
 from listwright.sources.workspace import stage
 
 # The part of the sketch that is enough to tell most loners.
@@ -110,18 +110,22 @@ def _with_texts(ids: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _list_members(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of `pivot` and `doc_id`, such that two linked documents are pivot and member or have a pivot in common."""
+    """Rows of `pivot` and `doc_id`, such that two linked documents are pivot and member or have a pivot in common.
+
+    What is known of each value is stored before it is joined back, so that adaptive execution can split
+    the list of a very common value over many tasks.
+    """
     values = suspects.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = stage(values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-values")
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value")))
     rarest = F.slice(by_rarity, 1, _unshared_at_most(similarity, similarity.sketch_size) + 1)
-    per_document = balanced_join(values, shared, "value").fillna({"holders": 1}).groupBy("doc_id", "n_shingles")
+    per_document = values.join(sized(shared), "value", "left").fillna({"holders": 1}).groupBy("doc_id", "n_shingles")
     prefixes = per_document.agg(
         F.filter(rarest, lambda entry: entry.holders > 1)["value"].alias("values"), F.avg("holders").alias("typicality")
     )
     postings = stage(prefixes.select("doc_id", "typicality", F.explode("values").alias("value")), "postings")
     pivots = postings.groupBy("value").agg(F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("pivot"))
-    members = balanced_join(postings.drop("typicality"), pivots, "value", "inner")
+    members = postings.join(sized(stage(pivots, "pivots")), "value")
     return members.where(F.col("pivot") != F.col("doc_id")).select("pivot", "doc_id").distinct()
 
 
