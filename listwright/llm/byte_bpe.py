@@ -190,7 +190,8 @@ def _from_ranks(path: str) -> Tokenizer:
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
     ranks = {base64.b64decode(token).decode("latin-1").translate(spelling): int(rank) for token, rank in lines}
     halves = ((token[:cut], token[cut:]) for token in sorted(ranks, key=ranks.get) for cut in range(1, len(token)))
-    tokenizer = Tokenizer(models.BPE(ranks, [(left, right) for left, right in halves if left in ranks and right in ranks]))
+    merges = [(left, right) for left, right in halves if left in ranks and right in ranks]
+    tokenizer = Tokenizer(models.BPE(ranks, merges))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     return tokenizer
 

@@ -6,8 +6,9 @@
    in some list, which keeps common passages from making long lists.
 4. Each list is compared with its most typical member, the pivot. For a group of near copies, however
    large, that is all the work.
-5. Members that the pivot does not link are compared with all its other members, in tiles of bounded size
-   that return spanning edges only. No list is cut short.
+5. Members that the pivot does not link may still link with another member. Those whose own shingles rule
+   that out are done. The rest meet the other members in tiles of bounded size, which return spanning
+   edges only. No list is cut short.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwright.functions.columns import total
+from listwright.functions.columns import quoted, total
 from listwright.llm.arrays import list_array, offsets_of
 from listwright.llm.batches import Columns, add_computed, map_groups, text_of
 from listwright.llm.corpus import counted_broadcast
@@ -49,11 +50,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sets = stage(chosen.select("doc_id", "n_rows", "set.*"), "sketches")
 
     equal_sets = sets.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "sketch")
-    distinct_sets = stage(equal_sets.agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-    suspects = _with_texts(_without_loners(distinct_sets, similarity, screen_size), texts, similarity)
+    distinct_sets = _screened(equal_sets.agg(F.min("doc_id").alias("doc_id")), similarity, screen_size)
+    suspects = _with_texts(distinct_sets.where("may_link").drop("may_link"), texts, similarity)
     members = stage(_compared_with_pivots(_list_members(suspects, similarity), suspects, similarity), "members")
     edges = members.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-    edges = edges.unionByName(_links_beside_pivots(members, suspects, similarity))
+    edges = edges.union(_links_beside_pivots(_without_hopeless(members, suspects, similarity), suspects, similarity))
 
     components = connected_components(distinct_sets.select(F.col("doc_id").alias("node"), "digest"), edges)
     grouped = balanced_join(sets.drop("sketch"), components.select("digest", "component"), "digest")
@@ -73,17 +74,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     untouched = docs.join(counted_broadcast(affected.select("doc_id")), "doc_id", "left_anti")
     repeated = docs.join(counted_broadcast(affected.where("kept").select("doc_id")), "doc_id", "left_semi")
     one_of_each = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), text_of(text)).alias("row")).select("row.*")
-    return one_of_each.unionByName(untouched)
+    return one_of_each.unionByName(untouched).selectExpr(*map(quoted, docs.columns))
 
 
-def _sketched(texts: DataFrame, similarity: Similarity, size: int) -> DataFrame:
-    """Add the size of each text's set, a 128-bit digest of it, and its `size` lowest values."""
+def _sketched(texts: DataFrame, similarity: Similarity, size: int | None) -> DataFrame:
+    """Add the size of each text's set, a 128-bit digest of it, and its `size` lowest values, or with None all."""
 
     def sketch(batch: pa.Array) -> Columns:
         sets = shingle_sets(batch, similarity.shingle_words)
-        sizes = np.array([len(values) for values in sets])
-        lowest = list_array(np.concatenate([values[:size] for values in sets]), offsets_of(np.minimum(sizes, size)))
-        return sizes, [xxhash.xxh3_128_digest(values) for values in sets], lowest
+        lowest = [values[:size] for values in sets]
+        sketches = list_array(np.concatenate(lowest), offsets_of(list(map(len, lowest))))
+        return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), sketches
 
     return add_computed(texts, [F.col("text")], sketch, "n_shingles bigint, digest binary, sketch array<bigint>")
 
@@ -94,12 +95,18 @@ def _unshared_at_most(similarity: Similarity, size: int) -> Column:
     return F.least(by_set_size, F.lit(similarity.tolerated(size))).cast("int")
 
 
-def _without_loners(sets: DataFrame, similarity: Similarity, size: int) -> DataFrame:
-    lists = sets.select("doc_id", F.explode("sketch").alias("value")).groupBy("value")
+def _with_own_values(rows: DataFrame, sketched: DataFrame, *within: str) -> DataFrame:
+    """Add `own_values`: how many values of the document's sketch no other document of its group has."""
+    lists = sketched.select(*within, "doc_id", F.explode("sketch").alias("value")).groupBy(*within, "value")
     owned = lists.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
-    counted = sets.join(owned.groupBy("doc_id").agg(F.count("*").alias("own_values")), "doc_id", "left")
-    may_link = F.coalesce("own_values", F.lit(0)) <= _unshared_at_most(similarity, size)
-    return stage(counted.where(may_link).select("doc_id", "digest"), "suspect-ids")
+    counts = owned.groupBy(*within, "doc_id").agg(F.count("*").alias("own_values"))
+    return rows.join(counts, [*within, "doc_id"], "left").fillna({"own_values": 0})
+
+
+def _screened(sets: DataFrame, similarity: Similarity, size: int) -> DataFrame:
+    """The `doc_id` and `digest` of each set, and whether it `may_link` with any other."""
+    may_link = F.col("own_values") <= _unshared_at_most(similarity, size)
+    return stage(_with_own_values(sets, sets).select("doc_id", "digest", may_link.alias("may_link")), "distinct-sets")
 
 
 def _with_texts(ids: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -130,7 +137,10 @@ def _list_members(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _compared_with_pivots(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each member's `n_shingles`, and whether it is `linked` with its pivot."""
+    """Add each member's `n_shingles`, and whether it is `linked` with its pivot.
+
+    The texts come from a stored table, so adaptive execution splits the members of a popular pivot.
+    """
 
     def compare(texts: pa.Array, pivot_texts: pa.Array) -> Columns:
         both = pa.concat_arrays([texts, pivot_texts]).dictionary_encode()
@@ -138,14 +148,33 @@ def _compared_with_pivots(members: DataFrame, suspects: DataFrame, similarity: S
         pairs = both.indices.to_numpy().reshape(2, -1).T
         return [[is_linked(sets[member], sets[pivot], similarity) for member, pivot in pairs]]
 
-    members = stage(members, "pairs")
     with_text = members.join(suspects.drop("sketch").hint("merge"), "doc_id")
     pivot_texts = suspects.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
-    pairs = balanced_join(with_text, pivot_texts, "pivot", "inner", keys_like=members)
+    pairs = with_text.join(pivot_texts.hint("merge"), "pivot")
     compared = add_computed(pairs, [F.col("text"), F.col("pivot_text")], compare, "linked boolean")
     return compared.select("pivot", "doc_id", "n_shingles", "linked")
 
 
+def _without_hopeless(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members of crowded pivots that provably link with no other member.
+
+    A member can share only the shingles that are not its own, and its partner adds to their union at least
+    what the smallest, or the least original, member would. This keeps the many fillings of one template,
+    each too different for a link, from being compared with each other.
+    """
+    is_crowded = (F.count("*") > BLOCK_DOCUMENTS) & ~F.bool_and("linked")
+    crowded = stage(members.groupBy("pivot").agg(is_crowded.alias("crowded")).where("crowded"), "crowded-pivots")
+    if crowded.isEmpty():
+        return members
+    crowds = members.join(sized(crowded), "pivot").join(suspects.select("doc_id", "text").hint("merge"), "doc_id")
+    counted = stage(_with_own_values(members, _sketched(crowds, similarity, None), "pivot"), "own-shingles")
+    floors = counted.groupBy("pivot").agg(F.min("own_values").alias("least_own"), F.min("n_shingles").alias("smallest"))
+    shareable = F.col("n_shingles") - F.col("own_values")
+    least_union = F.col("n_shingles") + F.greatest("least_own", F.col("smallest") - shareable)
+    may_link = 100 * shareable >= similarity.percent * least_union
+    return balanced_join(counted, floors, "pivot", "inner").where(may_link).select(*members.columns)
+
+
 def _links_beside_pivots(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges (`a`, `b`) that span all links between a pivot's members, where the pivot links one of the two at most."""
 
@@ -163,7 +192,7 @@ def _links_beside_pivots(members: DataFrame, suspects: DataFrame, similarity: Si
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Deal each pivot's members into blocks. Those of the unlinked come first and meet all; the rest meet only those."""
+    """Deal each pivot's members into blocks. The unlinked come first and meet all; the rest meet only those."""
     weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
 
     def blocks_for(which: Column) -> Column:

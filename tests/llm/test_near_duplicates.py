@@ -60,6 +60,16 @@ def test_groups_equal_brute_force_with_small_tiles(documents, odd_texts, as_if_l
     assert rows(near_duplicates.near_duplicate_groups(docs, Similarity(percent))) == brute_force(texts, percent)
 
 
+def test_unlinked_fillings_of_a_template_and_edits_of_a_text_reach_no_tile(documents, monkeypatch):
+    chance, tiled, deal = random.Random(11), [], near_duplicates._in_blocks
+    monkeypatch.setattr(near_duplicates, "_in_blocks", lambda members: tiled.append(members.count()) or deal(members))
+    template, text = chance.choices(WORDS, k=84), chance.choices(WORDS, k=104)
+    filled = [[*template, *(f"own{n}_{place}" for place in range(11))] for n in range(1000)]
+    edited = [[f"own{n}" if place % 30 == 10 else word for place, word in enumerate(text)] for n in range(1000)]
+    groups = near_duplicates.near_duplicate_groups(documents(map(" ".join, filled + edited)))
+    assert groups.where("kept").count() == 2000 and tiled == [0]
+
+
 def test_the_threshold_is_inclusive_and_exact():
     whole = np.arange(100)
     assert shingles.is_linked(whole, whole[:85], Similarity(85))
