@@ -21,8 +21,8 @@ from listwright.llm.words import AS_WRITTEN, Words
 
 BUCKET_BITS = 19
 SUBWORD_SIZES = (3, 4)
-# All pairs of a word with itself share this bucket, so that stuttering is known in words never seen before.
-REPETITION_BUCKET = 0
+# A word that repeats the one before it is read as this, so that stuttering looks alike whatever the word.
+DITTO = "the same word"
 MAX_EPOCHS = 40
 # Every example moves the whole output layer, so it learns far more slowly than the embeddings.
 OUTPUT_RATE = 0.01
@@ -95,11 +95,12 @@ class _Features:
     @classmethod
     def of(cls, texts: pa.Array) -> _Features:
         words = Words.split(texts, AS_WRITTEN)
+        repeats = (np.diff(words.ids, prepend=-1) == 0) & (np.diff(words.rows, prepend=-1) == 0)
+        with_ditto = pa.concat_arrays([words.distinct, pa.array([DITTO])])
+        words = Words(with_ditto, np.where(repeats, len(words.distinct), words.ids), words.offsets)
         owners, subwords = words.subwords(SUBWORD_SIZES)
         rows, pairs = words.word_grams(2)
-        repeats = (words.ids[1:] == words.ids[:-1])[words.rows[1:] == words.rows[:-1]]
-        pair_buckets = np.where(repeats, REPETITION_BUCKET, top_bits(pairs, BUCKET_BITS))
-        return cls(words, owners, top_bits(subwords, BUCKET_BITS), rows, pair_buckets)
+        return cls(words, owners, top_bits(subwords, BUCKET_BITS), rows, top_bits(pairs, BUCKET_BITS))
 
     def mean_per_text(self, values: np.ndarray) -> np.ndarray:
         """The mean of a value of each bucket over the features of each text; 0 for a text without any."""
