@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listwright.functions.columns import constant
 from listwright.llm.byte_bpe import ByteBpe, encode_and_decode
 from listwright.llm.corpus import in_fold, load, vocabulary_file
+from listwright.llm.fingerprints import add_fingerprints, rarity_ranks
 from listwright.llm.language_model import score_documents
 from listwright.llm.lattice import PieceModel
 from listwright.llm.licenses import scan_licenses
@@ -97,6 +98,12 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: str | None = None) -
     return judge_urls(pages, table).drop("url")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a similarity digest, by which edited versions of it can be recognized later."""
+    docs = load(spark, data_dir, "documents")
+    return add_fingerprints(docs, rarity_ranks(docs)).select("doc_id", "fingerprint")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Give the log10 probability of every document under models that are fitted to nine tenths of the corpus."""
     pieces = PieceModel.load(vocabulary_file("piece_bpe_32k.model", tokenizer_dir))

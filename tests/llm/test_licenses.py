@@ -1,4 +1,4 @@
-"""Signatures find what they name, and overlapping detections are resolved."""
+"""Signatures find what they name, and overlapping detections are resolved. The notices are made up for the tests."""
 
 import re
 

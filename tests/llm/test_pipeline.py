@@ -20,6 +20,7 @@ JOBS = [
     jobs.packed_sequences,
     jobs.license_notices,
     jobs.url_verdicts,
+    jobs.document_fingerprints,
     jobs.language_model_scores,
     jobs.token_round_trip,
     corpus_pipeline.run,
