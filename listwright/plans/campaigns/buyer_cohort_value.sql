@@ -12,8 +12,9 @@ WITH sales AS (
 )
 SELECT cohort_month, month_no, count(DISTINCT recipient_id) AS cohort_buyers,
     count(DISTINCT recipient_id) FILTER (amount_cents > 0 AND months_ago = 0) AS active_buyers,
-    cohort_buyers - count(DISTINCT recipient_id) FILTER (amount_cents > 0 AND months_ago BETWEEN 0 AND 2) AS churned_buyers,
+    cohort_buyers
+        - count(DISTINCT recipient_id) FILTER (amount_cents > 0 AND months_ago BETWEEN 0 AND 2) AS churned_buyers,
     coalesce(sum(amount_cents) FILTER (months_ago = 0), 0)::BIGINT AS revenue_cents,
-    sum(amount_cents) FILTER (months_ago >= 0) / cohort_buyers AS lifetime_value_cents
+    sum(amount_cents) FILTER (months_ago BETWEEN 0 AND month_no) / cohort_buyers AS lifetime_value_cents
 FROM seen
 GROUP BY cohort_month, month_no
