@@ -1,5 +1,7 @@
 """Running numpy code over the Arrow batches of a table, in slices that bound a worker's memory."""
 
+import ctypes
+import platform
 import uuid
 import weakref
 import zipfile
@@ -20,6 +22,8 @@ from listwright.llm.arrays import runs
 
 # Text handled at once. The arrays made from it take a few dozen times as much; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
+# Spark would send 64 MB at a time, and both sides keep buffers of several times that long after a task has ended.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
 
 type Columns = Sequence[pa.Array | np.ndarray | list]
 type Slices = Iterator[list[pa.Array]]
@@ -78,10 +82,12 @@ def map_groups(df: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Colu
             results.append(_record_batch(compute(group), arrow_schema))
             size += max(results[-1].get_total_buffer_size(), 1024)
             if size >= SLICE_BYTES:
-                yield pa.concat_batches(results)
-                results, size = [], 0
+                yield _joined(results)
+                size = 0
+                release_memory()
         if results:
-            yield pa.concat_batches(results)
+            yield _joined(results)
+        release_memory()
 
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(compute_partition, spark_schema)
 
@@ -106,6 +112,20 @@ def sum_vectors(df: DataFrame, add: Callable[..., None], size: int, dtype: type
     return total
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused process would otherwise stay as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One batch with the rows of all. The list is emptied, so that they are not held twice."""
+    joined = batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+    batches.clear()
+    return joined
+
+
 def _slices(arrays: Sequence[pa.Array]) -> Slices:
     sizes = np.full(len(arrays[0]), 8)
     for array in arrays:
@@ -120,12 +140,11 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBa
     for batch in batches:
         for value, start, length in zip(*np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)):
             if parts and value != current:
-                yield pa.concat_batches(parts)
-                parts = []
+                yield _joined(parts)
             parts.append(batch.slice(start, length))
             current = value
     if parts:
-        yield pa.concat_batches(parts)
+        yield _joined(parts)
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -137,7 +156,10 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
+    """Ready the session for Python workers, leaving a batch size that its owner has chosen, and parse the schema."""
     _supply_package(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     return fields, to_arrow_schema(fields)
 

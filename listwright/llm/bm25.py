@@ -18,7 +18,8 @@ QUERY_TERMS = 32
 
 def term_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text number, term and frequency of each term of each text, ordered by text."""
-    return count_pairs(words.rows, top_bits(words.hashes, TERM_BITS)[words.ids])
+    entries = count_pairs(words.rows, top_bits(words.hashes, TERM_BITS)[words.ids])
+    return tuple(values.astype(np.int32) for values in entries)
 
 
 @dataclass(frozen=True)
@@ -39,26 +40,28 @@ class Bm25Index:
     """An inverted index over `size` documents, built from their `term_counts`."""
 
     def __init__(self, size: int, docs: np.ndarray, terms: np.ndarray, counts: np.ndarray, corpus: CorpusStatistics):
-        relative_lengths = np.bincount(docs, counts, size) / corpus.mean_length
+        relative_lengths = (np.bincount(docs, counts, size) / corpus.mean_length).astype(np.float32)
         damping = SATURATION * (1 - LENGTH_NORMALIZATION + LENGTH_NORMALIZATION * relative_lengths)
         # A term that only one document holds leads to no neighbour.
-        shared = np.flatnonzero(np.bincount(terms)[terms] > 1)
-        docs, terms, counts = docs[shared], terms[shared], counts[shared]
+        shared = (np.bincount(terms) > 1)[terms]
+        docs, terms, counts = docs[shared], terms[shared], counts[shared].astype(np.float32)
 
         self._size = size
-        self._terms = terms
-        self._weights = (corpus.idf[terms] * counts * (SATURATION + 1) / (counts + damping[docs])).astype(np.float32)
+        self._weights = corpus.idf[terms] * counts * (SATURATION + 1) / (counts + damping[docs])
         self._doc_offsets = offsets_of(np.bincount(docs, minlength=size))
 
-        by_term = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
+        by_term = np.argsort(terms)
+        opens_list = np.diff(terms[by_term], prepend=np.int32(-1)) != 0
         self._posted_docs, self._posted_weights = docs[by_term], self._weights[by_term]
-        self._list_lengths = np.bincount(terms)
-        self._list_starts = offsets_of(self._list_lengths)
+        self._list_starts = np.flatnonzero(opens_list)
+        self._list_lengths = np.diff(self._list_starts, append=len(terms))
+        self._lists = np.empty_like(terms)
+        self._lists[by_term] = np.cumsum(opens_list, dtype=np.int32) - 1
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document for a query made of the seed's weightiest terms."""
         own = slice(*self._doc_offsets[seed : seed + 2])
-        query = self._terms[own]
+        query = self._lists[own]
         if len(query) > QUERY_TERMS:
             query = query[np.argsort(self._weights[own], kind="stable")[-QUERY_TERMS:]]
         postings = ranges(self._list_starts[query], self._list_lengths[query])

@@ -128,31 +128,32 @@ def _measure(texts: DataFrame, shard_bytes: int) -> tuple[CorpusStatistics, _Rou
 
 def _pack_shard(shard: pa.RecordBatch, codec: ByteBpe, corpus: CorpusStatistics, window: int, end_id: int) -> Columns:
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    slices = list(runs(np.diff(byte_view(shard["text"])[1]), SLICE_BYTES))
-    ids, doc_tokens = _tokenize(shard["text"], slices, codec, end_id)
-    order = np.fromiter(_retrieval_order(_index(shard["text"], slices, corpus), doc_tokens, window), np.int64)
+    # The shard and its index stay in memory meanwhile, so the slices are smaller than elsewhere.
+    slices = list(runs(np.diff(byte_view(shard["text"])[1]), SLICE_BYTES // 2))
+    index = _index(shard["text"], slices, corpus)
+    ids = [own for run in slices for own in _tokenize(shard["text"][run], codec, end_id)]
+    doc_tokens = np.array([len(own) for own in ids])
+    order = np.fromiter(_retrieval_order(index, doc_tokens, window), np.int64)
 
     # The documents lie end to end in that order, and a piece begins wherever a document or a sequence does.
     doc_starts = offsets_of(doc_tokens[order])
     cuts = np.union1d(doc_starts, np.arange(0, doc_starts[-1], window))
     place = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
-    stream = byte_view(packed_array(ids, offsets_of(doc_tokens)).take(order))[0].view(ids.dtype)
     return (
         shard["doc_id"].take(order[place]),
         cuts[:-1] - doc_starts[place],
         np.diff(cuts),
-        packed_array(stream, cuts),
+        packed_array(np.concatenate([ids[doc] for doc in order]), cuts),
         doc_tokens[order[place]],
         shard["shard"][0].as_py() << 32 | cuts[:-1] // window,
         cuts[:-1] % window,
     )
 
 
-def _tokenize(texts: pa.Array, slices: list[slice], codec: ByteBpe, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ids end to end, and their number in each text, both with the end token."""
-    encoded = (codec.encode(texts[run]) for run in slices)
-    ids, lengths = zip(*((np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1) for ids, offsets in encoded))
-    return np.concatenate(ids), np.concatenate(lengths)
+def _tokenize(texts: pa.Array, codec: ByteBpe, end_id: int) -> list[np.ndarray]:
+    """The ids of each text, with the end token."""
+    ids, offsets = codec.encode(texts)
+    return np.split(np.insert(ids, offsets[1:], end_id), offsets_of(np.diff(offsets) + 1)[1:-1])
 
 
 def _index(texts: pa.Array, slices: list[slice], corpus: CorpusStatistics) -> Bm25Index:

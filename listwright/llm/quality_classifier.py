@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwright.llm.arrays import byte_view, count_pairs, offsets_of, ranges, runs, top_bits
-from listwright.llm.batches import SLICE_BYTES, Columns, add_computed, text_of
+from listwright.llm.batches import SLICE_BYTES, Columns, add_computed, release_memory, text_of
 from listwright.llm.corpus import bounded_sample, sample_order
 from listwright.llm.words import AS_WRITTEN, Words
 
@@ -61,9 +61,9 @@ def train_quality_model(
     size = F.octet_length("text") + 1
     bytes_so_far = F.sum(size).over(Window.orderBy(sample_order(), "doc_id", "text"))
     fitting = sample.where(size <= max_bytes).withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
-    examples = fitting.toArrow().sort_by("bytes")
-    bags = _bags(examples["text"].combine_chunks())
-    return _descend(bags, examples["label"].to_numpy(), dimensions, steps, learning_rate, np.random.default_rng(seed))
+    model = _descend(*_examples(fitting.toArrow()), dimensions, steps, learning_rate, np.random.default_rng(seed))
+    release_memory()
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text", output: str = "score") -> DataFrame:
@@ -120,6 +120,13 @@ class _Features:
         return np.concatenate([rows, self.pair_rows]), np.concatenate([buckets, self.pair_buckets])
 
 
+def _examples(sample: pa.Table) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The bags and labels of a sample, in its repeatable order."""
+    bags = [bag for texts in sample["text"].chunks for bag in _bags(texts)]
+    order = np.argsort(sample["bytes"].to_numpy())
+    return [bags[example] for example in order], sample["label"].to_numpy()[order]
+
+
 def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and the share of its features in each."""
     bags = []
@@ -142,6 +149,7 @@ def _descend(
     """One step on the cross-entropy per example, in shuffled epochs, at a rate that falls to zero."""
     # Embeddings start at zero, so that a feature which training never met says nothing.
     embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
+    whole_rows = embeddings.view(np.dtype((np.void, embeddings.strides[0])))
     output = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     epochs = min(steps // max(len(bags), 1) + 1, MAX_EPOCHS)
@@ -155,7 +163,8 @@ def _descend(
         error[labels[example]] -= 1
         # Each layer's step shrinks as the other layer grows, so that noisy labels cannot make both diverge.
         step = decay * learning_rate / (1 + np.vdot(output, output)) * (output @ error)
-        embeddings[buckets] = vectors - np.outer(shares, step)
+        vectors -= np.dot(shares[:, None], step[None])
+        whole_rows.put(buckets, vectors.view(whole_rows.dtype))
         output -= decay * OUTPUT_RATE / (1 + hidden @ hidden) * np.outer(hidden, error)
         bias -= decay * OUTPUT_RATE * error
     return QualityModel(embeddings, output, bias)

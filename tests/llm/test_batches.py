@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listwright.llm import arrays, batches, corpus
 from listwright.llm.words import Words
-from listwright.session import configured
+from listwright.session import configured, own_session
 from tests.comparison import rows
 from tests.llm.texts import lower, words_of
 
@@ -44,6 +44,17 @@ def test_groups_stay_whole_across_arrow_batches(spark):
     assert counted == rows(keyed.groupBy("key").count())
 
 
+def test_batches_are_kept_small_unless_the_session_has_its_own_limit(spark):
+    def length(texts):
+        return [[len(text) for text in texts.to_pylist()]]
+
+    for settings, expected in [({}, str(batches.BATCH_BYTES)), ({batches.BATCH_BYTES_SETTING: "9m"}, "9m")]:
+        spark.conf.unset(batches.BATCH_BYTES_SETTING)
+        session = own_session(spark, settings)
+        assert rows(batches.add_computed(session.range(1), [F.lit("abc")], length, "n int")) == [(0, 3)]
+        assert session.conf.get(batches.BATCH_BYTES_SETTING) == expected
+
+
 def test_broken_utf8_is_read_with_replacement_characters(table):
     assert rows(table("text binary", b"a\xffb", None).select(batches.text_of("text"))) == [("",), ("a\ufffdb",)]
 
