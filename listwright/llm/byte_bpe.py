@@ -9,23 +9,25 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from listwright.llm.arrays import byte_view, list_array, offsets_of, packed_array
+from listwright.llm.arrays import byte_view, hash_strings, list_array, offsets_of, packed_array, top_bits
 from listwright.llm.batches import Columns, add_computed, text_of
 
 TOKEN_ID = np.dtype("<u4")
-# Each worker remembers the ids of this many short chunks, in about 40 MB.
-REMEMBERED_CHUNKS = 250_000
-REMEMBERED_LENGTH = 24
+# Each worker remembers the first chunks that it meets, which include the frequent ones, up to this size.
+REMEMBERED_BYTES = 24 << 20
+SLOT_BITS = 22
 CHUNKS_PER_CALL = 64
 ENCODED = "token_ids binary, n_tokens bigint, char_starts array<int>, char_ends array<int>"
 
@@ -36,12 +38,35 @@ def byte_characters() -> list[str]:
     return [chr(byte) if chr(byte).isprintable() and byte != 32 else next(substitutes) for byte in range(256)]
 
 
+class _Memo:
+    """A bounded map between non-empty byte strings that is read and written a whole array at a time."""
+
+    def __init__(self):
+        self._entries = np.zeros(1 << SLOT_BITS, np.int32)
+        self._keys = self._values = pa.array([b""])
+
+    def values_of(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each of some distinct keys. `compute` supplies those that are not remembered."""
+        slots = top_bits(hash_strings(keys), SLOT_BITS)
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._keys.take(entries), keys).to_numpy(zero_copy_only=False)
+        new_keys = keys.filter(is_new)
+        new_values = compute(new_keys)
+        values = pc.replace_with_mask(self._values.take(entries), is_new, new_values)
+        if sum(array.nbytes for array in (self._keys, self._values, new_keys, new_values)) <= REMEMBERED_BYTES:
+            has_room = entries[is_new] == 0
+            self._entries[slots[is_new][has_room]] = len(self._keys) + np.arange(has_room.sum())
+            self._keys = pa.concat_arrays([self._keys, new_keys.filter(has_room)])
+            self._values = pa.concat_arrays([self._values, new_values.filter(has_room)])
+        return values
+
+
 class ByteBpe:
     """A vocabulary that can be broadcast; each worker builds its own tokenizer from it on first use."""
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._remembered: dict[str, bytes] = {}
+        self._memo = _Memo()
 
     @classmethod
     def load(cls, path: str) -> ByteBpe:
@@ -65,8 +90,8 @@ class ByteBpe:
         """
         data, offsets = byte_view(texts)
         cuts = _chunk_bounds(data, offsets)
-        chunks = packed_array(data, cuts).view(pa.string()).dictionary_encode()
-        packed, bounds = byte_view(self._encode_chunks(chunks.dictionary).take(chunks.indices))
+        chunks = packed_array(data, cuts).dictionary_encode()
+        packed, bounds = byte_view(self._memo.values_of(chunks.dictionary, self._tokenize).take(chunks.indices))
         return packed.view(TOKEN_ID), bounds[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -107,29 +132,20 @@ class ByteBpe:
         begins = data & 0xC0 != 0x80
         return np.add.reduceat(begins, offsets[:-1], dtype=np.int32), ~begins[offsets[:-1]]
 
-    def _encode_chunks(self, distinct: pa.Array) -> pa.Array:
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._remembered.get, chunks), object, len(chunks))
-        new = np.flatnonzero(~packed.astype(bool))
-        packed[new] = self._tokenize(chunks[new])
-        short = (entry for entry in zip(chunks[new], packed[new]) if len(entry[0]) <= REMEMBERED_LENGTH)
-        self._remembered.update(islice(short, REMEMBERED_CHUNKS - len(self._remembered)))
-        return pa.array(packed, pa.binary())
-
-    def _tokenize(self, chunks: np.ndarray) -> np.ndarray:
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
         """The packed ids of each chunk. Those that the tokenizer is sure to take apart again share a call."""
-        joinable = np.array([chunk[0] in " \n" and not chunk[-1].isspace() for chunk in chunks], bool)
-        inputs = [*map("".join, batched(chunks[joinable], CHUNKS_PER_CALL)), *chunks[~joinable]]
+        data, bounds = byte_view(chunks)
+        joinable = _is_break(data[bounds[:-1]]) & _ends_no_space(data)[bounds[1:] - 1]
+        order = np.argsort(~joinable, kind="stable")
+        data, bounds = byte_view(chunks.take(order))
+        calls = np.concatenate([bounds[: joinable.sum() : CHUNKS_PER_CALL], bounds[joinable.sum() :]])
+        inputs = packed_array(data, calls).view(pa.string()).to_pylist()
         encodings = chain.from_iterable(
             self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(inputs, 16)
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
-        order = np.argsort(~joinable, kind="stable")
         token_bounds = offsets_of(np.diff(byte_view(self._token_bytes)[1])[ids])
-        chunk_bounds = byte_view(pa.array(chunks[order], pa.string()))[1]
-        packed = np.empty(len(chunks), object)
-        packed[order] = packed_array(ids, np.searchsorted(token_bounds, chunk_bounds)).to_numpy(zero_copy_only=False)
-        return packed
+        return packed_array(ids, np.searchsorted(token_bounds, bounds)).take(np.argsort(order))
 
 
 def encode_texts(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> DataFrame:
@@ -203,12 +219,21 @@ def _chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     or full stop that follows a letter from a to z. Leaving out a possible cut only makes a chunk longer.
     """
     before, after = data[:-1], data[1:]
-    visible = before > ord(" ")
-    # Every white-space character beyond ASCII has one of these as its last byte but one.
-    for byte in (0x80, 0x81, 0x9A, 0xC2):
-        visible[1:] &= before[:-1] != byte
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
+    cut[1:-1] = _ends_no_space(before) & _is_break(after)
     cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(",")) | (after == ord(".")))
     cut[offsets] = True
     return np.flatnonzero(cut)
+
+
+def _is_break(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _ends_no_space(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is certain not to end a white-space character."""
+    certain = data > ord(" ")
+    # Every white-space character beyond ASCII has one of these as its last byte but one.
+    for byte in (0x80, 0x81, 0x9A, 0xC2):
+        certain[1:] &= data[:-1] != byte
+    return certain

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listwright.llm.arrays import byte_view, offsets_of, packed_array, runs, top_bits
+from listwright.llm.arrays import byte_view, hash_spans, offsets_of, owners_of, packed_array, runs, top_bits
 from listwright.llm.batches import SLICE_BYTES, Columns, add_computed, map_groups, sum_vectors, text_of
 from listwright.llm.bm25 import TERM_BITS, Bm25Index, CorpusStatistics, term_counts
 from listwright.llm.byte_bpe import TOKEN_ID, ByteBpe
@@ -25,7 +24,7 @@ from listwright.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
 
 ROUTE_BITS = 18
 # Shorter words are mostly function words, which say little about a subject.
-ROUTE_WORD_BYTES = 6
+ROUTE_WORD_BYTES = 8
 # What a document adds to a shard besides its text; this bounds the number of empty documents in one.
 ROW_BYTES = 256
 PIECES = (
@@ -92,7 +91,7 @@ class _Routes:
 
     def shards(self, texts: pa.Array, salts: np.ndarray) -> np.ndarray:
         """Small routes share a shard, and a large one is spread by the salt over as many as it fills."""
-        route = _route_of(_words(texts))
+        route = _route_of(texts)
         start, end = self.offsets[route], self.offsets[route + 1]
         return (start + salts % np.maximum(end - start, 1)) // self.shard_bytes
 
@@ -101,12 +100,16 @@ def _words(texts: pa.Array) -> Words:
     return Words.split(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
 
 
-def _route_of(words: Words) -> np.ndarray:
-    """A MinHash of each text's long words: two texts share a route as often as they share such a word."""
-    no_word = np.iinfo(np.uint64).max
-    hashes = np.where(pc.binary_length(words.distinct).to_numpy() >= ROUTE_WORD_BYTES, words.hashes, no_word)
-    lowest = np.full(len(words.per_text), no_word, np.uint64)
-    np.minimum.at(lowest, words.rows, hashes[words.ids])
+def _route_of(texts: pa.Array) -> np.ndarray:
+    """A MinHash of the beginnings of each text's long words: two texts share a route as often as one of those."""
+    data, offsets = byte_view(texts)
+    begins_word = np.append(True, data <= ord(" "))
+    begins_word[offsets] = True
+    bounds = np.flatnonzero(begins_word)
+    starts = bounds[:-1][np.diff(bounds) > ROUTE_WORD_BYTES]
+    hashes = hash_spans(data, starts, np.full(len(starts), ROUTE_WORD_BYTES))
+    lowest = np.full(len(texts), np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(lowest, owners_of(np.searchsorted(starts, offsets)), hashes)
     # The high bits of a minimum are mostly zero.
     return top_bits(lowest << np.uint64(32), ROUTE_BITS)
 
@@ -120,7 +123,7 @@ def _measure(texts: DataFrame, shard_bytes: int) -> tuple[CorpusStatistics, _Rou
         words = _words(batch)
         totals += len(batch), len(words.ids)
         np.add.at(frequencies, term_counts(words)[1], 1)
-        np.add.at(route_bytes, _route_of(words), np.diff(byte_view(batch)[1]) + ROW_BYTES)
+        np.add.at(route_bytes, _route_of(batch), np.diff(byte_view(batch)[1]) + ROW_BYTES)
 
     totals, frequencies, route_bytes = np.split(sum_vectors(texts.select("text"), add, bounds[-1]), bounds[:-1])
     return CorpusStatistics.of(*totals, frequencies), _Routes(offsets_of(route_bytes), shard_bytes)
