@@ -8,7 +8,8 @@ kept, since shouting and symbol runs are among the things to be found.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
 
+class _Words(NamedTuple):
+    """Arrays of a text's words, of their hashes, and of the hashes of each word with the next."""
+
+    spelled: Column
+    singles: Column
+    pairs: Column
+
+    def ngrams(self) -> Column:
+        return F.concat(self.singles, self.pairs)
+
+
 def fit_log_ratios(
     docs: DataFrame, trusted_ids: DataFrame, *, buckets: int = 1 << 14, smoothing: float = 2.0, text: str = "text"
 ) -> list[float]:
@@ -36,7 +48,7 @@ def fit_log_ratios(
         raise ValueError(f"smoothing must be positive so that no probability is zero, got {smoothing}")
     marks = counted_broadcast(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct())
     marked = docs.select("doc_id", text_of(text).alias("text")).join(marks, "doc_id", "left")
-    ngrams = marked.select("trusted", F.explode(_ngram_hashes(_words(F.col("text")))).alias("hash"))
+    ngrams = marked.select("trusted", F.explode(_with_words(F.col("text"), _Words.ngrams)).alias("hash"))
     tallies = ngrams.groupBy(F.pmod("hash", F.lit(buckets))).agg(F.count("*"), F.count("trusted")).collect()
     filled, raw, trusted = np.array(tallies, np.int64).reshape(-1, 3).T
 
@@ -76,56 +88,66 @@ def apply_quality_rules(
     def add_ratio(so_far: Column, ngram: Column) -> Column:
         return so_far + table[F.pmod(ngram, F.lit(len(log_ratios)))]
 
-    def measures(words: Column) -> Column:
+    def measures(words: _Words) -> Column:
         lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
-        log_ratio = F.aggregate(_ngram_hashes(words), F.lit(0.0), add_ratio)
+        log_ratio = F.aggregate(words.ngrams(), F.lit(0.0), add_ratio)
         counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "n_words": F.size(words.spelled),
+            "word_chars": F.length(F.concat_ws("", words.spelled)),
             "n_symbols": F.regexp_count(content, F.lit(SYMBOL)),
             "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(
             *(count.cast("bigint").alias(name) for name, count in counts.items()),
-            (log_ratio / F.greatest(2 * F.size(words) - 1, F.lit(1))).alias("log_ratio"),
+            (log_ratio / F.greatest(F.size(words.singles) + F.size(words.pairs), F.lit(1))).alias("log_ratio"),
         )
 
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     verdicts = F.struct(failed.alias("base_failed"), (~failed & (F.col("log_ratio") >= min_log_ratio)).alias("kept"))
-    return with_fields(with_fields(docs, let(_words(content), measures)), verdicts)
+    return with_fields(with_fields(docs, _with_words(content, measures)), verdicts)
+
+
+def _with_words(text: Column, use: Callable[[_Words], Column]) -> Column:
+    """The result of `use`, for which the text is split and hashed only once."""
+
+    def with_singles(spelled: Column) -> Column:
+        def with_pairs(singles: Column) -> Column:
+            return let(_hash_neighbours(singles), lambda pairs: use(_Words(spelled, singles, pairs)))
+
+        return let(F.transform(spelled, lambda word: F.hash(word)), with_pairs)
 
+    return let(F.regexp_extract_all(text, F.lit(WORD), 0), with_singles)
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
+def _hash_neighbours(values: Column) -> Column:
+    count = F.greatest(F.size(values) - 1, F.lit(0))
+    return F.zip_with(F.slice(values, 1, count), F.slice(values, 2, count), lambda one, other: F.hash(one, other))
 
-def _window_starts(words: Column, size: int) -> Column:
-    """The words at which a window of `size` words begins."""
-    return F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
 
+def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key, which must lead their sort order, occurs more than once."""
 
-def _ngram_hashes(words: Column) -> Column:
-    def with_pairs(singles: Column) -> Column:
-        return F.concat(singles, F.transform(_window_starts(singles, 2), lambda one, at: F.hash(one, singles[at + 1])))
+    def beside_an_equal(ordered: Column) -> Column:
+        def is_repeated(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
 
-    return let(F.transform(words, lambda word: F.hash(word)), with_pairs)
+        return F.filter(ordered, is_repeated)
 
+    return let(F.sort_array(values), beside_an_equal)
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, so the cost is n log n in the length of the text."""
-    windows = F.transform(
-        _window_starts(words, 3),
-        lambda word, at: F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("words"), at.alias("at")),
-    )
 
-    def covered(ordered: Column) -> Column:
-        def equals_neighbour(window: Column, place: Column) -> Column:
-            return window.words.isin(F.get(ordered, place - 1).words, F.get(ordered, place + 1).words)
+def _repeated_words(words: _Words) -> Column:
+    """Windows are first sorted as numbers, a hash above a position. Only those with equal hashes are spelled out."""
+    triples = _hash_neighbours(words.pairs)
+    numbers = F.transform(triples, lambda hashed, at: F.shiftleft(hashed.cast("bigint"), 32) + at)
 
-        repeated = F.filter(ordered, equals_neighbour)
-        positions = F.transform(repeated, lambda window: F.array(window.at, window.at + 1, window.at + 2))
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        window = F.concat_ws(" ", *(words.spelled[start + step] for step in range(3)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    return let(F.sort_array(windows), covered)
+    suspects = F.transform(_repeated(numbers, lambda number: F.shiftright(number, 32)), spelled_out)
+    starts = _repeated(suspects, lambda window: window.words).start
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
