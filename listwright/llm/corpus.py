@@ -7,6 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listwright.llm.batches import text_of
+from listwright.sources.workspace import stage
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -27,8 +30,11 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of `doc_id`, as text, leaves the remainder `fold`. Other tools can repeat this split."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+    """Whether the CRC-32 of `doc_id`, as text, leaves the remainder `fold`. Other tools can repeat this split.
+
+    A row without an id is in no fold.
+    """
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
 def counted_broadcast(ids: DataFrame) -> DataFrame:
@@ -42,7 +48,16 @@ def sample_order() -> Column:
 
 
 def bounded_sample(ids: DataFrame, size: int) -> DataFrame:
-    """A repeatable uniform sample of at most `size` rows, marked for broadcast."""
+    """A repeatable uniform sample of at most `size` distinct rows that have a `doc_id`."""
     # Thinning the rows first keeps every task from sending `size` rows of its own to the final sort.
-    likely = ids.where(sample_order() <= (2 * size + 100) / max(ids.count(), 1))
-    return F.broadcast(likely.orderBy(sample_order(), "doc_id").limit(size))
+    likely = ids.dropna(subset="doc_id").where(sample_order() <= (2 * size + 100) / max(ids.count(), 1))
+    return likely.distinct().orderBy(sample_order(), "doc_id").limit(size)
+
+
+def with_one_text(sample: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """Store the rows of a `bounded_sample` with their whole `text`.
+
+    Of rows that repeat a `doc_id` the greatest text counts, so the result is as bounded as the sample.
+    """
+    texts = docs.select("doc_id", text_of(text).alias("text")).join(F.broadcast(sample), "doc_id")
+    return stage(texts.groupBy(*sample.columns).agg(F.max("text").alias("text")), "sample")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from listwright.llm.arrays import byte_view, count_pairs, offsets_of, ranges, runs, top_bits
 from listwright.llm.batches import SLICE_BYTES, Columns, add_computed, release_memory, text_of
-from listwright.llm.corpus import bounded_sample, sample_order
+from listwright.llm.corpus import bounded_sample, sample_order, with_one_text
 from listwright.llm.words import AS_WRITTEN, Words
 
 BUCKET_BITS = 19
@@ -53,15 +53,13 @@ def train_quality_model(
     """Learn from the whole texts of a uniform sample of the documents that `labels` marks 0 or 1.
 
     The sample has `max_examples` documents and `max_bytes` of text at most, and is the same for any
-    partitioning. Null labels are ignored, and of conflicting ones the lower counts. Without examples the
-    model scores everything 0.5.
+    partitioning. Null labels are ignored, and of conflicting ones the lower counts. Rows that repeat a
+    `doc_id` are one example. Without examples the model scores everything 0.5.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
-    sample = docs.select("doc_id", text_of(text).alias("text")).join(bounded_sample(known, max_examples), "doc_id")
-    size = F.octet_length("text") + 1
-    bytes_so_far = F.sum(size).over(Window.orderBy(sample_order(), "doc_id", "text"))
-    fitting = sample.where(size <= max_bytes).withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
-    model = _descend(*_examples(fitting.toArrow()), dimensions, steps, learning_rate, np.random.default_rng(seed))
+    sample = with_one_text(bounded_sample(known, max_examples), docs, text)
+    examples = _examples(_first_that_fit(sample, max_bytes).toArrow())
+    model = _descend(*examples, dimensions, steps, learning_rate, np.random.default_rng(seed))
     release_memory()
     return model
 
@@ -120,6 +118,13 @@ class _Features:
         return np.concatenate([rows, self.pair_rows]), np.concatenate([buckets, self.pair_buckets])
 
 
+def _first_that_fit(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The examples, in their repeatable order, until the running total of `bytes` is reached. Only sizes are sorted."""
+    sizes = sample.select("doc_id", (F.octet_length("text") + 1).alias("size")).where(F.col("size") <= max_bytes)
+    totals = sizes.select("doc_id", F.sum("size").over(Window.orderBy(sample_order(), "doc_id")).alias("bytes"))
+    return sample.join(F.broadcast(totals.where(F.col("bytes") <= max_bytes)), "doc_id")
+
+
 def _examples(sample: pa.Table) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
     """The bags and labels of a sample, in its repeatable order."""
     bags = [bag for texts in sample["text"].chunks for bag in _bags(texts)]

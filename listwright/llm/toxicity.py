@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from listwright.functions.columns import total
 from listwright.llm.arrays import count_pairs, list_array, offsets_of, ranges
 from listwright.llm.batches import Columns, add_computed, map_slices, text_of
-from listwright.llm.corpus import bounded_sample
+from listwright.llm.corpus import bounded_sample, with_one_text
 from listwright.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
-from listwright.sources.workspace import stage
 
 SUBWORD_SIZES = (5,)
 # A cue needs this log-likelihood ratio against being equally common in both samples.
@@ -56,15 +55,14 @@ def train_toxicity_model(
 
     `prior` is the share of toxic documents in `docs`. Training reads the whole texts of uniform samples of
     at most `max_toxic` and `max_unlabelled` documents, and collects only their cues. `penalty` is the cost
-    of a unit of weight. Repeated rows count once, and rows without an id are not sampled. Without toxic
-    examples there are no cues, and every text gets the same low score.
+    of a unit of weight. Rows that repeat a `doc_id` are one example, and rows without one are not sampled.
+    Without toxic examples there are no cues, and every text gets the same low score.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior is a share from 0 to 1, got {prior}")
     toxic = bounded_sample(toxic_ids.select("doc_id").distinct(), max_toxic).withColumn("toxic", F.lit(True))
     unlabelled = bounded_sample(docs.select("doc_id"), max_unlabelled).withColumn("toxic", F.lit(False))
-    sample = docs.select("doc_id", text_of(text).alias("text")).join(F.broadcast(toxic.union(unlabelled)), "doc_id")
-    sample = stage(sample.distinct(), "toxicity-sample")
+    sample = with_one_text(toxic.union(unlabelled), docs, text)
 
     cues = _select_cues(sample, prior, max_cues)
 

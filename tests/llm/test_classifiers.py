@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listwright.llm import jobs, toxicity
-from listwright.llm.corpus import load
+from listwright.llm.corpus import bounded_sample, in_fold, load, with_one_text
 from listwright.llm.quality_classifier import score_quality, train_quality_model
 from tests.comparison import rows
 from tests.llm.texts import ODD_TEXTS, prose
@@ -59,6 +59,17 @@ def test_quality_training_respects_its_bounds_and_scores_odd_rows(documents, tab
     assert rows(score_quality(docs, untrained).select("score").distinct()) == [(0.5,)]
 
 
+def test_a_hot_id_is_one_example_and_crowds_out_no_other(table):
+    repeats = [(doc_id, f"version {n:03}") for doc_id in (7, None) for n in range(30)]
+    docs = table("doc_id bigint, text string", *[(n, None) for n in range(40)], *repeats)
+    sample = with_one_text(bounded_sample(docs.select("doc_id"), 40), docs)
+    assert rows(sample) == [(n, "version 029" if n == 7 else "") for n in range(40)]
+
+
+def test_a_row_without_an_id_is_in_no_fold(table):
+    assert rows(table("doc_id bigint", None).select(in_fold(0, 1))) == [(False,)]
+
+
 def test_contradictory_labels_give_undecided_scores(documents, table):
     docs = documents(["a", "a", "b b b", "b b b"] * 100)
     model = train_quality_model(docs, table("doc_id bigint, quality int", *[(n, n % 2) for n in range(400)]))
