@@ -10,14 +10,16 @@ follows Roussev, "Data Fingerprinting with Similarity Digests" (2010), with shor
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listwright.llm.arrays import byte_view, hash_spans, offsets_of, packed_array, ranges
+from listwright.llm.arrays import byte_view, hash_spans, offsets_of, owners_of, packed_array, ranges, runs
 from listwright.llm.batches import Columns, add_computed, sum_vectors, text_of
 
 WINDOW_BYTES = 32
@@ -34,8 +36,9 @@ BITS_PER_FEATURE = 5
 SIGNIFICANCE = 4.5
 
 _FILTER_BYTES = FILTER_BITS // 8
-# Windows handled at once, few enough for the processor's cache.
+# Windows, and pairs of filters, that are handled at once: few enough for the processor's cache.
 _BLOCK = 1 << 16
+_FILTER_PAIRS = 1 << 11
 _NO_WINDOW = ENTROPY_CLASSES
 # n log n in fixed point, so that a running sum of its changes never drifts.
 _N_LOG_N = np.array([round(4096 * n * math.log2(max(n, 1))) for n in range(WINDOW_BYTES + 1)], np.int32)
@@ -77,7 +80,7 @@ def add_likeness(rows: DataFrame, fingerprint: str, others: Mapping[str, str]) -
     """Add the `likeness` of one digest column to others; `others` maps the new names to those. Null is empty."""
 
     def compare(own: pa.Array, *columns: pa.Array) -> Columns:
-        return [list(map(likeness, own.to_pylist(), column.to_pylist())) for column in columns]
+        return [likenesses(own, column) for column in columns]
 
     inputs = [F.coalesce(column, F.lit(b"")) for column in (fingerprint, *others.values())]
     return add_computed(rows, inputs, compare, ", ".join(f"`{name}` double" for name in others))
@@ -89,20 +92,29 @@ def likeness(one: bytes, other: bytes) -> float:
     Equal digests give 1, even empty ones, and unrelated texts give 0. A filter may be explained by several
     of the other chain, because an insertion shifts the borders between filters.
     """
-    if one == other:
-        return 1.0
-    left, right = list(_filters(one)), list(_filters(other))
-    left_found, right_found = [0.0] * len(left), [0.0] * len(right)
-    for i, (a, a_bits) in enumerate(left):
-        for j, (b, b_bits) in enumerate(right):
-            chance = a_bits * b_bits / FILTER_BITS
-            variance = chance * (1 - a_bits / FILTER_BITS) * (1 - b_bits / FILTER_BITS)
-            excess = (a & b).bit_count() - chance
-            if excess > SIGNIFICANCE * math.sqrt(variance) + BITS_PER_FEATURE / 2:
-                left_found[i] += excess / (a_bits - chance)
-                right_found[j] += excess / (b_bits - chance)
-    weights = [bits for _, bits in left + right]
-    return sum(bits * min(found, 1) for bits, found in zip(weights, left_found + right_found)) / max(sum(weights), 1)
+    return float(likenesses(pa.array([one]), pa.array([other]))[0])
+
+
+def likenesses(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    """The `likeness` of each row's two digests. Filters are compared in blocks, so long chains need no more memory."""
+    left, right = _Chains.of(ones), _Chains.of(others)
+    left_found, right_found = np.zeros(len(left.rows)), np.zeros(len(right.rows))
+    partners = np.diff(right.offsets)[left.rows]
+    for run in runs(partners, _FILTER_PAIRS):
+        i = np.repeat(np.arange(run.start, run.stop), partners[run])
+        j = ranges(right.offsets[left.rows[run]], partners[run])
+        a_bits, b_bits = left.bits[i], right.bits[j]
+        chance = a_bits * b_bits / FILTER_BITS
+        variance = chance * (1 - a_bits / FILTER_BITS) * (1 - b_bits / FILTER_BITS)
+        excess = _set_bits(left.filters.take(i, axis=0) & right.filters.take(j, axis=0)) - chance
+        real = np.flatnonzero(excess > SIGNIFICANCE * np.sqrt(variance) + BITS_PER_FEATURE / 2)
+        np.add.at(left_found, i[real], excess[real] / (a_bits - chance)[real])
+        np.add.at(right_found, j[real], excess[real] / (b_bits - chance)[real])
+
+    rows, bits = np.append(left.rows, right.rows), np.append(left.bits, right.bits)
+    explained = np.bincount(rows, bits * np.minimum(np.append(left_found, right_found), 1), len(ones))
+    shares = explained / np.maximum(np.bincount(rows, bits, len(ones)), 1)
+    return np.where(pc.equal(ones, others).to_numpy(zero_copy_only=False), 1.0, shares)
 
 
 def digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
@@ -175,8 +187,23 @@ def _leaves_room(offsets: np.ndarray, span: int) -> np.ndarray:
     return room
 
 
-def _filters(digest: bytes) -> Iterator[tuple[int, int]]:
-    """Each filter as one large number, with the count of its set bits."""
-    for start in range(0, len(digest), _FILTER_BYTES):
-        bits = int.from_bytes(digest[start : start + _FILTER_BYTES])
-        yield bits, bits.bit_count()
+class _Chains(NamedTuple):
+    """The filters of many digests end to end, the set bits and the row of each, and the offsets between digests."""
+
+    filters: np.ndarray
+    bits: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, digests: pa.Array) -> _Chains:
+        data, byte_offsets = byte_view(digests)
+        offsets, rest = np.divmod(byte_offsets, _FILTER_BYTES)
+        if rest.any():
+            raise ValueError(f"a digest consists of whole filters of {_FILTER_BYTES} bytes")
+        filters = data.view(np.uint64).reshape(-1, FILTER_BITS // 64)
+        return cls(filters, _set_bits(filters), owners_of(offsets), offsets)
+
+
+def _set_bits(filters: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(filters).sum(axis=1, dtype=np.int32)

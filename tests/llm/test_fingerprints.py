@@ -45,6 +45,37 @@ def test_likeness_follows_the_share_of_common_text(length):
     assert likeness(others[1], own) == pytest.approx(halved)
 
 
+def likeness_by_loop(one, other):
+    chains = [[int.from_bytes(digest[at : at + 256]) for at in range(0, len(digest), 256)] for digest in (one, other)]
+
+    def share(own, partner):
+        chance = own.bit_count() * partner.bit_count() / 2048
+        deviation = math.sqrt(chance * (1 - own.bit_count() / 2048) * (1 - partner.bit_count() / 2048))
+        excess = (own & partner).bit_count() - chance
+        return excess / (own.bit_count() - chance) if excess > 4.5 * deviation + 2.5 else 0
+
+    weighted = [
+        (own.bit_count(), min(sum(share(own, partner) for partner in partners), 1))
+        for chain, partners in (chains, chains[::-1])
+        for own in chain
+    ]
+    return 1.0 if one == other else sum(bits * found for bits, found in weighted) / sum(bits for bits, _ in weighted)
+
+
+def test_likeness_in_blocks_equals_a_plain_loop(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_FILTER_PAIRS", 7)
+    text = prose(random.Random(11), 5_000)
+    made = digests(pa.array(["", "short", text, text[:900], text[700:9_000], text[9_000:] + text[:9_000]]), RANKS)
+    pairs = [(one, other) for one in made.to_pylist() for other in made.to_pylist()]
+    found = fingerprints.likenesses(*map(pa.array, zip(*pairs)))
+    assert found == pytest.approx([likeness_by_loop(*pair) for pair in pairs])
+
+
+def test_a_digest_that_was_cut_short_is_refused():
+    with pytest.raises(ValueError, match="whole filters"):
+        likeness(bytes(256), bytes(100))
+
+
 def test_rare_entropies_rank_first_and_padding_last(documents):
     texts = [prose(random.Random(9), 5000), "=" * 40]
     ranks = rarity_ranks(documents(texts))
