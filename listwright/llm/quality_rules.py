@@ -11,8 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwright.functions.columns import constant, let
@@ -49,16 +48,10 @@ def fit_log_ratios(
     marks = counted_broadcast(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct())
     marked = docs.select("doc_id", text_of(text).alias("text")).join(marks, "doc_id", "left")
     ngrams = marked.select("trusted", F.explode(_with_words(F.col("text"), _Words.ngrams)).alias("hash"))
-    tallies = ngrams.groupBy(F.pmod("hash", F.lit(buckets))).agg(F.count("*"), F.count("trusted")).collect()
-    filled, raw, trusted = np.array(tallies, np.int64).reshape(-1, 3).T
-
-    log_ratios = np.zeros(buckets)
-    if trusted.any():
-        share = trusted.sum() / raw.sum()
-        noise = smoothing * np.sqrt(raw * share * (1 - share))
-        smoothed = np.clip(raw * share, trusted - noise, trusted + noise)
-        log_ratios[filled] = np.log(smoothed / smoothed.sum()) - np.log(raw / raw.sum())
-    return log_ratios.round(6).tolist()
+    per_bucket = ngrams.groupBy(F.pmod("hash", F.lit(buckets)).alias("bucket"))
+    tallies = per_bucket.agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
+    log_ratios = dict(_log_ratios(tallies, smoothing).collect())
+    return [log_ratios.get(bucket, 0.0) for bucket in range(buckets)]
 
 
 def apply_quality_rules(
@@ -109,6 +102,20 @@ def apply_quality_rules(
     return with_fields(with_fields(docs, _with_words(content, measures)), verdicts)
 
 
+def _log_ratios(tallies: DataFrame, smoothing: float) -> DataFrame:
+    """Each `bucket` and its log ratio, from one row of `raw` and `trusted` counts per bucket."""
+    raw, trusted, smoothed = F.col("raw"), F.col("trusted"), F.col("smoothed")
+
+    def overall(count: Column) -> Column:
+        return F.sum(count).over(Window.partitionBy())
+
+    share = overall(trusted) / overall(raw)
+    noise = smoothing * F.sqrt(raw * share * (1 - share))
+    clipped = tallies.withColumn("smoothed", F.least(F.greatest(raw * share, trusted - noise), trusted + noise))
+    log_ratio = F.log(F.try_divide(smoothed, overall(smoothed))) - F.log(raw / overall(raw))
+    return clipped.select("bucket", F.round(F.coalesce(log_ratio, F.lit(0.0)), 6))
+
+
 def _with_words(text: Column, use: Callable[[_Words], Column]) -> Column:
     """The result of `use`, for which the text is split and hashed only once."""
 
