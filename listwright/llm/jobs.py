@@ -18,7 +18,7 @@ from listwright.llm.quality_classifier import QualityModel, score_quality, train
 from listwright.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from listwright.llm.shingles import Similarity
 from listwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
-from listwright.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
+from listwright.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls, unwanted_hosts
 from listwright.sources.tables import literal_table
 
 # A document counts as good, or as toxic, from these scores on.
@@ -91,11 +91,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, rules: str | None = None) -> DataFrame:
-    """Allow or block every page, by a Parquet table of rules (verdict, host, path) or else the standing ones."""
-    table = spark.read.parquet(rules) if rules else literal_table(spark, URL_RULES, RULE_SCHEMA)
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: str | None = None, block_list: str | None = None
+) -> DataFrame:
+    """Allow or block every page, by rules and, where none fits, by a list of blocked hosts.
+
+    Both may be Parquet tables, of (verdict, host, path) and of (host). The defaults are the standing rules
+    and the hosts of the crawl whose names give them away.
+    """
     pages = load(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, table).drop("url")
+    table = spark.read.parquet(rules) if rules else literal_table(spark, URL_RULES, RULE_SCHEMA)
+    hosts = spark.read.parquet(block_list) if block_list else unwanted_hosts(pages)
+    return judge_urls(pages, table, hosts).drop("url")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

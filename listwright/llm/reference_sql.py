@@ -1,5 +1,8 @@
 """DuckDB SQL that states, by brute force, what the jobs with an exact result return."""
 
+from listwright.llm.url_filter import UNWANTED_HOST_WORDS
+
+_UNWANTED_HOST = f"(^|[^a-z])({'|'.join(UNWANTED_HOST_WORDS)})([^a-z]|$)"
 _LOWER_CASE = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
 NEAR_DUPLICATES = rf"""
@@ -45,7 +48,9 @@ WITH rules(verdict, domain, prefix) AS (
 )
 SELECT page_id, host, path,
     max_by(domain || prefix, length(domain || prefix)) AS rule,
-    coalesce(max_by(rules.verdict, length(domain || prefix)), 'allow') AS verdict
+    coalesce(
+        max_by(rules.verdict, length(domain || prefix)), if(regexp_matches(host, '{_UNWANTED_HOST}'), 'block', 'allow')
+    ) AS verdict
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 GROUP BY page_id, host, path
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import string
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ from listwright.sources.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
+# Words by which a host's own name tells of adult content, gambling, piracy, fraud or spam.
+UNWANTED_HOST_WORDS = (
+    "adult", "betting", "casino", "escort", "malware", "phishing", "pills", "poker", "porn", "scam", "spam",
+    "torrent", "warez", "xxx",
+)
+# Marks the keys of the block list, as a verdict marks those of a rule.
+_LISTED = "listed"
 
 
 def host_of(url: Column) -> Column:
@@ -29,24 +37,48 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
 
 
+def unwanted_hosts(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS, url: str = "url") -> DataFrame:
+    """A block list drawn from a crawl: each `host` whose first label holds one of the words.
+
+    Words in a label are separated by anything but letters, so `www.spam-farm.example` lists
+    `spam-farm.example` and `scampi.example` lists nothing. Null urls and repeated pages add nothing.
+    """
+    labels = F.col("labels")
+    hosts = pages.select(F.split(host_of(text_of(url)), r"\.").alias("labels"))
+
+    def listed_from(label: Column, at: Column) -> Column:
+        is_unwanted = F.arrays_overlap(F.split(label, "[^a-z]+"), constant(list(words), "array<string>"))
+        return F.when(is_unwanted, at + 1)
+
+    # The shortest such domain is enough, since an entry covers its subdomains.
+    start = F.array_max(F.transform(labels, listed_from))
+    return hosts.select(F.array_join(F.slice(labels, start, F.size(labels)), ".").alias("host")).distinct().dropna()
+
+
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, *, url: str = "url", unlisted: str = ALLOW, rules_per_pass: int = 10_000_000
+    pages: DataFrame,
+    rules: DataFrame,
+    block_list: DataFrame | None = None,
+    *,
+    url: str = "url",
+    unlisted: str = ALLOW,
+    rules_per_pass: int = 10_000_000,
 ) -> DataFrame:
     """Add `host`, `path`, the deciding `rule` (its host and path, or null) and the `verdict` to every page.
 
     A rule is a row of `verdict` (allow or block), `host` and `path`. It fits its host and all subdomains
     if the page's path starts with its own; an empty or null path fits all. The longest rule wins, and
-    among equally long ones a block. A page that no rule fits gets the verdict `unlisted`.
+    among equally long ones a block. A page that no rule fits is blocked if `block_list` has its `host` or
+    a domain above it, and otherwise gets the verdict `unlisted`. So rules can make exceptions to the list.
 
     The keys that any page could be listed under are the cascade's universe, so its answers are exact. One
-    cascade holds about `rules_per_pass` rules at most, in under ten bytes each; more rules take more passes.
+    cascade holds about `rules_per_pass` rules and hosts at most, in under ten bytes each; more take more passes.
 
-    A url that is null or lacks `://` has an empty host and path and fits no rule. Rules without a host, with
+    A url that is null or lacks `://` has an empty host and path and fits nothing. Entries without a host, with
     another verdict, or with a path that does not start with `/` are ignored. Repeated pages are all judged,
     and columns with the names of the results are replaced.
     """
-    rules = rules.select("verdict", _lower_case(text_of("host")).alias("host"), text_of("path").alias("path"))
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "") & F.col("path").rlike(r"\A(/|\z)"))
+    rules = _entries(rules, block_list)
     listed = rules.select(_key(F.col("verdict"), F.col("host"), F.col("path")).alias("key"))
     passes = max(math.ceil(listed.count() / rules_per_pass), 1)
     place, *found = (f"_{uuid.uuid4().hex}" for _ in range(passes + 1))
@@ -60,13 +92,24 @@ def judge_urls(
         cascade = BloomCascade.build(listed.where(hash_bucket(passes, "key") == number), universe)
         judged = cascade.add_listed(stage(judged, "pages") if number else judged, own_keys, column)
 
-    best = F.array_max(F.transform(F.concat(*found), lambda key: F.struct(F.length(key), key.alias("key")))).key
-    verdict = F.coalesce(F.substring_index(best, " ", 1), F.lit(unlisted))
+    fitting = F.concat(*found)
+    ruling = F.filter(fitting, lambda key: ~key.startswith(_LISTED))
+    best = F.array_max(F.transform(ruling, lambda key: F.struct(F.length(key), key.alias("key")))).key
+    verdict = F.coalesce(F.substring_index(best, " ", 1), F.when(F.size(fitting) > 0, BLOCK).otherwise(unlisted))
     rule = F.substr(best, F.instr(best, " ") + 1)
     results = F.struct(f"{place}.host", f"{place}.path", rule.alias("rule"), verdict.alias("verdict"))
     return with_fields(judged, results).drop(place, *found)
 
 
+def _entries(rules: DataFrame, block_list: DataFrame | None) -> DataFrame:
+    """The valid rules and the listed hosts as one table of `verdict`, `host` and `path`."""
+    host = _lower_case(text_of("host")).alias("host")
+    entries = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select("verdict", host, text_of("path").alias("path"))
+    if block_list is not None:
+        entries = entries.union(stage(block_list.select(host), "block-list").select(F.lit(_LISTED), "host", F.lit("")))
+    return entries.where((F.col("host") != "") & F.col("path").rlike(r"\A(/|\z)"))
+
+
 def _lower_case(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

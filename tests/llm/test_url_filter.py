@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listwright.llm import jobs, reference_sql
 from listwright.llm.bloom_cascade import BloomCascade
-from listwright.llm.url_filter import RULE_SCHEMA, judge_urls
+from listwright.llm.url_filter import RULE_SCHEMA, judge_urls, unwanted_hosts
 from tests.comparison import assert_matches_sql, rows
 
 ODD_URLS = [
@@ -28,6 +28,9 @@ ODD_URLS = [
     "http://example.com?next=http://example.com/de/",
     "ftp://É.com/de/\nx",
     "x://com/fr/",
+    "http://www.SPAM-farm.example.com/en/",
+    "http://www.spam-farm.example.com/fr/",
+    "http://scampi.example.com/en/",
     f"http://{'a.' * 20_000}com/de/{'b' * 50_000}",
 ]
 
@@ -63,6 +66,27 @@ def test_verdicts_equal_trying_every_rule_and_need_no_join(table, rules_per_pass
     assert "Join" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_block_list_decides_only_where_no_rule_fits(table):
+    rules = table(RULE_SCHEMA, ("allow", "example", "/help"))
+    block_list = table("host string, verdict int", ("Bad.example", 0), ("bad.example", 0), (None, 0), ("", 0))
+    expected = [
+        (None, None, "allow"),
+        ("x://a.bad.example", None, "block"),
+        ("x://bad.example/help/1", "example/help", "allow"),
+        ("x://bad.example/shop", None, "block"),
+        ("x://notbad.example/shop", None, "allow"),
+    ]
+    judged = judge_urls(table("url string", *(url for url, _, _ in expected)), rules, block_list)
+    assert rows(judged.select("url", "rule", "verdict")) == expected
+
+
+def test_hosts_are_listed_from_the_label_that_gives_them_away(table):
+    hosts = ["www.Spam-Farm.example", "spam-farm.example", "poker.casino24.example", "scampi.example/spam"]
+    pages = table("url string, labels int", (None, 0), *((f"x://{host}", 0) for host in hosts))
+    assert rows(unwanted_hosts(pages)) == [("casino24.example",), ("spam-farm.example",)]
+    assert rows(unwanted_hosts(pages, words=[])) == []
+
+
 def test_without_rules_every_page_is_unlisted(table):
     judged = judge_urls(table("url string", "http://a/", None), table(RULE_SCHEMA))
     assert rows(judged.select("rule", "verdict")) == [(None, "allow")] * 2
