@@ -38,7 +38,7 @@ def path_of(url: Column) -> Column:
 
 
 def unwanted_hosts(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS, url: str = "url") -> DataFrame:
-    """A block list drawn from a crawl: each `host` whose first label holds one of the words.
+    """A block list drawn from a crawl: each `host` that holds one of the words, from the last such label on.
 
     Words in a label are separated by anything but letters, so `www.spam-farm.example` lists
     `spam-farm.example` and `scampi.example` lists nothing. Null urls and repeated pages add nothing.
