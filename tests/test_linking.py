@@ -6,12 +6,14 @@ import random
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from listwright.operators import components, linkage, near_names
+from listwright.operators import components, joins, linkage, near_names
 from listwright.operators.shape import union_all
 from listwright.plans.duplicates import jobs
+from listwright.sources import workspace
 from listwright.sources.contact_tables import CONSUMER_LISTS, PROFILES, load
 from tests.comparison import rows
 
@@ -147,6 +149,46 @@ def test_namesakes_and_initials_neither_hide_nor_merge_people(table, as_if_large
     assert found[9:13] == [9, 9, 11, 11] and found[13] in (9, 11)
 
 
+def numbered_people(table, records):
+    return table(PERSON, *[(number, *record) for number, record in enumerate(records)])
+
+
+def test_linkage_stores_a_few_rows_per_record_however_many_blocks_it_is_in(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "stage_folder", lambda _: str(tmp_path))
+    records = [record for _, record in population(random.Random(4), households=200)]
+    catalog = spark.catalog.listTables()
+    assert link(numbered_people(table, records)).people.count() == len(records)
+    stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert len(records) < stored < 12 * len(records)
+    assert spark.catalog.listTables() == catalog
+
+
+def test_a_crowd_on_one_phone_is_spread_over_tasks_and_loses_no_pair(table, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "stage_folder", lambda _: str(tmp_path))
+    records = [record for _, record in population(random.Random(5), households=100)]
+    df = numbered_people(table, [(*record[:5], "0777000000", record[6]) for record in records])
+    nodes = workspace.stage(linkage._numbered(df.select("id", *linkage.person_fields(df))), "nodes")
+
+    def pairs():
+        return rows(linkage._pairs(nodes, len(records)).select("left.node", "right.node", "block"))
+
+    spread = pairs()
+    assert list(tmp_path.glob("crowded-blocks-*"))
+    by_phone = 1 + 2 * linkage.SHARED_FIELDS.index(("phone",))
+    assert sum(block == by_phone for _, _, block in spread) == len(records) - 1
+    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 10**9)
+    assert spread == pairs()
+
+
+def test_records_whose_keys_begin_alike_get_nodes_of_their_own_in_key_order(table, monkeypatch):
+    monkeypatch.setattr(linkage, "PREFIX_DIGITS", 1)
+    numbered = linkage._numbered(table("id int", *range(500), *range(100)).repartition(3))
+    nodes = [row.node for row in numbered.orderBy("_key").collect()]
+    assert len(nodes) == 500 and nodes == sorted(set(nodes))
+    with pytest.raises(Exception, match="too many record keys"):
+        linkage._numbered(table("id int", *range(5000))).collect()
+
+
 def test_no_person_has_two_birth_dates(spark, large_dir):
     tables = [load(spark, large_dir, name) for name in (*CONSUMER_LISTS, PROFILES)]
     records = union_all(df.select(*linkage.person_fields(df)) for df in tables).withColumn("born", F.col("birth"))
