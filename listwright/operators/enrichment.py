@@ -17,7 +17,7 @@ from listwright.functions.contacts import linking_phone
 from listwright.functions.ratios import pct, rounded_ratio, wide
 from listwright.operators import identity
 from listwright.operators.identity import FIRST_NAME, IDENTITY, LAST_NAME, ZIP, matchable, with_identity
-from listwright.operators.joins import balanced_join, pair_join
+from listwright.operators.joins import balanced_join, pair_join, spread_join
 from listwright.operators.shape import Tables, counts, fan_out, named, per_table, single_row
 
 # The stand-ins that contaminate the usual join columns.
@@ -46,12 +46,30 @@ def best_profiles(profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return matchable(profiles).groupBy(*IDENTITY).agg(_least(attributes).alias("profile"))
 
 
-def enrich_once(contacts: DataFrame, best: DataFrame, *, bucketed: bool = False) -> DataFrame:
+def enrich_once(
+    contacts: DataFrame, best: DataFrame, *, keys_like: DataFrame | None = None, bucketed: bool = False
+) -> DataFrame:
     """Every contact row exactly once, with its `profile` out of `best_profiles`, or null.
 
     Profiles that are stored `bucketed` by identity are not shuffled, even if the contacts have hot identities.
+    Those are looked for in `keys_like`, if it is given.
     """
-    return _without_identity(balanced_join(with_identity(contacts), best, IDENTITY, bucketed=bucketed), contacts)
+    enriched = balanced_join(with_identity(contacts), best, IDENTITY, keys_like=keys_like, bucketed=bucketed)
+    return _without_identity(enriched, contacts)
+
+
+def enrich_for_folders(contacts: DataFrame, best: DataFrame, by: str) -> DataFrame:
+    """The rows of `enrich_once`, spread for a write with one folder per value of the text column `by`.
+
+    Only identities go to the profiles. The profiles that match are sent on to the tasks that write, so
+    whole contacts are shuffled once. A null in `by` becomes '', which is written to the same folder.
+    """
+    contacts = contacts.withColumn(by, defects.or_empty(by))
+    wanted = matchable(contacts).groupBy(*IDENTITY).agg(F.collect_set(by).alias("_folders"))
+    # These identities grow with the list, so they are never broadcast. Each comes once, so none can be hot.
+    found = enrich_once(wanted.hint("merge"), best, keys_like=wanted.limit(0)).dropna(subset="profile")
+    per_folder = found.select(*IDENTITY, F.explode("_folders").alias(by), "profile")
+    return spread_join(contacts, per_folder, IDENTITY, by, with_identity).select(*contacts.columns, "profile")
 
 
 def enrich_with_fallback(contacts: DataFrame, profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:

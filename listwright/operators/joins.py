@@ -8,6 +8,7 @@ aggregated by the join key, and most lookups are.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -108,15 +109,48 @@ def pair_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     return left.join(sized(right), [*keys, *salts]).drop(*salts)
 
 
-def spread_by(rows: DataFrame, on: Names, *, keys_like: DataFrame | None = None) -> DataFrame:
-    """Repartition for a write with one folder per key: a small key makes one file, a large one fills many tasks."""
+def spread_by(
+    rows: DataFrame, on: Names, *, keys_like: DataFrame | KeyLoad | None = None, cut_by: Column | None = None
+) -> DataFrame:
+    """Repartition for a write with one folder per key: a small key makes one file, a large one fills many tasks.
+
+    With `cut_by`, that number picks a row's piece of a large key, and the row's task is added as `_task`.
+    """
     keys, partitions = as_names(on), shuffle_partitions(rows)
-    pieces = KeyLoad(rows if keys_like is None else keys_like, keys, MIN_FILE_ROWS).pieces(keys)
+    if not isinstance(keys_like, KeyLoad):
+        keys_like = KeyLoad(rows if keys_like is None else keys_like, keys, MIN_FILE_ROWS)
+    pieces = keys_like.pieces(keys)
+    if cut_by is not None:
+        place = keys if pieces is None else [*keys, F.pmod(cut_by, pieces).cast("int")]
+        return rows.withColumn("_task", F.pmod(F.hash(*place), partitions)).repartitionById(partitions, "_task")
     if pieces is None:
         return rows.repartition(partitions, *keys)
     return _scatter(rows, pieces, "_salt").repartition(partitions, *keys, "_salt").drop("_salt")
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: Names, by: str, with_keys: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A left join on the keys and `by`, made in the tasks that `spread_by` gives to that column.
+
+    One shuffle of each side serves both the join and a write with a folder per value. `with_keys` adds
+    the keys to the rows, and does so again after the shuffle, so that derived keys need not cross it.
+    Hot keys are salted as in `balanced_join`.
+    """
+    keyed = with_keys(rows)
+    keys = _checked_keys(keyed, lookup, [by, *as_names(on)])
+    pieces = KeyLoad(keyed, keys).pieces(keys)
+    cut_by, salts = F.hash(*keys).cast("bigint"), []
+    if pieces is not None:
+        keyed, lookup = _scatter(keyed, pieces, "_salt"), _copy(lookup, pieces, "_salt")
+        cut_by, salts = cut_by + F.col("_salt"), ["_salt"]
+    folders = KeyLoad(rows, by, MIN_FILE_ROWS)
+    left, right = (spread_by(side, by, keys_like=folders, cut_by=cut_by) for side in (keyed, lookup))
+    left = with_keys(left.drop(*(key for key in keys if key not in rows.columns)))
+    # Merging with `by` as the first key also leaves the rows in the order that the write needs.
+    return left.join(right.hint("merge"), [*keys, *salts, "_task"], "left").drop(*salts, "_task")
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """How many partitions a shuffle of this table starts with."""
     settings = df.sparkSession.conf

@@ -92,7 +92,7 @@ def enrich_postal_national(spark: SparkSession, data_dir: str, output: str | Non
     )
     headline = ["person_id", "net_worth_segment", "credit_rating", "hhincome", "interest_count"]
     best = enrichment.best_profiles(profiles, [*headline, "profile_home_owner_flag", *HOUSEHOLD_ATTRIBUTES, *INTERESTS])
-    enriched = spread_by(enrichment.enrich_once(postal, best), "state_code", keys_like=postal)
+    enriched = enrichment.enrich_for_folders(postal, best, "state_code")
     unpacked = enriched.select(*postal.columns, F.isnotnull("profile").alias("matched"), "profile.*")
 
     path = f"{output_folder(spark, output)}/enriched_postal"

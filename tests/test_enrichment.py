@@ -1,6 +1,7 @@
 """Enrichment, lookups and models. All contact details are made up for the tests."""
 
 from collections import Counter
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -16,6 +17,7 @@ from listwright.sources.snapshots import read_current
 from listwright.sources.tables import create_table
 from tests import awkward_tables
 from tests.comparison import in_order, rows
+from tests.conftest import large_table_paths
 
 NAMES = "first_name string, last_name string, zip5 string"
 SHOWN = ("contact_id", "domain", "verified_name")
@@ -74,6 +76,30 @@ def test_national_enrichment_stores_whole_profiles_by_state(spark, awkward_dir,
     assert set() < set(rows(stored.where("matched").select(*attributes))) <= bought
 
 
+@pytest.mark.parametrize("conditions", [nullcontext, large_table_paths])
+def test_national_enrichment_keeps_repeats_gaps_and_one_identity_in_several_states(spark, tmp_path, conditions):
+    ann = {"first_name": " Ann", "last_name": "LEE", "zip5": "19901"}
+    unusable = [{**ann, "first_name": None}, {**ann, "last_name": ""}, {**ann, "zip5": "00000"}, {}]
+    states = ["DE", "DE", "UT", "de", "", None]
+    postal = [{"postal_id": 1, **ann, "state": state} for state in states]
+    postal += [{"postal_id": 2, **person, "state": "DE"} for person in [*unusable, {**ann, "zip5": "19902"}]]
+    # These profiles tie in everything but their last flag.
+    bought = [{"person_id": 7, **ann, "interest_329": flag} for flag in ("y", "N", "N", "Y ")]
+    bought += [{"person_id": 8, **ann}, *({"person_id": 3, **person} for person in unusable)]
+    awkward_tables.write_table(tmp_path, "postal_consumers", postal)
+    with conditions(spark):
+        jobs.enrich_postal_national(spark, awkward_tables.write_table(tmp_path, PROFILES, bought), f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/enriched_postal")
+    expected = [(1, state, True, 7, "N") for state in states] + [(2, "DE", False, None, None)] * 5
+    assert rows(stored.select("postal_id", "state", "matched", "person_id", "interest_329")) == in_order(expected)
+
+
+def test_contacts_without_a_folder_value_still_get_their_profile(table, profiles):
+    contacts = table(f"{NAMES}, state string", *[("ann", "lee", "19901", state) for state in (None, "", "DE")])
+    enriched = enrichment.enrich_for_folders(contacts, enrichment.best_profiles(profiles, ["worth"]), "state")
+    assert rows(enriched.select("state", "profile")) == [("", (None,)), ("", (None,)), ("DE", (None,))]
+
+
 def check(domain, score, name="", checked=None):
     return domain, name, "", "", 1, score, checked
 

@@ -1,10 +1,14 @@
 """The physical plans have the shape that large tables need."""
 
+import io
 import re
+from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 
 from listwright.cli import jobs
+from listwright.plans.enrichment import jobs as enrichment_jobs
 from listwright.session import configured
 from listwright.sources.contact_tables import PROFILES, load
 
@@ -19,6 +23,22 @@ def scanned_columns(plan):
     return [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
 
+def columns_entering(step, df):
+    """The input columns of each step of this kind in the plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    inputs = re.findall(rf"\) {step}\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.fixture
+def enriched_postal(spark, awkward_dir, as_if_large):
+    """The rows that the national enrichment hands to its writer."""
+    with patch.object(enrichment_jobs, "create_table", wraps=enrichment_jobs.create_table) as writer:
+        enrichment_jobs.enrich_postal_national(spark, awkward_dir)
+    return writer.call_args.args[0]
+
+
 def test_extract_pushes_filter_and_columns_into_the_scan(spark, sample_dir):
     extract = jobs()["regional_contact_extract"](spark, sample_dir)
     plan = plan_of(extract)
@@ -40,6 +60,19 @@ def test_match_rate_reads_only_the_identity(spark, sample_dir):
     assert scans == [["first_name", "last_name", "zip5"]] * 2
 
 
+def test_national_enrichment_shuffles_whole_contacts_once_and_without_derived_keys(enriched_postal):
+    with_contacts = [columns for columns in columns_entering("Exchange", enriched_postal) if "address" in columns]
+    assert len(with_contacts) == 1
+    assert "join_key" not in with_contacts[0]
+
+
+def test_national_enrichment_needs_no_sort_of_its_unpacked_rows(enriched_postal):
+    # Spark's writer sorts by a nullable folder column whatever order the rows have.
+    assert not enriched_postal.schema["state_code"].nullable
+    sorts = columns_entering("Sort", enriched_postal.sortWithinPartitions("state_code"))
+    assert sorts and not any("matched" in columns for columns in sorts)
+
+
 READ_ONLY_JOBS = [
     name for name, job in jobs().items() if "data_dir" in job.__annotations__ and "output" not in job.__annotations__
 ]

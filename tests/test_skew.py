@@ -110,6 +110,14 @@ def test_spreading_for_a_write_splits_only_the_hot_key(spark, as_if_large):
     assert largest_task(spread) < ROWS / 8
 
 
+@pytest.mark.parametrize("hot_key", ["hot", "unmatched", None])
+def test_join_for_a_write_equals_the_plain_one_and_is_balanced(spark, as_if_large, hot_key):
+    big, small = (df.withColumn("folder", F.hash("key") % 3) for df in (skewed(spark, hot_key), lookup(spark)))
+    joined = joins.spread_join(big, small, "key", "folder", with_keys=lambda df: df)
+    assert_same_rows(joined, big.join(small, ["folder", "key"], "left"))
+    assert largest_task(joined) < ROWS / 8
+
+
 def test_sorted_table_splits_a_hot_sort_key_over_files(spark, tmp_path):
     create_table(skewed(spark), f"{tmp_path}/sorted", sort_by=["key"])
     sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "sorted").glob("*.parquet")]
