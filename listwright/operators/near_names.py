Compare small blocks directly in near_name_matches

Symptom: near_name_matches wrote 73 MB of shuffle and read 79 MB for 15 MB of input.
Evidence: Finding the names that share a ZIP and the other name wrote 32 MB, their wildcard patterns 15 MB, and getting the ids back 26 MB, although most such blocks hold only a few people.
Fix: Names carry their ids through one join on the block and are compared there. Only blocks of more than 100 profile rows still go through patterns and the id lookup, so no match is lost and no large group is gathered in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 260 s, shuffle 1.25 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 80 MB; at 6 GB of input CPU 1106 -> 512 s, shuffle 10.17 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.84 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 344 -> 252 MB; with hot keys, at 1 GB of input CPU 390 -> 252 s, shuffle 1.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 80 MB.

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listwright.operators.identity import FIRST_NAME, IDENTITY_PARTS, LAST_NAME, ZIP, matchable
-from listwright.operators.joins import balanced_join, pair_join
+from listwright.operators.identity import FIRST_NAME, LAST_NAME, ZIP, matchable
+from listwright.operators.joins import KeyLoad, balanced_join, fits_broadcast, pair_join
 from listwright.operators.overlap import count_both
 from listwright.operators.shape import fan_out
 from listwright.sources.workspace import stage
 
+# Names are compared within a block: the parts that must be equal, and which of the two names may differ.
+BLOCK = ("other_name", ZIP, "is_first_name")
+# A block with more profile rows is crowded. It is paired by pattern, which shuffles two rows per letter of a name.
+MAX_COMPARISONS = 100
+
 
 def near_name_matches(contacts: DataFrame, profiles: DataFrame, contact_id: str, profile_id: str) -> DataFrame:
     """For contacts without an exact profile, every profile that is one typo away.
@@ -19,31 +24,62 @@ def near_name_matches(contacts: DataFrame, profiles: DataFrame, contact_id: str,
     inserted, deleted or replaced. No match is missed, and the work grows with the matches, not with
     the square of the people who share a ZIP and a name.
     """
-    contacts, profiles = matchable(contacts), matchable(profiles)
-    people = count_both(contacts, profiles, *IDENTITY_PARTS)
-    people = stage(people.select(*IDENTITY_PARTS, (F.col("other_rows") > 0).alias("profiled")), "identities")
-    pairs = stage(_one_typo_apart(_names_with_counterpart(people)), "near-identities")
-
-    for side, df, id_column in (("_contact", contacts, contact_id), ("_profile", profiles, profile_id)):
-        ids = df.select(F.array(*IDENTITY_PARTS).alias(side), id_column).distinct()
-        pairs = pair_join(pairs, ids, side)
-    return pairs.select(contact_id, profile_id, "differing_part").distinct()
-
-
-def _names_with_counterpart(people: DataFrame) -> DataFrame:
-    """Each name beside the parts that must be equal, for the few such blocks that both tables have."""
-    names = people.select(
-        ZIP,
-        "profiled",
-        fan_out(
-            [
-                {"differing_part": F.lit("first_name"), "name": FIRST_NAME, "other_name": LAST_NAME},
-                {"differing_part": F.lit("last_name"), "name": LAST_NAME, "other_name": FIRST_NAME},
-            ]
-        ),
-    ).withColumn("block", F.xxhash64("differing_part", "other_name", ZIP))
-    blocks = names.groupBy("block").agg((F.min("profiled") != F.max("profiled")).alias("shared"))
-    return balanced_join(names, blocks.where("shared").select("block"), "block", "left_semi")
+    typed, known = _names_in_blocks(contacts, contact_id, "contact"), _names_in_blocks(profiles, profile_id, "profile")
+    typed_load, known_load = KeyLoad(typed, BLOCK), KeyLoad(known, BLOCK)
+    crowded = _crowded_blocks(known)
+    uncrowded = balanced_join(known, crowded, BLOCK, "left_anti", keys_like=known_load)
+    in_crowds = [
+        stage(balanced_join(names, crowded, BLOCK, "left_semi", keys_like=load).distinct(), "crowded-names")
+        for names, load in ((typed, typed_load), (known, known_load))
+    ]
+    pairs = _match_each_with_each(typed, uncrowded, typed_load).unionByName(_match_by_pattern(*in_crowds))
+    differing_part = F.when(F.col("is_first_name"), "first_name").otherwise("last_name")
+    return pairs.distinct().select("contact", "profile", differing_part).toDF(contact_id, profile_id, "differing_part")
+
+
+def _names_in_blocks(people: DataFrame, id_column: str, id_alias: str) -> DataFrame:
+    """Each of a person's two names, beside its block."""
+    names = [
+        {"is_first_name": F.lit(True), "name": FIRST_NAME, "other_name": LAST_NAME},
+        {"is_first_name": F.lit(False), "name": LAST_NAME, "other_name": FIRST_NAME},
+    ]
+    return matchable(people).select(F.col(id_column).alias(id_alias), ZIP, fan_out(names))
+
+
+def _crowded_blocks(known: DataFrame) -> DataFrame:
+    """The blocks with too many profiles to compare a contact with each."""
+    crowded = stage(known.groupBy(*BLOCK).count().where(F.col("count") > MAX_COMPARISONS).select(*BLOCK), "crowded")
+    # A task has far fewer of these than names, so hashing them takes less memory than sorting the names.
+    return crowded if fits_broadcast(crowded) else crowded.hint("shuffle_hash")
+
+
+def _match_each_with_each(typed: DataFrame, known: DataFrame, typed_load: KeyLoad) -> DataFrame:
+    """Compare each contact with the few profiles of its block, unless one of them is exact."""
+    blocks = known.groupBy(*BLOCK).agg(F.collect_list(F.struct(F.col("name").alias("known"), "profile")).alias("few"))
+    # Spark underestimates the names of a contact list, so their broadcast is ruled out.
+    return (
+        balanced_join(typed.hint("merge"), blocks, BLOCK, "inner", keys_like=typed_load)
+        .where(~F.array_contains("few.known", F.col("name")))
+        .select("contact", "is_first_name", "name", F.inline("few"))
+        .where(F.levenshtein("name", "known", 1) == 1)
+        .select("contact", "profile", "is_first_name")
+    )
+
+
+def _match_by_pattern(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair the distinct names of blocks of any size, then look up who bears them."""
+    names = count_both(typed, known, *BLOCK, "name")
+    names = stage(names.select(*BLOCK, "name", (F.col("other_rows") > 0).alias("profiled")), "identities")
+    pairs = stage(_one_typo_apart(_names_with_counterpart(names)), "near-identities")
+    for side, ids in (("typed", typed), ("known", known)):
+        pairs = pair_join(pairs, ids.withColumnRenamed("name", side), [*BLOCK, side])
+    return pairs.select("contact", "profile", "is_first_name")
+
+
+def _names_with_counterpart(names: DataFrame) -> DataFrame:
+    """The names of the blocks that hold both a profile and a contact without one."""
+    blocks = names.groupBy(*BLOCK).agg((F.min("profiled") != F.max("profiled")).alias("shared"))
+    return balanced_join(names, blocks.where("shared").select(*BLOCK), BLOCK, "left_semi")
 
 
 def _one_typo_apart(names: DataFrame) -> DataFrame:
@@ -59,17 +95,8 @@ def _one_typo_apart(names: DataFrame) -> DataFrame:
         .where(F.col("at") + F.col("covers") <= F.length("name") + 1)
         .withColumn("pattern", F.xxhash64("at", F.overlay("name", F.lit("?"), "at", "covers")))
     )
-    key = ["pattern", "differing_part", "other_name", ZIP]
+    key = ["pattern", *BLOCK]
     typed = patterns.where("NOT profiled").select(*key, F.col("name").alias("typed"))
     known = patterns.where("profiled").select(*key, F.col("name").alias("known"))
-
-    def parts(name: str) -> Column:
-        in_first = F.col("differing_part") == "first_name"
-        return F.when(in_first, F.array(name, "other_name", ZIP)).otherwise(F.array("other_name", name, ZIP))
-
     # Spark's size estimate does not see the growth from names to patterns, so a broadcast is ruled out.
-    return (
-        typed.join(known.hint("merge"), key)
-        .where(F.levenshtein("typed", "known", 1) == 1)
-        .select(parts("typed").alias("_contact"), parts("known").alias("_profile"), "differing_part")
-    )
+    return typed.join(known.hint("merge"), key).where(F.levenshtein("typed", "known", 1) == 1).drop("pattern")

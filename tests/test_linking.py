@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,7 +53,12 @@ def edits(a, b):
     return min(edits(a[1:], b) + 1, edits(a, b[1:]) + 1, edits(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-def test_near_names_equal_trying_every_pair(table, as_if_large):
+@pytest.fixture(params=[100, 2, 0], ids=["no_block_crowded", "some_blocks_crowded", "every_block_crowded"])
+def any_crowding(request, monkeypatch):
+    monkeypatch.setattr(near_names, "MAX_COMPARISONS", request.param)
+
+
+def test_near_names_equal_trying_every_pair(table, as_if_large, any_crowding):
     names = ["".join(letters) for size in (1, 2, 3) for letters in itertools.product("a?😀", repeat=size)]
     people = [(first, last, "01234") for first in names for last in ("b", "bb", "cd")]
     chance = random.Random(2)
@@ -71,6 +77,30 @@ def test_near_names_equal_trying_every_pair(table, as_if_large):
     assert rows(near_names.near_name_matches(numbered("c", contacts), numbered("p", profiles), "c", "p")) == expected
 
 
+def test_near_names_with_repeated_ids_and_missing_values(table, any_crowding):
+    schema = "first_name string, last_name string, zip5 string"
+    ann = (1, " ANN", "lee", "19901")
+    contacts = [ann, ann, (1, "anna", "lee", "19901"), (2, "anne", "lee", "19901"), (None, "anne", "le", "19901")]
+    contacts += [(3, None, "lee", "19901"), (3, "", "lee", "19901"), (3, "bo", "ray", "00000"), (3, "bo", "ray", None)]
+    anne = (7, "Anne", "Lee ", "19901")
+    profiles = [anne, anne, (7, "anna", "lee", "19901"), (None, "an", "lee", "19901"), (8, "x", "lee", "19901")]
+    profiles += [(9, "bob", "ray", "00000"), (9, "bob", "ray", None), (9, "ann", None, "19901")]
+    contacts, profiles = table(f"c int, {schema}", *contacts), table(f"p int, {schema}", *profiles)
+    expected = [(None, 7, "last_name"), (1, None, "first_name"), (1, 7, "first_name")]
+    assert rows(near_names.near_name_matches(contacts, profiles, "c", "p")) == expected
+
+
+def test_only_crowded_blocks_are_expanded_into_patterns(table):
+    schema = "first_name string, last_name string, zip5 string"
+    crowd = [(number, f"a{number:03}", "lee", "19901") for number in range(500)]
+    profiles = table(f"p int, {schema}", *crowd, (500, "bob", "ray", "19901"))
+    contacts = table(f"c int, {schema}", (1, "b123", "lee", "19901"), (2, "rob", "ray", "19901"))
+    with patch.object(near_names, "_one_typo_apart", wraps=near_names._one_typo_apart) as by_pattern:
+        found = near_names.near_name_matches(contacts, profiles, "c", "p")
+    assert rows(found) == [(1, 123, "first_name"), (2, 500, "first_name")]
+    assert rows(by_pattern.call_args.args[0].groupBy("other_name").count()) == [("lee", 501)]
+
+
 def population(chance, households):
     """Records of couples who share surname, home and a phone, with typos, initials, moves and gaps."""
 
